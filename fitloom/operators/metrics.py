@@ -71,11 +71,15 @@ def exact_auc(
     label: str = "label",
     by: Sequence[str] = (),
     n_buckets: int | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Exact, unbinned AUC of ``score`` against a 0/1 ``label``, optionally per group.
 
     Returns ``by`` columns plus ``n_pos``, ``n_neg`` and ``auc`` (null when a
     class is missing).  Ties between a positive and a negative count 1/2.
+    With ``threshold``, also ``n_correct``: rows whose class (1 when the
+    score is above the threshold, NaN counting as 0) equals the label,
+    taken from the same per-score counts, so no extra pass is needed.
     """
     by = list(by)
     s = df.select(*by, F.col(score).cast("double").alias("_s"), F.col(label).cast("double").alias("_y"))
@@ -100,12 +104,19 @@ def exact_auc(
         offsets = F.broadcast(offsets)
     joined = per_score.join(offsets, keys)
     contrib = F.col("pos") * (F.col("neg_lower") + F.col("neg_before") + F.col("neg") / 2.0)
-    agg = joined.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum(contrib).alias("U"))
+    aggs = [F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum(contrib).alias("U")]
+    extra = []
+    if threshold is not None:
+        above = ~F.isnan("_s") & (F.col("_s") > F.lit(threshold))
+        aggs.append(F.sum(F.when(above, F.col("pos")).otherwise(F.col("neg"))).alias("C"))
+        extra = [F.coalesce(F.col("C"), F.lit(0.0)).cast("bigint").alias("n_correct")]
+    agg = joined.groupBy(*by).agg(*aggs)
     return agg.select(
         *by,
         F.coalesce(F.col("P"), F.lit(0.0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("N"), F.lit(0.0)).cast("bigint").alias("n_neg"),
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("U") / (F.col("P") * F.col("N"))).alias("auc"),
+        *extra,
     )
 
 
