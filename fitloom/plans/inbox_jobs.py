@@ -296,3 +296,47 @@ def write_report_job(spark: SparkSession, data_dir: str, path: str | None = None
     target = path or new_work_dir(spark, "report")
     write_report(render_report(spark, data_dir), target, overwrite)
     return read_report(spark, target)
+
+
+# ---------------------------------------------------------------------------
+# Stored label table.
+
+
+def merge_verdicts_by_day(spark: SparkSession, verdicts: DataFrame, inbox: DataFrame, table: str) -> DataFrame:
+    """Merge verdicts into the stored label table in batches of one UTC verdict day.
+
+    Every day's batch (the latest record per message among that day's
+    verdicts) is stored as its own partition ``table/days/day=D``; the
+    partitions present are the record of applied days.  All pending days
+    are computed in one distributed job and written with dynamic partition
+    overwrite, so re-applying a day replaces it with the same rows.  The
+    days are then folded into the stored table in one merge: because a
+    merge keeps the greater record per message, folding the days together
+    gives exactly the table of applying them one by one in day order, and
+    re-applying any day changes nothing.
+    """
+    import os
+
+    from fitloom.operators import label_table
+
+    known = inbox.select("msg_id").distinct()
+    relevant = verdicts.join(known, "msg_id", "left_semi")
+    per_day = relevant.groupBy(F.to_date("verdict_at").alias("day"), "msg_id").agg(
+        F.max(F.struct("verdict_at", "verdict_id", "verdict")).alias(label_table.RECORD)
+    )
+    days_dir = os.path.join(table, "days")
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        per_day.write.mode("overwrite").partitionBy("day").parquet(days_dir)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    applied = spark.read.parquet(days_dir)
+    label_table.merge_records(spark, table, label_table.latest_records_of(applied), "days")
+    return label_table.read_labels(spark, table)
+
+
+def upsert_verdict_labels(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The label table after merging every day's verdicts in day order."""
+    target = table or new_work_dir(spark, "labels")
+    return merge_verdicts_by_day(spark, _verdicts(spark, data_dir), _inbox(spark, data_dir), target)
