@@ -17,23 +17,50 @@ from pyspark.sql import functions as F
 # numbers for this reader.
 NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The characters such a number may contain.
+NUMBER_CHARS = "0123456789+-.eE"
+
 _INF = float("inf")
 
 
+def parse_finite_sql(cell_sql: str) -> str:
+    """SQL text of :func:`parse_finite` for a SQL expression ``cell_sql``."""
+    t = f"trim({cell_sql})"
+    v = f"try_cast({t} AS DOUBLE)"
+    return f"(CASE WHEN translate({t}, '{NUMBER_CHARS}', '') = '' AND {v} - {v} = 0D THEN {v} END)"
+
+
 def parse_finite(cell: Column | str) -> Column:
-    """Trimmed text as a finite double, or null when it is not one."""
-    c = F.col(cell) if isinstance(cell, str) else cell
-    t = F.trim(c)
-    v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    # 1e999 parses to Infinity; out-of-range values are not finite numbers.
-    return F.when(F.abs(v) < F.lit(_INF), v)
+    """Trimmed text as a finite double, or null when it is not one.
+
+    Equivalent to matching :data:`NUMBER_PATTERN` and casting, but cheaper
+    per cell: the cast rejects malformed arrangements, the character check
+    rejects what the cast accepts beyond plain and exponent notation (words,
+    hexadecimal, type suffixes), and ``v - v = 0`` holds only for finite
+    values (1e999 parses to Infinity).  A column name is compiled from SQL
+    text in one step, which keeps wide projections cheap to build.
+    """
+    if isinstance(cell, str):
+        return F.expr(parse_finite_sql(_quoted(cell)))
+    t = F.trim(cell)
+    v = t.try_cast("double")
+    ok = (F.translate(t, NUMBER_CHARS, "") == F.lit("")) & ((v - v) == F.lit(0.0))
+    return F.when(ok, v)
 
 
 def finite_or_zero(cell: Column | str) -> Column:
     """Trimmed text as a finite double; null, words, NaN and Infinity give 0.0."""
+    if isinstance(cell, str):
+        return F.expr(f"coalesce({parse_finite_sql(_quoted(cell))}, 0D)")
     return F.coalesce(parse_finite(cell), F.lit(0.0))
 
 
+def _quoted(name: str) -> str:
+    """A column name as a SQL identifier (backticks doubled inside)."""
+    bare = name[1:-1] if name.startswith("`") and name.endswith("`") else name
+    return "`" + bare.replace("`", "``") + "`"
+
+
 def clean_element(x: Column) -> Column:
     """A double vector element with null and NaN replaced by 0.0."""
     return F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0))

@@ -45,14 +45,17 @@ class FeatureBlocks:
             src = src.repartition(want)
         width = self.width
         xcols = [f"x{j}" for j in range(width)]
+        # About 1 MB of features per block, like Spark ML's default block size:
+        # small enough for any executor heap, large enough for efficient BLAS calls.
+        rows_per_block = max(1, (1 << 20) // (8 * width))
 
         def pack(batches):
             for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                x = np.ascontiguousarray(pdf[xcols].to_numpy(dtype=np.float64))
-                y = pdf["y"].to_numpy(dtype=np.float64)
-                yield pd.DataFrame({"n": [len(y)], "xb": [x.tobytes()], "yb": [y.tobytes()]})
+                for start in range(0, len(pdf), rows_per_block):
+                    part = pdf.iloc[start:start + rows_per_block]
+                    x = np.ascontiguousarray(part[xcols].to_numpy(dtype=np.float64))
+                    y = part["y"].to_numpy(dtype=np.float64)
+                    yield pd.DataFrame({"n": [len(y)], "xb": [x.tobytes()], "yb": [y.tobytes()]})
 
         self.blocks = src.mapInPandas(pack, "n long, xb binary, yb binary").persist(StorageLevel.MEMORY_AND_DISK)
         self.n_rows = int(self.blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])

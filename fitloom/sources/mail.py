@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import finite_or_zero, parse_finite
+from fitloom.sources.tables import spread
 
 # The 57 features of a message, in feature order: 48 word rates, 6 character
 # rates and 3 capital-run statistics.
@@ -59,7 +60,9 @@ def labeled_rows(
 
     Copies of a row are kept; callers that need one row per ``row_id`` say so.
     """
-    return mail.where(usable_label(domain)).select(
+    needed = [*keep, "label", *[c for c in features if c not in keep]]
+    rows = spread(mail.select(*[F.col(f"`{c}`") for c in dict.fromkeys(needed)]))
+    return rows.where(usable_label(domain)).select(
         *[F.col(k) for k in keep],
         label_value("label").alias("label"),
         *[finite_or_zero(f"`{c}`").alias(c) for c in features],
