@@ -296,3 +296,34 @@ def evaluate_linear(spark: SparkSession, data_dir: str, set_id: int = 4) -> Data
     return rmse_metric(holdout).select(
         F.col("n_rows").alias("eval_rows"), F.lit(ws.n_variables).cast("int").alias("n_variables"), "rmse"
     )
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file (an experiment dataset): rows, usable 0/1 labels, spam, quarantined and copied rows.
+
+    Run requests name one landed file as their dataset; this shows what a
+    run on each file would train and evaluate on.
+    """
+    m = _mail(spark, data_dir).select("source_file", "row_id", "label")
+    lab = mail_src.label_value()
+    per_file = m.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(lab.isin(0.0, 1.0)).alias("n_binary"),
+        F.count_if(lab == 1.0).alias("n_spam"),
+        F.count_if(lab.isNull()).alias("n_quarantined"),
+        F.count_distinct("row_id").alias("n_ids"),
+    )
+    return per_file.select(
+        "source_file", "n_rows", "n_binary", "n_spam", "n_quarantined",
+        (F.col("n_rows") - F.col("n_ids")).alias("n_copies"),
+    )
+
+
+DATASET_PROFILE_SQL = f"""
+SELECT source_file, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE {_num_sql('label')} IN (0.0, 1.0))::BIGINT AS n_binary,
+       count(*) FILTER (WHERE {_num_sql('label')} = 1.0)::BIGINT AS n_spam,
+       count(*) FILTER (WHERE {_num_sql('label')} IS NULL)::BIGINT AS n_quarantined,
+       (count(*) - count(DISTINCT row_id))::BIGINT AS n_copies
+FROM mail_rows GROUP BY source_file
+"""
