@@ -340,3 +340,146 @@ def upsert_verdict_labels(spark: SparkSession, data_dir: str, table: str | None
     """The label table after merging every day's verdicts in day order."""
     target = table or new_work_dir(spark, "labels")
     return merge_verdicts_by_day(spark, _verdicts(spark, data_dir), _inbox(spark, data_dir), target)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference queries (the tests compare the jobs with them).
+
+_MSGS_SQL = """
+msgs AS (SELECT msg_id, any_value(mailbox) AS mailbox, any_value(arrived_at) AS arrived_at,
+                any_value(features) AS features FROM inbox_rows GROUP BY msg_id)"""
+
+
+def _scores_sql(set_id: int) -> str:
+    """CTEs ``msgs``, ``w{set_id}`` and ``sc``: every message with its probability (null when unscorable)."""
+    w = f"w{set_id}"
+    return f"""{_MSGS_SQL},
+{w} AS (SELECT position, weight, intercept FROM weight_sets WHERE set_id = {set_id}),
+sc AS (SELECT m.msg_id, m.mailbox, m.arrived_at,
+  CASE WHEN m.features IS NOT NULL AND len(m.features) = 57 THEN
+    1 / (1 + exp(-((SELECT sum(x.weight * coalesce(CASE WHEN isnan(m.features[x.position + 1]) THEN 0
+                                                         ELSE m.features[x.position + 1] END, 0)) FROM {w} x)
+                   + coalesce((SELECT max(intercept) FROM {w}), 0))))
+  END AS probability
+  FROM msgs m)"""
+
+
+_LABELS_SQL = """
+lv AS (SELECT msg_id, verdict, verdict_at FROM (
+         SELECT msg_id, verdict, verdict_at,
+                row_number() OVER (PARTITION BY msg_id ORDER BY verdict_at DESC, verdict_id DESC) AS rn
+         FROM verdicts) WHERE rn = 1 AND verdict IS NOT NULL)"""
+
+
+def _eval_sql(set_id: int) -> str:
+    return f"""WITH {_scores_sql(set_id)}, {_LABELS_SQL},
+ev AS (SELECT sc.*, CAST(lv.verdict AS DOUBLE) AS label FROM sc JOIN lv USING (msg_id) WHERE sc.probability IS NOT NULL)"""
+
+
+_AUC_TAIL_SQL = """
+g AS (SELECT probability AS s, sum(label) AS pos, sum(1 - label) AS neg FROM ev GROUP BY 1),
+r AS (SELECT s, pos, neg, coalesce(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+             AS below FROM g)"""
+
+INBOX_VECTOR_CHECK_SQL = """
+SELECT msg_id,
+       CASE WHEN any_value(features) IS NULL THEN 'null' WHEN len(any_value(features)) < 57 THEN 'short'
+            WHEN len(any_value(features)) > 57 THEN 'long' ELSE 'ok' END AS status,
+       coalesce(len(list_filter(any_value(features), lambda x: x IS NULL)), 0)::INTEGER AS n_null_elements,
+       coalesce(len(list_filter(any_value(features), lambda x: isnan(x))), 0)::INTEGER AS n_nan_elements,
+       count(*)::INTEGER AS n_copies
+FROM inbox_rows GROUP BY msg_id
+"""
+
+LATEST_VERDICTS_SQL = """
+SELECT msg_id, arg_max(verdict, (verdict_at, verdict_id)) AS verdict, max(verdict_at) AS verdict_at,
+       count(*)::INTEGER AS n_verdicts, count(DISTINCT verdict)::INTEGER AS n_distinct_values
+FROM verdicts GROUP BY msg_id
+"""
+
+VERDICT_DISAGREEMENT_SQL = """
+SELECT msg_id, count(*) FILTER (WHERE verdict = 1)::INTEGER AS n_spam, count(*) FILTER (WHERE verdict = 0)::INTEGER AS n_ham,
+       list_sort(list_distinct(list(lower(trim(source))))) AS sources
+FROM verdicts WHERE verdict IS NOT NULL GROUP BY msg_id
+HAVING count(*) FILTER (WHERE verdict = 1) > 0 AND count(*) FILTER (WHERE verdict = 0) > 0
+"""
+
+ORPHAN_VERDICTS_SQL = """
+SELECT verdict_id, msg_id, verdict_at FROM verdicts v
+WHERE NOT EXISTS (SELECT 1 FROM inbox_rows i WHERE i.msg_id = v.msg_id)
+"""
+
+PREDICT_PROBABILITY_SQL = f"WITH {_scores_sql(2)} SELECT msg_id, probability FROM sc"
+
+PREDICT_CLASS_SQL = f"""WITH {_scores_sql(1)}
+SELECT msg_id, CASE WHEN probability IS NULL THEN NULL WHEN probability > 0.5 THEN 1 ELSE 0 END AS class FROM sc"""
+
+SCORE_ALL_WEIGHT_SETS_SQL = " UNION ALL ".join(
+    f"(WITH {_scores_sql(s)} SELECT msg_id, {s} AS set_id, probability FROM sc)" for s in (1, 2, 3, 5, 6)
+)
+
+BATCH_SCORE_INBOX_SQL = f"""WITH {_scores_sql(2)}
+SELECT msg_id, mailbox, arrived_at, probability, CASE WHEN probability > 0.5 THEN 1 ELSE 0 END AS class
+FROM sc WHERE probability IS NOT NULL"""
+
+STREAM_SCORE_INBOX_SQL = f"""WITH {_scores_sql(2)}
+SELECT msg_id, mailbox, arrived_at, probability,
+       CASE WHEN probability IS NULL THEN NULL WHEN probability > 0.5 THEN 1 ELSE 0 END AS class FROM sc"""
+
+HIT_RATE_SQL = f"""{_eval_sql(2)}
+SELECT count(*) FILTER (WHERE (probability > 0.5) = (label = 1))::BIGINT AS n_correct,
+       count(*) FILTER (WHERE (probability > 0.5) <> (label = 1))::BIGINT AS n_incorrect,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE (probability > 0.5) = (label = 1)) / count(*) END AS hit_rate
+FROM ev"""
+
+ROC_AUC_SQL = f"""{_eval_sql(2)}, {_AUC_TAIL_SQL}
+SELECT coalesce(sum(pos), 0)::BIGINT AS n_pos, coalesce(sum(neg), 0)::BIGINT AS n_neg,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2)) / (sum(pos) * sum(neg)) END AS auc
+FROM r"""
+
+EVALUATE_BINARY_SQL = f"""{_eval_sql(2)}, {_AUC_TAIL_SQL},
+a AS (SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2)) / (sum(pos) * sum(neg)) END AS auc FROM r),
+c AS (SELECT count(*)::BIGINT AS eval_rows,
+             count(*) FILTER (WHERE (probability > 0.5) = (label = 1))::BIGINT AS n_correct FROM ev)
+SELECT (SELECT set_name FROM weight_sets WHERE set_id = 2 LIMIT 1) AS set_name, eval_rows,
+       (SELECT count(*) FROM weight_sets WHERE set_id = 2)::INTEGER AS n_variables,
+       n_correct, eval_rows - n_correct AS n_incorrect,
+       CASE WHEN eval_rows > 0 THEN 100.0 * n_correct / eval_rows END AS hit_rate_pct, a.auc
+FROM c, a"""
+
+CALIBRATION_BINS_SQL = f"""{_eval_sql(2)}
+SELECT least(floor(10 * probability), 9)::INTEGER AS bin, count(*)::BIGINT AS n_rows,
+       avg(probability) AS mean_probability, avg(label) AS observed_rate
+FROM ev GROUP BY 1"""
+
+HIT_RATE_BY_MAILBOX_DAY_SQL = f"""{_eval_sql(2)}
+SELECT lower(trim(mailbox)) AS mailbox, CAST(arrived_at AS DATE) AS day, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE (probability > 0.5) = (label = 1))::BIGINT AS n_correct,
+       count(*) FILTER (WHERE (probability > 0.5) = (label = 1)) / count(*) AS hit_rate
+FROM ev GROUP BY 1, 2"""
+
+AUC_BY_MAILBOX_SQL = f"""{_eval_sql(2)},
+g AS (SELECT lower(trim(mailbox)) AS mailbox, probability AS s, sum(label) AS pos, sum(1 - label) AS neg FROM ev GROUP BY 1, 2),
+r AS (SELECT mailbox, s, pos, neg,
+             coalesce(sum(neg) OVER (PARTITION BY mailbox ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM g)
+SELECT mailbox, sum(pos)::BIGINT AS n_pos, sum(neg)::BIGINT AS n_neg,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2)) / (sum(pos) * sum(neg)) END AS auc
+FROM r GROUP BY mailbox"""
+
+SCORE_DRIFT_BY_DAY_SQL = " UNION ALL ".join(
+    f"""(WITH {_scores_sql(s)}
+SELECT {s} AS set_id, CAST(arrived_at AS DATE) AS day, count(*)::BIGINT AS n_scored, avg(probability) AS mean_probability,
+       avg(CASE WHEN probability > 0.5 THEN 1.0 ELSE 0.0 END) AS flagged_share
+FROM sc WHERE probability IS NOT NULL GROUP BY 2)"""
+    for s in (1, 2, 3, 5, 6)
+)
+
+STREAM_HOURLY_HIT_RATE_SQL = f"""{_eval_sql(2)}
+SELECT date_trunc('hour', arrived_at) AS hour, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE (probability > 0.5) = (label = 1))::BIGINT AS n_correct,
+       count(*) FILTER (WHERE (probability > 0.5) = (label = 1)) / count(*) AS hit_rate
+FROM ev GROUP BY 1"""
+
+CURRENT_LABELS_SQL = f"""WITH {_MSGS_SQL}, {_LABELS_SQL}
+SELECT lv.msg_id, lv.verdict::INTEGER AS label, lv.verdict_at AS labeled_at FROM lv JOIN msgs USING (msg_id)"""
