@@ -327,3 +327,68 @@ SELECT source_file, count(*)::BIGINT AS n_rows,
        (count(*) - count(DISTINCT row_id))::BIGINT AS n_copies
 FROM mail_rows GROUP BY source_file
 """
+
+
+# ---------------------------------------------------------------------------
+# More DuckDB reference queries.
+
+
+def _weighted_margin_sql(set_id: int) -> str:
+    """DuckDB: w . x + b of weight set ``set_id`` over the coerced feature columns."""
+    terms = " + ".join(
+        f"coalesce((SELECT weight FROM weight_sets WHERE set_id = {set_id} AND position = {p}), 0) * {c}"
+        for p, c in enumerate(FEATURES)
+    )
+    return f"({terms} + coalesce((SELECT max(intercept) FROM weight_sets WHERE set_id = {set_id}), 0))"
+
+
+LOGISTIC_LOSS_SQL = f"""
+WITH t AS ({LABELED_BINARY_SQL}), m AS (SELECT label AS y, {_weighted_margin_sql(1)} AS m FROM t)
+SELECT count(*)::BIGINT AS n_rows, sum(greatest(m, 0) + ln(1 + exp(-abs(m))) - y * m) AS loss FROM m
+"""
+
+LOGISTIC_GRADIENT_SQL = f"""
+WITH t AS ({LABELED_BINARY_SQL}), r AS (SELECT *, 1 / (1 + exp(-{_weighted_margin_sql(1)})) - label AS r FROM t)
+""" + " UNION ALL ".join(
+    f"SELECT {p} AS position, '{c}' AS feature, sum(r * {c}) AS gradient FROM r" for p, c in enumerate(FEATURES)
+)
+
+_LINEAR_SQL = f"""
+WITH t AS ({LABELED_FINITE_SQL}), p AS (SELECT row_id, label AS observed, {_weighted_margin_sql(4)} AS predicted FROM t)"""
+
+RMSE_SQL = _LINEAR_SQL + """
+SELECT count(*)::BIGINT AS n_rows, sqrt(avg(power(predicted - observed, 2))) AS rmse FROM p"""
+
+PREDICT_LINEAR_SQL = _LINEAR_SQL + """
+SELECT row_id, any_value(observed) AS observed, any_value(predicted) AS predicted FROM p GROUP BY row_id"""
+
+EVALUATE_LINEAR_SQL = _LINEAR_SQL + f"""
+SELECT count(*)::BIGINT AS eval_rows, (SELECT count(*) FROM weight_sets WHERE set_id = 4)::INTEGER AS n_variables,
+       sqrt(avg(power(predicted - observed, 2))) AS rmse
+FROM p WHERE {_BUCKET_SQL} >= 70"""
+
+READ_LABELED_CSV_SQL = f"""
+SELECT row_id, label, [{', '.join(FEATURES)}] AS features FROM ({LABELED_FINITE_SQL})"""
+
+STREAM_INGEST_MAIL_ROWS_SQL = f"""
+WITH one AS (SELECT * FROM mail_rows QUALIFY row_number() OVER (PARTITION BY row_id) = 1)
+SELECT row_id, mailbox, sent_at, {_num_sql('label')} AS label, [{', '.join(_feat_sql(c) for c in FEATURES)}] AS features
+FROM one WHERE {_num_sql('label')} IS NOT NULL"""
+
+STREAM_COLUMN_STATS_SQL = f"""WITH t AS (SELECT * FROM ({LABELED_FINITE_SQL}) QUALIFY row_number() OVER (PARTITION BY row_id) = 1) """ + _unpivot(
+    "SELECT {p} AS position, '{c}' AS feature, count(*)::BIGINT AS n_rows, avg({c}) AS mean, "
+    "CASE WHEN count(*) = 1 THEN 0.0 ELSE var_samp({c}) END AS variance FROM t"
+)
+
+FEATURE_LABEL_CORRELATION_SQL = f"""
+WITH t AS ({LABELED_BINARY_SQL}), c AS (""" + " UNION ALL ".join(
+    f"SELECT {p} AS position, '{c}' AS feature, corr({c}, label) AS correlation FROM t" for p, c in enumerate(FEATURES)
+) + """), k AS (SELECT CASE WHEN isnan(correlation) THEN NULL ELSE correlation END AS correlation, position, feature FROM c)
+SELECT position, feature, correlation,
+       CASE WHEN correlation IS NOT NULL THEN (rank() OVER (ORDER BY abs(correlation) DESC NULLS LAST))::INTEGER END AS rank
+FROM k"""
+
+DUPLICATE_ROWS_REPORT_SQL = """
+SELECT row_id, count(*)::INTEGER AS copies, count(DISTINCT m) = 1 AS identical, min(source_file) AS source_file
+FROM (SELECT row_id, source_file, m FROM mail_rows m) GROUP BY row_id HAVING count(*) > 1
+"""
