@@ -483,3 +483,19 @@ FROM ev GROUP BY 1"""
 
 CURRENT_LABELS_SQL = f"""WITH {_MSGS_SQL}, {_LABELS_SQL}
 SELECT lv.msg_id, lv.verdict::INTEGER AS label, lv.verdict_at AS labeled_at FROM lv JOIN msgs USING (msg_id)"""
+
+FEATURE_DRIFT_BY_MONTH_SQL = """
+WITH base AS (""" + __import__("fitloom.plans.mail_jobs", fromlist=["LABELED_FINITE_SQL"]).LABELED_FINITE_SQL + """),
+msgs AS (SELECT msg_id, any_value(arrived_at) AS arrived_at, any_value(features) AS features FROM inbox_rows GROUP BY msg_id),
+ok AS (SELECT * FROM msgs WHERE features IS NOT NULL AND len(features) = 57),
+long AS (SELECT date_trunc('month', CAST(arrived_at AS DATE))::DATE AS month, p.i AS position,
+                coalesce(CASE WHEN isnan(features[p.i + 1]) THEN 0 ELSE features[p.i + 1] END, 0) AS x
+         FROM ok, range(57) p(i)),
+im AS (SELECT position, month, avg(x) AS inbox_mean FROM long GROUP BY 1, 2),
+bm AS (""" + " UNION ALL ".join(
+    f"SELECT {p} AS position, avg({c}) AS base_mean, stddev_pop({c}) AS base_sd FROM base" for p, c in enumerate(FEATURES)
+) + """)
+SELECT im.position::INTEGER AS position, month, inbox_mean, base_mean,
+       CASE WHEN base_sd > 0 THEN (inbox_mean - base_mean) / base_sd END AS shift
+FROM im JOIN bm USING (position)
+"""

@@ -178,3 +178,18 @@ def run_requested_experiments(spark: SparkSession, data_dir: str, base_dir: str
     """Run all accepted requests against the landed rows, resuming after a stop."""
     base = base_dir or new_work_dir(spark, "runs")
     return run_requests(spark, read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "mail_rows"), base)
+
+
+VALIDATE_RUN_REQUESTS_SQL = """
+WITH m AS (SELECT request_id, dataset, train_share, split_seed,
+                  CASE WHEN algorithm IS NULL THEN 'logit-sgd'
+                       WHEN lower(trim(algorithm)) = 'logit-sgd' THEN 'logit-sgd'
+                       WHEN lower(trim(algorithm)) IN ('logit-lbgfs', 'logit-lbfgs') THEN 'logit-lbfgs'
+                       WHEN lower(trim(algorithm)) = 'logit-adagrad' THEN 'logit-adagrad'
+                       WHEN lower(trim(algorithm)) IN ('linear-sgd', 'linear-ridge') THEN 'linear-ridge' END AS algorithm
+           FROM run_requests),
+r AS (SELECT *, CASE WHEN NOT coalesce(suffix(dataset, '.csv'), false) THEN 'bad_dataset'
+                     WHEN algorithm IS NULL THEN 'unknown_algorithm'
+                     WHEN NOT coalesce(train_share > 0 AND train_share < 1, false) THEN 'bad_share' END AS reason FROM m)
+SELECT request_id, reason IS NULL AS accepted, algorithm, reason, coalesce(split_seed, 42)::INTEGER AS split_seed FROM r
+"""

@@ -179,3 +179,13 @@ def embedding_wide_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     view = embedding_view(read_table(spark, data_dir, "embeddings"))
     wide = loss_and_gradient(view, EMBED_FEATURES, [0.0] * EMBED_WIDTH)
     return gradient_rows(wide, EMBED_FEATURES, keep=["n_rows", "loss"]).select("position", "gradient", "n_rows", "loss")
+
+
+EMBEDDING_WIDE_GRADIENT_SQL = f"""
+WITH v AS (SELECT embedding, CASE WHEN label >= 5 THEN 1.0 ELSE 0.0 END AS y FROM embeddings
+           WHERE embedding IS NOT NULL AND len(embedding) = {EMBED_WIDTH} AND label IS NOT NULL),
+n AS (SELECT count(*)::BIGINT AS n_rows, count(*) * ln(2) AS loss FROM v)
+SELECT p.i AS position, (SELECT sum(coalesce(CAST(embedding[p.i + 1] AS DOUBLE), 0) * (0.5 - y)) FROM v) AS gradient,
+       n.n_rows, n.loss
+FROM range({EMBED_WIDTH}) p(i), n
+"""
