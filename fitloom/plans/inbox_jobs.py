@@ -392,9 +392,12 @@ FROM inbox_rows GROUP BY msg_id
 """
 
 LATEST_VERDICTS_SQL = """
-SELECT msg_id, arg_max(verdict, (verdict_at, verdict_id)) AS verdict, max(verdict_at) AS verdict_at,
-       count(*)::INTEGER AS n_verdicts, count(DISTINCT verdict)::INTEGER AS n_distinct_values
-FROM verdicts GROUP BY msg_id
+WITH r AS (SELECT msg_id, verdict, verdict_at,
+                  row_number() OVER (PARTITION BY msg_id ORDER BY verdict_at DESC, verdict_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY msg_id) AS n,
+                  count(DISTINCT verdict) OVER (PARTITION BY msg_id) AS k
+           FROM verdicts)
+SELECT msg_id, verdict, verdict_at, n::INTEGER AS n_verdicts, k::INTEGER AS n_distinct_values FROM r WHERE rn = 1
 """
 
 VERDICT_DISAGREEMENT_SQL = """
