@@ -22,6 +22,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.sources.tables import checkpointed
+
 _INF = float("inf")
 
 
@@ -59,6 +61,16 @@ def _bucketize(df: DataFrame, score: str, cuts: list[float], out: str) -> DataFr
     return Bucketizer(splits=[-_INF, *cuts, _INF], inputCol=score, outputCol=out, handleInvalid="keep").transform(df)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write the narrow (group, score, label) rows once to the shared checkpoint folder.
+
+    The area is computed from three reads of these rows (quantile sketch,
+    per-score counts, bucket totals); cutting the lineage here keeps the
+    upstream scoring work (scans, de-duplication, joins) to a single run.
+    """
+    return checkpointed(df)
+
+
 def default_buckets(df: DataFrame) -> int:
     """Buckets for the parallel prefix sum: a few per core, bounded."""
     par = df.sparkSession.sparkContext.defaultParallelism
@@ -82,7 +94,7 @@ def exact_auc(
     taken from the same per-score counts, so no extra pass is needed.
     """
     by = list(by)
-    s = df.select(*by, F.col(score).cast("double").alias("_s"), F.col(label).cast("double").alias("_y"))
+    s = _materialize(df.select(*by, F.col(score).cast("double").alias("_s"), F.col(label).cast("double").alias("_y")))
     nb = n_buckets if n_buckets is not None else default_buckets(df)
     b = _bucketize(s, "_s", _cut_points(s, "_s", nb), "_b")
     keys = [*by, "_b"]
@@ -128,7 +140,7 @@ def approx_auc(df: DataFrame, score: str = "score", label: str = "label", n_bins
     ties, which bounds the error by roughly ``1 / (2 * n_bins)``.  The data
     are read twice (sketch, histogram) and never shuffled by score.
     """
-    s = df.select(F.col(score).cast("double").alias("_s"), F.col(label).cast("double").alias("_y"))
+    s = _materialize(df.select(F.col(score).cast("double").alias("_s"), F.col(label).cast("double").alias("_y")))
     b = _bucketize(s, "_s", _cut_points(s, "_s", n_bins), "_b")
     hist = b.groupBy("_b").agg(F.sum("_y").alias("pos"), F.sum(F.lit(1.0) - F.col("_y")).alias("neg"))
     # The histogram has at most n_bins rows, so one ordered window over it is bounded.

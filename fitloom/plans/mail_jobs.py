@@ -18,7 +18,7 @@ from fitloom.operators.scoring import load_weight_set
 from fitloom.operators.split import split_bucket, split_part
 from fitloom.sources import mail as mail_src
 from fitloom.sources.mail import BINARY, FEATURES, FINITE
-from fitloom.sources.tables import read_table
+from fitloom.sources.tables import checkpointed, read_table
 
 # ---------------------------------------------------------------------------
 # DuckDB building blocks for the reference queries.
@@ -169,7 +169,7 @@ def column_stats_report(spark: SparkSession, data_dir: str, report_path: str | N
     """Column statistics, also rendered and written as a text report when a path is given."""
     from fitloom.plans.report import render_stats, write_report
 
-    stats = column_stats(spark, data_dir).persist()
+    stats = checkpointed(column_stats(spark, data_dir))
     write_report(render_stats(stats), report_path, overwrite)
     return stats
 
@@ -214,7 +214,7 @@ def class_balance_by_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
         normalize_mailbox("mailbox").alias("mailbox"), mail_src.label_value().alias("y")
     )
     per = lab.groupBy("mailbox").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("y") == 1.0).alias("n_spam"))
-    per = per.persist()
+    per = checkpointed(per)
     # The grand total comes from the per-mailbox counts (one number), not a second scan.
     total = per.agg(F.sum("n_rows")).first()[0] or 0
     return per.select(

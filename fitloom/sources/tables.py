@@ -54,6 +54,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd"))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, with its lineage cut.
+
+    For results that are read several times (and returned lazily): the
+    upstream work runs once, nothing stays pinned in executor memory, and a
+    lost executor does not force recomputing the upstream plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     """Collect a small table, refusing if it holds more than ``limit`` rows.
 
