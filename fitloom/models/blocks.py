@@ -33,7 +33,8 @@ class FeatureBlocks:
     Use as a context manager, or call :meth:`release`, to unpersist.
     """
 
-    def __init__(self, df: DataFrame, features: Sequence[str], label: str = "label", min_partitions: int | None = None):
+    def __init__(self, df: DataFrame, features: Sequence[str], label: str = "label", min_partitions: int | None = None,
+                 partition_bytes: int = 8 << 20):
         self.features = list(features)
         self.width = len(self.features)
         spark = df.sparkSession
@@ -57,8 +58,19 @@ class FeatureBlocks:
                     y = part["y"].to_numpy(dtype=np.float64)
                     yield pd.DataFrame({"n": [len(y)], "xb": [x.tobytes()], "yb": [y.tobytes()]})
 
-        self.blocks = src.mapInPandas(pack, "n long, xb binary, yb binary").persist(StorageLevel.MEMORY_AND_DISK)
-        self.n_rows = int(self.blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+        blocks = src.mapInPandas(pack, "n long, xb binary, yb binary").persist(StorageLevel.MEMORY_AND_DISK)
+        self.n_rows = int(blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+        # Every pass pays a fixed cost per task, and each task moves its blocks to a
+        # Python worker, so keep at least ``partition_bytes`` of features per partition:
+        # fewer tasks for small training sets, while large ones keep their scan
+        # partitions.  Coalescing the cached blocks needs no shuffle.
+        target = max(1, -(-self.n_rows * 8 * (width + 1) // partition_bytes))
+        if target < blocks.rdd.getNumPartitions():
+            narrow = blocks.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+            narrow.count()
+            blocks.unpersist()
+            blocks = narrow
+        self.blocks = blocks
 
     def loss_and_gradient(self, weights: Sequence[float], intercept: float = 0.0) -> tuple[int, float, np.ndarray]:
         """Summed logistic loss and gradient at ``weights`` over all rows."""
