@@ -45,3 +45,9 @@ def share_to_percent(train_share: float) -> int:
     if not 0.0 < train_share < 1.0:
         raise ValueError(f"training share must lie strictly between 0 and 1, got {train_share}")
     return int(round(train_share * 100))
+
+
+def random_split(df: DataFrame, train_share: float = 0.7, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Seeded random split without a key (changes with the partitioning; prefer :func:`train_holdout`)."""
+    train, holdout = df.randomSplit([float(train_share), 1.0 - float(train_share)], seed)
+    return train, holdout

@@ -29,7 +29,8 @@ from fitloom.models.gradient import ADAGRAD, SGD, fit_logistic
 from fitloom.models.lbfgs import LBFGS, fit_lbfgs
 from fitloom.models.linear import LinearModel
 from fitloom.models.ridge import RIDGE, fit_ridge
-from fitloom.operators.metrics import rmse
+from fitloom.operators.metrics import compat_auc, hit_counts, rmse
+from fitloom.operators.scoring import threshold_class
 from fitloom.operators.objectives import loss_and_gradient
 from fitloom.operators.split import split_bucket
 from fitloom.plans.evaluation import binary_summary
@@ -67,6 +68,39 @@ class ExperimentResult:
     report_written: bool
 
 
+# Metric names in the original report.
+COMPAT_LABELS = {
+    "n_correct": "True positives: ",
+    "n_incorrect": "False positives: ",
+    "hit_rate": "Hit rate (%): ",
+    "auc": "Area under ROC curve: ",
+    "rmse": "RMSE",
+    "r2_train": "R2",
+}
+
+
+def _compat_binary(holdout: DataFrame, model: LinearModel, algo: str) -> dict:
+    """The original evaluation: hard classes (or AdaGrad's p / (1 + p)) and the swapped-role area."""
+    p = model.probability()
+    if algo == ADAGRAD:
+        predicted = p / (F.lit(1.0) + p)
+    else:
+        predicted = threshold_class(p, THRESHOLDS[algo]).cast("double")
+    rows = holdout.select(F.col("label").alias("observed"), predicted.alias("predicted"))
+    rows = rows.withColumn("cls", threshold_class(F.col("predicted"), 0.5))
+    counts = hit_counts(rows, "observed", "cls").first()
+    area = compat_auc(rows, "observed", "cls").first()["auc_swapped"]
+    n = int(counts["n_correct"]) + int(counts["n_incorrect"])
+    return {
+        "holdout_rows": n,
+        "n_variables": model.n_variables,
+        "n_correct": int(counts["n_correct"]),
+        "n_incorrect": int(counts["n_incorrect"]),
+        "hit_rate": counts["hit_rate"],
+        "auc": area,
+    }
+
+
 def fit_model(train: DataFrame, algorithm: str) -> LinearModel:
     if algorithm in (SGD, ADAGRAD):
         return fit_logistic(train, FEATURES, algorithm)
@@ -93,8 +127,17 @@ def run_experiment(
     report_path: str | None = None,
     overwrite: bool = False,
     quarantine_path: str | None = None,
+    compat: bool = False,
 ) -> ExperimentResult:
-    """Run one experiment over landed rows (optionally one ``source_file``)."""
+    """Run one experiment over landed rows (optionally one ``source_file``).
+
+    With ``compat=True`` the evaluation reproduces the original report's
+    numbers: gradient-descent and L-BFGS models are evaluated on hard
+    classes with the area computed with score and label roles swapped,
+    AdaGrad scores are ``p / (1 + p)``, the linear model reports standard
+    errors as its coefficients, AdaGrad's AIC is 0.0, and the report uses
+    the original metric names and number text.
+    """
     algo = canonical_algorithm(algorithm)
     if algo is None:
         raise ValueError(f"unknown algorithm {algorithm!r}")
@@ -119,6 +162,10 @@ def run_experiment(
         }
         schema = "holdout_rows bigint, n_variables int, rmse double, r2_train double"
         metrics = ["rmse", "r2_train"]
+    elif compat:
+        values = _compat_binary(holdout, model, algo)
+        schema = "holdout_rows bigint, n_variables int, n_correct bigint, n_incorrect bigint, hit_rate double, auc double"
+        metrics = ["n_correct", "n_incorrect", "hit_rate", "auc"]
     else:
         scored = holdout.select("label", model.probability().alias("probability"))
         s = binary_summary(scored, threshold=THRESHOLDS[algo]).first()
@@ -137,13 +184,20 @@ def run_experiment(
             schema += ", aic double"
             metrics.append("aic")
     evaluation = spark.createDataFrame([tuple(values.values())], schema)
+    shown = model.weights
+    if compat and algo == RIDGE and model.std_errors:
+        shown = model.std_errors
     coefficients = spark.createDataFrame(
-        [(p, n, float(w)) for p, (n, w) in enumerate(zip(model.features, model.weights))],
+        [(p, n, float(w)) for p, (n, w) in enumerate(zip(model.features, shown))],
         "position int, feature string, weight double",
     )
+    report_eval = evaluation.withColumn("model", F.lit(algo))
+    if compat:
+        report_eval = report_eval.withColumn("hit_rate", F.col("hit_rate") * 100.0) if algo != RIDGE else report_eval
+        metrics = ["rmse", "r2_train"] if algo == RIDGE else ["n_correct", "n_incorrect", "hit_rate", "auc"]
     report = render_evaluation(
-        evaluation.withColumn("model", F.lit(algo)), coefficients, metrics,
-        model_col="model", size_col="holdout_rows",
+        report_eval, coefficients, metrics, model_col="model", size_col="holdout_rows",
+        labels=COMPAT_LABELS if compat else None, compat=compat,
     )
     written = write_report(report, report_path, overwrite)
     return ExperimentResult(algo, model, evaluation, quarantine, report, written)

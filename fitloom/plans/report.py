@@ -34,6 +34,11 @@ def _numbered(parts: list[Column]) -> Column:
     return F.array(*[F.struct(F.lit(i + 1).alias("line_no"), p.alias("line")) for i, p in enumerate(parts)])
 
 
+def fmt_compat(c: Column) -> Column:
+    """A double as its plain text cut to 15 characters, as the original report printed it."""
+    return F.coalesce(F.substring(c.cast("double").cast("string"), 1, 15), F.lit("null"))
+
+
 def render_evaluation(
     evaluation: DataFrame,
     coefficients: DataFrame,
@@ -41,19 +46,24 @@ def render_evaluation(
     model_col: str = "set_name",
     size_col: str = "eval_rows",
     variables_col: str = "n_variables",
+    labels: dict[str, str] | None = None,
+    compat: bool = False,
 ) -> DataFrame:
     """Run report: title, model, size, variable count, metric lines, coefficient table.
 
     ``evaluation`` has one row; ``coefficients`` has ``position``,
     ``feature`` and ``weight``.  Coefficient names are right-padded or cut to
-    20 characters.
+    20 characters.  ``labels`` renames metric lines; ``compat`` prints numbers
+    as the original report did (plain text, coefficients cut to 15 characters).
     """
+    labels = labels or {}
+    number = (lambda c: F.coalesce(c.cast("double").cast("string"), F.lit("null"))) if compat else fmt_number
     head = [
         F.lit(TITLE),
         F.concat(F.lit("Model: "), F.coalesce(F.col(model_col).cast("string"), F.lit("null"))),
         F.concat(F.lit("evaluation set size:   "), fmt_count(F.col(size_col))),
         F.concat(F.lit("number of variables:   "), fmt_count(F.col(variables_col))),
-        *[F.concat(F.lit(f"{m} -> "), fmt_number(F.col(m))) for m in metrics],
+        *[F.concat(F.lit(f"{labels.get(m, m)} -> "), number(F.col(m))) for m in metrics],
         F.lit(COEFFICIENT_HEADER),
     ]
     header = evaluation.select(F.inline(_numbered(head)))
@@ -62,7 +72,10 @@ def render_evaluation(
     order = Window.orderBy("position")
     body = coefficients.select(
         (F.row_number().over(order) + F.lit(n_head)).cast("int").alias("line_no"),
-        F.concat(F.rpad(F.col("feature"), NAME_WIDTH, " "), F.lit(" | "), fmt_number(F.col("weight"))).alias("line"),
+        F.concat(
+            F.rpad(F.col("feature"), NAME_WIDTH, " "), F.lit(" | "),
+            (fmt_compat if compat else fmt_number)(F.col("weight")),
+        ).alias("line"),
     )
     return header.unionByName(body)
 
