@@ -6,7 +6,7 @@ weights, and a per-coordinate update rule on the driver (O(d) state)
 produces the next weights.  The loop stops after ``max_iter`` passes or
 once ``||w_new - w|| < tol * max(||w_new||, 1)``.
 
-Gradient descent (the defaults reproduce the original application):
+Gradient descent (the defaults are the classic settings):
 ``eta = step / sqrt(t)``, ``w <- (1 - eta * reg) * w - eta * g / n``.
 Its history records ``L(w) / n + reg / 2 * ||w||^2`` at the weights the
 pass was evaluated at.
@@ -41,18 +41,11 @@ class GradientSettings:
     delta: float = 1e-8
 
 
-# The original application's settings.
+# The classic settings.
 SGD_SETTINGS = GradientSettings(step=8.5, reg=4.0)
 ADAGRAD_SETTINGS = GradientSettings(step=0.01, reg=2.3)
 
 
-@dataclass
-class GradientTrace:
-    """Per-iteration objective values (evaluated at the pre-update weights)."""
-
-    losses: list[float] = field(default_factory=list)
-
-
 def _converged(w_old: np.ndarray, w_new: np.ndarray, tol: float) -> bool:
     return float(np.linalg.norm(w_new - w_old)) < tol * max(float(np.linalg.norm(w_new)), 1.0)
 

@@ -6,8 +6,8 @@ gradient and d x d Hessian per partition, the driver solves one d x d
 system and backtracks when a step does not lower the loss.  Convergence is
 quadratic, so the exact optimum is reached in a few dozen passes even on
 badly scaled features, where first-order or quasi-Newton methods stall.
-``solver="spark-ml"`` uses Spark ML's L-BFGS instead (the original
-application's solver), which scales to very wide feature sets.
+``solver="spark-ml"`` uses Spark ML's L-BFGS instead, which scales to very
+wide feature sets.
 """
 
 from __future__ import annotations

@@ -159,7 +159,7 @@ def approx_auc(df: DataFrame, score: str = "score", label: str = "label", n_bins
 
 
 def compat_auc(df: DataFrame, observed: str = "observed", predicted_class: str = "predicted") -> DataFrame:
-    """The area with score and label roles swapped, as the original report computed it.
+    """The area with score and label roles swapped, as the legacy report computes it.
 
     The observed label is used as the score and the predicted class as the
     class; ties count one half; 0.0 when no class is 1 and 1.0 when all are.

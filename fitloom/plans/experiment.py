@@ -1,12 +1,12 @@
 """One experiment run: read labeled rows, split, fit, score the holdout, evaluate, report.
 
-Algorithms (names as accepted on the command line of the original tool):
+Algorithms (names as accepted in run requests):
 
 * ``logit-sgd``      L2 logistic regression by full-batch gradient descent
                      (step 8.5, penalty 4, 200 iterations); class 1 when the
-                     score exceeds 1e-10, as the original model did.
+                     score exceeds 1e-10 (the classic setting).
 * ``logit-lbfgs``    unpenalized logistic regression to its optimum
-                     (``logit-lbgfs``, the original spelling, is accepted).
+                     (the legacy spelling ``logit-lbgfs`` is accepted).
 * ``logit-adagrad``  L2 logistic regression by AdaGrad (step 0.01, penalty
                      2.3); its fit figure is the AIC ``2d + 2 L(w)``.
 * ``linear-ridge``   ridge regression with intercept (``linear-sgd`` is an
@@ -68,7 +68,7 @@ class ExperimentResult:
     report_written: bool
 
 
-# Metric names in the original report.
+# Metric names in the legacy report format.
 COMPAT_LABELS = {
     "n_correct": "True positives: ",
     "n_incorrect": "False positives: ",
@@ -80,7 +80,7 @@ COMPAT_LABELS = {
 
 
 def _compat_binary(holdout: DataFrame, model: LinearModel, algo: str) -> dict:
-    """The original evaluation: hard classes (or AdaGrad's p / (1 + p)) and the swapped-role area."""
+    """The legacy evaluation: hard classes (or AdaGrad's p / (1 + p)) and the swapped-role area."""
     p = model.probability()
     if algo == ADAGRAD:
         predicted = p / (F.lit(1.0) + p)
@@ -131,12 +131,12 @@ def run_experiment(
 ) -> ExperimentResult:
     """Run one experiment over landed rows (optionally one ``source_file``).
 
-    With ``compat=True`` the evaluation reproduces the original report's
+    With ``compat=True`` the evaluation reproduces the legacy report's
     numbers: gradient-descent and L-BFGS models are evaluated on hard
     classes with the area computed with score and label roles swapped,
     AdaGrad scores are ``p / (1 + p)``, the linear model reports standard
     errors as its coefficients, AdaGrad's AIC is 0.0, and the report uses
-    the original metric names and number text.
+    the legacy metric names and number text.
     """
     algo = canonical_algorithm(algorithm)
     if algo is None:

@@ -134,7 +134,7 @@ def evaluate_binary(spark: SparkSession, data_dir: str, set_id: int = 2) -> Data
 
 
 def evaluate_binary_compat(spark: SparkSession, data_dir: str, set_id: int = 2) -> DataFrame:
-    """The original report's numbers: hard classes, and the AUC with roles swapped."""
+    """The legacy report's numbers: hard classes, and the AUC with roles swapped."""
     ws = load_weight_set(_weights(spark, data_dir), set_id)
     rows = scored_labeled(_inbox(spark, data_dir), _verdicts(spark, data_dir), ws)
     rows = rows.withColumn("class", threshold_class(F.col("probability"))).persist()

@@ -30,12 +30,12 @@ def _weights_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 
 def fit_logit_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of L2 logistic regression by full-batch gradient descent (original settings)."""
+    """Weights of L2 logistic regression by full-batch gradient descent (classic settings: step 8.5, penalty 4, 200 iterations)."""
     return _weights_frame(spark, fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, SGD))
 
 
 def fit_logit_adagrad(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of L2 logistic regression by AdaGrad (original step, penalty and budget)."""
+    """Weights of L2 logistic regression by AdaGrad (classic settings: step 0.01, penalty 2.3, 200 iterations)."""
     return _weights_frame(spark, fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, ADAGRAD))
 
 

@@ -35,7 +35,7 @@ def _numbered(parts: list[Column]) -> Column:
 
 
 def fmt_compat(c: Column) -> Column:
-    """A double as its plain text cut to 15 characters, as the original report printed it."""
+    """A double as its plain text cut to 15 characters, as the legacy report format prints it."""
     return F.coalesce(F.substring(c.cast("double").cast("string"), 1, 15), F.lit("null"))
 
 
@@ -54,7 +54,7 @@ def render_evaluation(
     ``evaluation`` has one row; ``coefficients`` has ``position``,
     ``feature`` and ``weight``.  Coefficient names are right-padded or cut to
     20 characters.  ``labels`` renames metric lines; ``compat`` prints numbers
-    as the original report did (plain text, coefficients cut to 15 characters).
+    in the legacy report format (plain text, coefficients cut to 15 characters).
     """
     labels = labels or {}
     number = (lambda c: F.coalesce(c.cast("double").cast("string"), F.lit("null"))) if compat else fmt_number
