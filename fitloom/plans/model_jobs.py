@@ -12,7 +12,7 @@ from fitloom.models.lbfgs import fit_lbfgs
 from fitloom.models.linear import LinearModel
 from fitloom.models.ridge import fit_ridge
 from fitloom.operators.split import split_bucket
-from fitloom.plans.experiment import aic, canonical_algorithm, run_experiment
+from fitloom.plans.experiment import aic, run_experiment
 from fitloom.sources.mail import BINARY, FEATURES, FINITE, labeled_rows
 from fitloom.sources.tables import new_work_dir, read_table
 
