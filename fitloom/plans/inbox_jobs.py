@@ -20,7 +20,7 @@ from fitloom.plans.evaluation import (
 from fitloom.plans.report import read_report, render_evaluation, write_report
 from fitloom.sources import inbox as inbox_src
 from fitloom.sources.mail import FEATURES, FINITE, labeled_rows
-from fitloom.sources.tables import new_work_dir, read_table
+from fitloom.sources.tables import checkpointed, new_work_dir, read_table
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,12 +230,30 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_mailboxes(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC arrival day: exact message count and a HyperLogLog++ estimate of mailboxes."""
-    inbox = _inbox(spark, data_dir)
-    return inbox.groupBy(F.to_date("arrived_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.approx_count_distinct(normalize_mailbox("mailbox"), rsd).cast("double").alias("n_mailboxes"),
+def approx_distinct_mailboxes(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+    """Per UTC arrival day: exact message count and the number of distinct normalized mailboxes.
+
+    A HyperLogLog++ sketch per day (one pass, map-side merged) estimates the
+    count; its error is about 1% for large counts but can be one whole
+    mailbox for a handful.  Days whose estimate is below ``exact_below`` are
+    therefore counted exactly: their (day, mailbox) pairs are de-duplicated
+    map-side and counted, which is cheap because those days are small.
+    """
+    inbox = _inbox(spark, data_dir).select(F.to_date("arrived_at").alias("day"), normalize_mailbox("mailbox").alias("m"))
+    per_day = checkpointed(
+        inbox.groupBy("day").agg(
+            F.count(F.lit(1)).alias("n_messages"), F.approx_count_distinct("m", rsd).alias("est")
+        )
+    )
+    # One row per day: bounded by the calendar, so it can be broadcast.
+    small = per_day.where(F.col("est") < exact_below).select("day")
+    exact = (
+        inbox.join(F.broadcast(small), "day", "left_semi")
+        .groupBy("day", "m").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("day").agg(F.count(F.lit(1)).alias("k"))
+    )
+    return per_day.join(exact, "day", "left").select(
+        "day", "n_messages", F.coalesce(F.col("k"), F.col("est")).cast("double").alias("n_mailboxes")
     )
 
 
