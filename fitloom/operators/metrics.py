@@ -187,3 +187,38 @@ def calibration_bins(df: DataFrame, probability: str = "probability", label: str
         )
         .select(F.col("bin").cast("int"), "n_rows", "mean_probability", "observed_rate")
     )
+
+
+def threshold_table(df: DataFrame, probability: str = "probability", label: str = "label", steps: int = 100) -> DataFrame:
+    """Counts and rates at thresholds ``0, 1/steps, ..., 1`` (class 1 when the score is above).
+
+    Scores are counted into ``steps + 1`` bins by ``ceil(score * steps)``
+    with map-side combine; a threshold's positives are the rows of all bins
+    above it, a suffix sum over at most ``steps + 1`` rows.
+    """
+    p = F.col(probability).cast("double")
+    # Bin k holds scores in ((k - 1) / steps, k / steps]; score 0 is bin 0.
+    k = F.greatest(F.ceil(p * steps), F.lit(0)).cast("int")
+    hist = df.where(p.isNotNull() & ~F.isnan(p)).groupBy(k.alias("k")).agg(
+        F.sum(F.col(label).cast("double")).alias("pos"), F.sum(F.lit(1.0) - F.col(label).cast("double")).alias("neg")
+    )
+    grid = df.sparkSession.range(0, steps + 1).select(F.col("id").cast("int").alias("k"))
+    full = grid.join(F.broadcast(hist), "k", "left").na.fill(0.0, ["pos", "neg"])
+    # At most steps + 1 rows: one ordered window is bounded.
+    above = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(0))
+    t = full.select(
+        (F.col("k") / F.lit(float(steps))).alias("threshold"),
+        F.coalesce(F.sum("pos").over(above), F.lit(0.0)).alias("tp"),
+        F.coalesce(F.sum("neg").over(above), F.lit(0.0)).alias("fp"),
+        F.sum("pos").over(everything).alias("P"),
+        F.sum("neg").over(everything).alias("N"),
+    )
+    return t.select(
+        "threshold",
+        F.col("tp").cast("bigint").alias("true_pos"),
+        F.col("fp").cast("bigint").alias("false_pos"),
+        F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("tpr"),
+        F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"),
+        F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+    )

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from fitloom.functions.text import normalize_mailbox
 from fitloom.models.lbfgs import fit_lbfgs
 from fitloom.operators import verdicts as ops_verdicts
-from fitloom.operators.metrics import approx_auc, calibration_bins as calibration_table, compat_auc, exact_auc, hit_counts
+from fitloom.operators.metrics import (
+    approx_auc,
+    calibration_bins as calibration_table,
+    compat_auc,
+    exact_auc,
+    hit_counts,
+    threshold_table,
+)
 from fitloom.operators.scoring import load_weight_set, logistic_sets, score_messages, score_with_sets, threshold_class
 from fitloom.operators.split import split_bucket
 from fitloom.plans.evaluation import (
@@ -187,6 +194,13 @@ def hit_rate_by_mailbox_day(spark: SparkSession, data_dir: str, set_id: int = 2)
     return h.select("mailbox", "day", (F.col("n_correct") + F.col("n_incorrect")).alias("n_rows"), "n_correct", "hit_rate")
 
 
+def roc_curve(spark: SparkSession, data_dir: str, set_id: int = 2, steps: int = 100) -> DataFrame:
+    """True and false positives, rates and precision of ``set_id`` at thresholds 0, 0.01, ..., 1."""
+    ws = load_weight_set(_weights(spark, data_dir), set_id)
+    rows = scored_labeled(_inbox(spark, data_dir), _verdicts(spark, data_dir), ws)
+    return threshold_table(rows, "probability", "label", steps)
+
+
 def calibration_bins(spark: SparkSession, data_dir: str, set_id: int = 2) -> DataFrame:
     """Observed spam rate against mean probability in ten probability bins."""
     ws = load_weight_set(_weights(spark, data_dir), set_id)
@@ -520,3 +534,16 @@ SELECT im.position::INTEGER AS position, month, inbox_mean, base_mean,
        CASE WHEN base_sd > 0 THEN (inbox_mean - base_mean) / base_sd END AS shift
 FROM im JOIN bm USING (position)
 """
+
+ROC_CURVE_SQL = f"""{_eval_sql(2)},
+t AS (SELECT range / 100.0 AS threshold FROM range(101)),
+tot AS (SELECT sum(label) AS P, sum(1 - label) AS N FROM ev)
+SELECT t.threshold,
+       count(ev.msg_id) FILTER (WHERE ev.label = 1)::BIGINT AS true_pos,
+       count(ev.msg_id) FILTER (WHERE ev.label = 0)::BIGINT AS false_pos,
+       CASE WHEN any_value(tot.P) > 0 THEN count(ev.msg_id) FILTER (WHERE ev.label = 1) / any_value(tot.P) END AS tpr,
+       CASE WHEN any_value(tot.N) > 0 THEN count(ev.msg_id) FILTER (WHERE ev.label = 0) / any_value(tot.N) END AS fpr,
+       CASE WHEN count(ev.msg_id) > 0 THEN count(ev.msg_id) FILTER (WHERE ev.label = 1) / count(ev.msg_id) END AS precision
+FROM t CROSS JOIN tot LEFT JOIN ev ON ceil(ev.probability * 100) > round(t.threshold * 100)
+GROUP BY t.threshold
+"""
