@@ -88,6 +88,8 @@ def fit_logistic(
             w = w_new
             if done:
                 break
+        # Summed loss at the final weights (for the AIC), from the cached blocks.
+        _, final_loss, _ = blocks.loss_and_gradient(w)
     return LinearModel(
         algorithm=method,
         features=list(features),
@@ -95,4 +97,5 @@ def fit_logistic(
         intercept=None,
         n_train=n,
         loss_history=history,
+        extra={"train_loss": final_loss},
     )

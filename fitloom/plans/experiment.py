@@ -112,9 +112,15 @@ def fit_model(train: DataFrame, algorithm: str) -> LinearModel:
 
 
 def aic(train: DataFrame, model: LinearModel) -> float:
-    """``2d + 2 L(w)`` with the summed logistic loss over the training rows."""
-    wide = loss_and_gradient(train, model.features, model.weights).select("loss").first()
-    return 2.0 * model.n_variables + 2.0 * float(wide["loss"])
+    """``2d + 2 L(w)`` with the summed logistic loss over the training rows.
+
+    Trainers that already evaluated the loss at their final weights record
+    it; otherwise one pass over ``train`` computes it.
+    """
+    loss = model.extra.get("train_loss")
+    if loss is None:
+        loss = loss_and_gradient(train, model.features, model.weights).select("loss").first()["loss"]
+    return 2.0 * model.n_variables + 2.0 * float(loss)
 
 
 def run_experiment(
