@@ -69,34 +69,29 @@ def score_all_weight_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_sets(message_features(_inbox(spark, data_dir)), sets)
 
 
-def batch_score_inbox(
-    spark: SparkSession,
-    data_dir: str,
-    set_id: int = 2,
-    scores_path: str | None = None,
-    quarantine_path: str | None = None,
-) -> DataFrame:
-    """Score scorable messages once each; write scores and quarantine unscorable vectors.
-
-    The scores and the quarantine are written as Parquet tables when paths
-    are given (each msg_id once, whatever the input copies).
+def batch_score_inbox(spark: SparkSession, data_dir: str, set_id: int = 2, out_dir: str | None = None) -> DataFrame:
+    """Score each scorable message once; write the scores table and quarantine unscorable vectors.
+
+    Writes ``scores`` (one row per msg_id, whatever the input copies) and
+    ``quarantine`` (msg_id with the reason ``null``, ``short`` or ``long``)
+    as Parquet under ``out_dir`` (a fresh folder under the shared state
+    folder when not given) and returns the written scores.
     """
+    import os
+
+    out = out_dir or new_work_dir(spark, "batch-scores")
     ws = load_weight_set(_weights(spark, data_dir), set_id)
     msgs = inbox_src.distinct_messages(_inbox(spark, data_dir))
     status = inbox_src.vector_status(F.col("features"))
-    if quarantine_path:
-        msgs.where(status != "ok").select("msg_id", "mailbox", "arrived_at", status.alias("reason")).write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
+    msgs.where(status != "ok").select("msg_id", "mailbox", "arrived_at", status.alias("reason")).write.mode(
+        "overwrite"
+    ).parquet(os.path.join(out, "quarantine"))
     spread = inbox_src.feature_columns(msgs, keep=["msg_id", "mailbox", "arrived_at"]).where(F.col("scored"))
-    prob = ws.probability(FEATURES)
-    scores = spread.select("msg_id", "mailbox", "arrived_at", prob.alias("probability")).withColumn(
+    scores = spread.select("msg_id", "mailbox", "arrived_at", ws.probability(FEATURES).alias("probability")).withColumn(
         "class", threshold_class(F.col("probability"))
     )
-    if scores_path:
-        scores.write.mode("overwrite").parquet(scores_path)
-        return spark.read.parquet(scores_path)
-    return scores
+    scores.write.mode("overwrite").parquet(os.path.join(out, "scores"))
+    return spark.read.parquet(os.path.join(out, "scores"))
 
 
 # ---------------------------------------------------------------------------

@@ -166,11 +166,16 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_stats_report(spark: SparkSession, data_dir: str, report_path: str | None = None, overwrite: bool = False) -> DataFrame:
-    """Column statistics, also rendered and written as a text report when a path is given."""
+    """Column statistics, rendered and written as a text report.
+
+    The report goes to ``report_path``, or to a fresh folder under the
+    shared state folder when none is given; the statistics are returned.
+    """
     from fitloom.plans.report import render_stats, write_report
+    from fitloom.sources.tables import new_work_dir
 
     stats = checkpointed(column_stats(spark, data_dir))
-    write_report(render_stats(stats), report_path, overwrite)
+    write_report(render_stats(stats), report_path or new_work_dir(spark, "stats-report"), overwrite)
     return stats
 
 
