@@ -106,7 +106,8 @@ def coerce_cell_report(mail: DataFrame, features: Sequence[str] = FEATURES) -> D
             F.count_if(cell.isNotNull() & parsed.isNull()).alias(f"{c}__bad"),
             F.count_if(F.coalesce(parsed, F.lit(0.0)) == 0.0).alias(f"{c}__zero"),
         ]
-    wide = mail.agg(F.count(F.lit(1)).alias("n_cells"), *aggs)
+    cells = spread(mail.select(*[F.col(f"`{c}`") for c in features]))
+    wide = cells.agg(F.count(F.lit(1)).alias("n_cells"), *aggs)
     parts = ", ".join(
         f"{p}, '{c}', `{c}__null`, `{c}__bad`, `{c}__zero`" for p, c in enumerate(features)
     )
