@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with very many links is a plain join key whose partition Spark can split;
     no neighbour list is gathered.
     """
-    edges = _ordered(links.select("a", "b"))
+    edges = checkpointed(_ordered(links.select("a", "b")))
     seen = None
     while True:
         edges = checkpointed(_small_star(_large_star(edges)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm import simhash, toxicity
+from fitloom.llm import line_templates, packing, sentence_spans, simhash, toxicity
 from fitloom.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -29,3 +29,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document (4-word shingles, up to 4 differing bits)."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents"))
+
+
+def passages_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the sentences of passages that occur earlier in the corpus."""
+    return sentence_spans.drop_repeated_spans(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's pieces in training sequences of up to 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), capacity=2048)

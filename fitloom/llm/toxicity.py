@@ -151,6 +151,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000,
         yield pd.DataFrame({"f": [list(model.weights)], "w": [list(model.weights.values())], "b": [model.bias]})
 
     got = sample.repartition(1).mapInPandas(fit, "f array<string>, w array<double>, b double").first()
+    if got is None:  # no labelled document at all
+        return SentenceModel({}, -1.0)
     return SentenceModel(dict(zip(got["f"], got["w"], strict=True)), got["b"])
 
 
