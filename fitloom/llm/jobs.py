@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm import line_templates, packing, sentence_spans, simhash, toxicity
+from fitloom.llm import (
+    bpe_transducer,
+    cover_tree,
+    html_template,
+    line_templates,
+    packing,
+    quality,
+    sentence_spans,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from fitloom.sources.tables import read_table
 
 TOXIC_FROM = 0.7
+MAX_TRUSTED = 20_000
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +56,42 @@ def passages_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's pieces in training sequences of up to 2,048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), capacity=2048)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base statistics and verdict of every document; documents labelled as good are the trusted ones.
+
+    Of these, at most about ``MAX_TRUSTED`` are used, chosen by a hash of their id.
+    """
+    good = read_table(spark, data_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    share = min(1.0, MAX_TRUSTED / max(1, good.count()))
+    trusted = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return quality.quality_rules(read_table(spark, data_dir, "documents"), trusted)
+
+
+def word_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    counted = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                          token_counts.token_count("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe_transducer.encode("text").alias("ids"))
+    both = ids.select("doc_id", "ids", bpe_transducer.decode("ids").alias("decoded"))
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector id, among all other vectors."""
+    return cover_tree.top_inner_products(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0", k=10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, and its length in characters."""
+    texts = html_template.extract_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
