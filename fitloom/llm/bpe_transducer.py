@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fitloom.llm.common import tokenizer_file
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO, STATES = 300_000, 200_000
+MEMO, STATES = 200_000, 120_000
 
 #: An open start: bytes since then, the token before it (-1: none), and its tokens not yet emitted.
 Start = tuple[bytes, int, tuple[int, ...]]
@@ -77,10 +77,13 @@ class Transducer(dict):
             return True
         known = self.pairs.get((a, b))
         if known is None:
-            get = self.ranks.get
-            known = self.pairs[(a, b)] = not any(
-                (rank := get(x + y)) is not None and rank < x_until and rank <= y_until
-                for x, x_until in self._edge(a, -1) for y, y_until in self._edge(b, 0))
+            known, get, right = True, self.ranks.get, self.edges.get((b, 0)) or self._edge(b, 0)
+            for x, x_until in self.edges.get((a, -1)) or self._edge(a, -1):
+                for y, y_until in right:
+                    rank = get(x + y)
+                    if rank is not None and rank < x_until and rank <= y_until:
+                        known = False
+            self.pairs[(a, b)] = known
         return known
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
@@ -95,17 +98,20 @@ class Transducer(dict):
             if grown in self.open:
                 starts.append((grown, before, waiting))
         starts.append(last)
-        agreed = 0
-        shortest = min(len(s[2]) for s in starts)
-        while agreed < shortest and len({s[2][agreed] for s in starts}) == 1:
-            agreed += 1
-        key = tuple((since, before, waiting[agreed:]) for since, before, waiting in starts)
+        emitted: tuple[int, ...] = ()
+        waiting = [s[2] for s in starts]
+        low, high = min(waiting), max(waiting)  # what these two share at the front, all share
+        if low:
+            agreed = next((i for i, (x, y) in enumerate(zip(low, high, strict=False)) if x != y), len(low))
+            emitted = low[:agreed]
+            starts = [(since, before, rest[agreed:]) for since, before, rest in starts]
+        key = tuple(starts)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.states)
             self.states.append(key)
             self.moves.append({})
-        self.moves[state][byte] = move = number, last[2][:agreed]
+        self.moves[state][byte] = move = number, emitted
         return move
 
     def __missing__(self, word: str) -> list[int]:
