@@ -7,8 +7,8 @@ with standardisation and the normal-equation solver, which builds the
 Gram matrix in one distributed aggregation and solves the d x d system on
 the driver.  Coefficient standard errors, ``sqrt(diag(A^-1) * RSS /
 (n - d - 1))`` with ``A = Z'Z + n diag(D, 0)``, and training R squared
-come from the same fit's summary.  The normal-equation solver is limited
-to 4096 features; beyond that standard errors are not available.
+come from the same fit's summary.  The normal equations hold a d x d matrix, so
+at most 4096 features can be fitted.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from fitloom.models.linear import LinearModel
 
 RIDGE = "linear-ridge"
+MAX_FEATURES = 4096
 
 
 def fit_ridge(
@@ -35,6 +37,8 @@ def fit_ridge(
     tol: float = 1e-10,
 ) -> LinearModel:
     """Fit ridge regression with intercept; keeps standard errors and training R squared."""
+    if len(features) > MAX_FEATURES:
+        raise ValueError(f"ridge regression solves for at most {MAX_FEATURES} features, not {len(features)}")
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
     data = assembler.transform(train.select(*[F.col(f"`{c}`") for c in features], F.col(label).cast("double").alias("_label")))
     data = data.select("_features", "_label").persist(StorageLevel.MEMORY_AND_DISK)
@@ -48,14 +52,14 @@ def fit_ridge(
             maxIter=max_iter,
             tol=tol,
             standardization=True,
-            solver="normal" if len(features) <= 4096 else "l-bfgs",
+            solver="normal",
         )
         fitted = lr.fit(data)
         summary = fitted.summary
         try:
             se = list(summary.coefficientStandardErrors)
-        except Exception:
-            se = None
+        except UnsupportedOperationException as e:
+            raise ValueError("the features are linearly dependent, so coefficients have no standard errors") from e
         r2 = float(summary.r2)
         n = int(summary.numInstances)
     finally:
@@ -67,7 +71,7 @@ def fit_ridge(
         weights=[float(v) for v in fitted.coefficients.toArray()],
         intercept=float(fitted.intercept),
         n_train=n,
-        std_errors=[float(v) for v in se[:d]] if se else None,
-        intercept_std_error=float(se[d]) if se and len(se) > d else None,
+        std_errors=[float(v) for v in se[:d]],
+        intercept_std_error=float(se[d]),
         r2_train=r2,
     )

@@ -98,11 +98,10 @@ def exact_auc(
     nb = n_buckets if n_buckets is not None else default_buckets(df)
     b = _bucketize(s, "_s", _cut_points(s, "_s", nb), "_b")
     keys = [*by, "_b"]
-    # One shuffle: hash-partition by (group, bucket); the per-score aggregate and
-    # the in-bucket window both reuse that partitioning.
+    # Tied scores are counted where they lie before anything is shuffled, so one
+    # score that most rows share does not burden one task.
     per_score = (
-        b.repartition(*keys)
-        .groupBy(*keys, "_s")
+        b.groupBy(*keys, "_s")
         .agg(F.sum("_y").alias("pos"), F.sum(F.lit(1.0) - F.col("_y")).alias("neg"))
     )
     in_bucket = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
@@ -164,14 +163,13 @@ def compat_auc(df: DataFrame, observed: str = "observed", predicted_class: str =
     The observed label is used as the score and the predicted class as the
     class; ties count one half; 0.0 when no class is 1 and 1.0 when all are.
     """
-    s = df.select(F.col(observed).cast("double").alias("score"), F.col(predicted_class).cast("double").alias("label"))
-    a = exact_auc(s, "score", "label", n_buckets=1)
-    return a.select(
-        F.when(F.col("n_pos") == 0, F.lit(0.0))
-        .when(F.col("n_neg") == 0, F.lit(1.0))
-        .otherwise(F.col("auc"))
-        .alias("auc_swapped")
-    )
+    y, p = F.col(observed) == 1, F.col(predicted_class) == 1
+    count = lambda both: F.coalesce(F.count_if(both), F.lit(0)).cast("double")
+    # The four counts of label and class say it all; no row is shuffled.
+    n = df.agg(count(y & p).alias("yp"), count(~y & p).alias("np"), count(y & ~p).alias("yn"), count(~y & ~p).alias("nn"))
+    pos, neg = F.col("yp") + F.col("np"), F.col("yn") + F.col("nn")
+    above = F.col("yp") * (F.col("nn") + F.col("yn") / 2) + F.col("np") * F.col("nn") / 2
+    return n.select(F.when(pos == 0, 0.0).when(neg == 0, 1.0).otherwise(above / (pos * neg)).alias("auc_swapped"))
 
 
 def calibration_bins(df: DataFrame, probability: str = "probability", label: str = "label", n_bins: int = 10) -> DataFrame:
@@ -192,13 +190,15 @@ def calibration_bins(df: DataFrame, probability: str = "probability", label: str
 def threshold_table(df: DataFrame, probability: str = "probability", label: str = "label", steps: int = 100) -> DataFrame:
     """Counts and rates at thresholds ``0, 1/steps, ..., 1`` (class 1 when the score is above).
 
-    Scores are counted into ``steps + 1`` bins by ``ceil(score * steps)``
-    with map-side combine; a threshold's positives are the rows of all bins
-    above it, a suffix sum over at most ``steps + 1`` rows.
+    Scores are counted with map-side combine by the number of thresholds they
+    lie above; a threshold's positives are the rows of all bins above it, a
+    suffix sum over at most ``steps + 1`` rows.
     """
     p = F.col(probability).cast("double")
     # Bin k holds scores in ((k - 1) / steps, k / steps]; score 0 is bin 0.
     k = F.greatest(F.ceil(p * steps), F.lit(0)).cast("int")
+    # The product may round across a threshold; the threshold itself decides.
+    k = F.when(p > k / F.lit(float(steps)), k + 1).when((k > 0) & (p <= (k - 1) / F.lit(float(steps))), k - 1).otherwise(k)
     hist = df.where(p.isNotNull() & ~F.isnan(p)).groupBy(k.alias("k")).agg(
         F.sum(F.col(label).cast("double")).alias("pos"), F.sum(F.lit(1.0) - F.col(label).cast("double")).alias("neg")
     )

@@ -239,30 +239,16 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_mailboxes(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_distinct_mailboxes(spark: SparkSession, data_dir: str, lg_size: int = 14) -> DataFrame:
     """Per UTC arrival day: exact message count and the number of distinct normalized mailboxes.
 
-    A HyperLogLog++ sketch per day (one pass, map-side merged) estimates the
-    count; its error is about 1% for large counts but can be one whole
-    mailbox for a handful.  Days whose estimate is below ``exact_below`` are
-    therefore counted exactly: their (day, mailbox) pairs are de-duplicated
-    map-side and counted, which is cheap because those days are small.
+    One HyperLogLog sketch per day, merged map-side: exact for small days,
+    within about 1% for large ones.
     """
     inbox = _inbox(spark, data_dir).select(F.to_date("arrived_at").alias("day"), normalize_mailbox("mailbox").alias("m"))
-    per_day = checkpointed(
-        inbox.groupBy("day").agg(
-            F.count(F.lit(1)).alias("n_messages"), F.approx_count_distinct("m", rsd).alias("est")
-        )
-    )
-    # One row per day: bounded by the calendar, so it can be broadcast.
-    small = per_day.where(F.col("est") < exact_below).select("day")
-    exact = (
-        inbox.join(F.broadcast(small), "day", "left_semi")
-        .groupBy("day", "m").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("day").agg(F.count(F.lit(1)).alias("k"))
-    )
-    return per_day.join(exact, "day", "left").select(
-        "day", "n_messages", F.coalesce(F.col("k"), F.col("est")).cast("double").alias("n_mailboxes")
+    return inbox.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("m", F.lit(lg_size))).cast("double").alias("n_mailboxes"),
     )
 
 
@@ -285,14 +271,19 @@ def orphan_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops_verdicts.orphan_verdicts(_verdicts(spark, data_dir), _inbox(spark, data_dir))
 
 
-def refit_lbfgs_on_verdicts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Refit the unpenalized scorer on verdict-labeled messages; holdout AUC."""
+def refit_lbfgs_on_verdicts(spark: SparkSession, data_dir: str, seed: int = 42, folder: str | None = None) -> DataFrame:
+    """Refit the unpenalized scorer on verdict-labeled messages; holdout AUC.
+
+    The fitted weights are kept, with positions and feature names, as the
+    table ``coefficients`` in ``folder`` (by default a new one under the shared folder).
+    """
     rows = labeled_messages(_inbox(spark, data_dir), _verdicts(spark, data_dir), keep=["msg_id"])
     rows = rows.withColumn("_bucket", split_bucket("msg_id", seed)).persist()
     try:
         train = rows.where(F.col("_bucket") < 70)
         holdout = rows.where(F.col("_bucket") >= 70)
         model = fit_lbfgs(train, FEATURES)
+        model.coefficients(spark).write.parquet(f"{folder or new_work_dir(spark, 'refit')}/coefficients")
         n_train = train.count()
         a = exact_auc(holdout.select("label", model.probability().alias("p")), "p", "label").first()
     finally:
@@ -303,6 +294,28 @@ def refit_lbfgs_on_verdicts(spark: SparkSession, data_dir: str, seed: int = 42)
     )
 
 
+def weight_set_diff(spark: SparkSession, data_dir: str, a: int = 1, b: int = 6) -> DataFrame:
+    """Two weight sets side by side, per feature position; a position that a set lacks is flagged, not taken as 0."""
+    one = lambda i, name: _weights(spark, data_dir).where(F.col("set_id") == i).select(
+        "position", F.col("weight").alias(name), F.lit(True).alias(f"has_{name}"))
+    catalog = read_table(spark, data_dir, "feature_catalog").select("position", F.col("name").alias("feature"))
+    both = catalog.join(one(a, "weight_a"), "position", "full").join(one(b, "weight_b"), "position", "full")
+    no_a, no_b = F.col("has_weight_a").isNull(), F.col("has_weight_b").isNull()
+    return both.select(
+        F.col("position").cast("int"), "feature", "weight_a", "weight_b", (F.col("weight_b") - F.col("weight_a")).alias("diff"),
+        F.when(no_a & no_b, "both").when(no_a, "a").when(no_b, "b").alias("missing"),
+    )
+
+
+WEIGHT_SET_DIFF_SQL = """
+WITH a AS (SELECT position, weight FROM weight_sets WHERE set_id = 1), b AS (SELECT position, weight FROM weight_sets WHERE set_id = 6),
+p AS (SELECT position FROM feature_catalog UNION SELECT position FROM a UNION SELECT position FROM b)
+SELECT p.position::INTEGER AS position, c.name AS feature, a.weight AS weight_a, b.weight AS weight_b, b.weight - a.weight AS diff,
+       CASE WHEN a.position IS NULL AND b.position IS NULL THEN 'both' WHEN a.position IS NULL THEN 'a' WHEN b.position IS NULL THEN 'b' END AS missing
+FROM p LEFT JOIN feature_catalog c USING (position) LEFT JOIN a USING (position) LEFT JOIN b USING (position)
+"""
+
+
 # ---------------------------------------------------------------------------
 # Reports.
 
@@ -343,6 +356,7 @@ def merge_verdicts_by_day(spark: SparkSession, verdicts: DataFrame, inbox: DataF
     re-applying any day changes nothing.
     """
     import os
+    import uuid
 
     from fitloom.operators import label_table
 
@@ -359,7 +373,7 @@ def merge_verdicts_by_day(spark: SparkSession, verdicts: DataFrame, inbox: DataF
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     applied = spark.read.parquet(days_dir)
-    label_table.merge_records(spark, table, label_table.latest_records_of(applied), "days")
+    label_table.merge_records(spark, table, label_table.latest_records_of(applied), f"days-{uuid.uuid4().hex}")
     return label_table.read_labels(spark, table)
 
 
@@ -539,6 +553,6 @@ SELECT t.threshold,
        CASE WHEN any_value(tot.P) > 0 THEN count(ev.msg_id) FILTER (WHERE ev.label = 1) / any_value(tot.P) END AS tpr,
        CASE WHEN any_value(tot.N) > 0 THEN count(ev.msg_id) FILTER (WHERE ev.label = 0) / any_value(tot.N) END AS fpr,
        CASE WHEN count(ev.msg_id) > 0 THEN count(ev.msg_id) FILTER (WHERE ev.label = 1) / count(ev.msg_id) END AS precision
-FROM t CROSS JOIN tot LEFT JOIN ev ON ceil(ev.probability * 100) > round(t.threshold * 100)
+FROM t CROSS JOIN tot LEFT JOIN ev ON ev.probability > t.threshold
 GROUP BY t.threshold
 """

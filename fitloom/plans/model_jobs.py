@@ -29,9 +29,14 @@ def _weights_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
     )
 
 
-def fit_logit_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of L2 logistic regression by full-batch gradient descent (classic settings: step 8.5, penalty 4, 200 iterations)."""
-    return _weights_frame(spark, fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, SGD))
+def fit_logit_sgd(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Weights of L2 logistic regression by full-batch gradient descent (classic settings: step 8.5, penalty 4, 200 iterations).
+
+    Named weights and the loss history are kept as tables in ``folder`` (by default a new one under the shared folder).
+    """
+    model = fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, SGD)
+    save_model(spark, model, folder or new_work_dir(spark, "fit"))
+    return _weights_frame(spark, model)
 
 
 def fit_logit_adagrad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +80,26 @@ def model_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "algorithm string, fit_metric string, fit_value double")
 
 
+def save_model(spark: SparkSession, model: LinearModel, folder: str) -> None:
+    """Write a model's named weights, and its loss history if it has one, as tables in ``folder``."""
+    model.coefficients(spark).write.parquet(f"{folder}/coefficients")
+    if model.loss_history:
+        model.history(spark).write.parquet(f"{folder}/loss_history")
+
+
 def _experiment(spark: SparkSession, data_dir: str, algorithm: str, dataset: str | None = None,
-                report_path: str | None = None, overwrite: bool = False) -> DataFrame:
-    mail = read_table(spark, data_dir, "mail_rows")
-    return run_experiment(spark, mail, algorithm, dataset=dataset, report_path=report_path, overwrite=overwrite).evaluation
+                report_path: str | None = None, overwrite: bool = False, folder: str | None = None) -> DataFrame:
+    """Run an experiment and keep what it produces under a folder of its own.
+
+    ``quarantine`` holds the rows without a usable label, ``coefficients`` the
+    named weights (with standard errors, for ridge), ``loss_history`` the
+    objective per iteration where the algorithm has one.
+    """
+    mail, folder = read_table(spark, data_dir, "mail_rows"), folder or new_work_dir(spark, "experiment")
+    result = run_experiment(spark, mail, algorithm, dataset=dataset, report_path=report_path, overwrite=overwrite,
+                            quarantine_path=f"{folder}/quarantine")
+    save_model(spark, result.model, folder)
+    return result.evaluation
 
 
 def experiment_logit_sgd(spark: SparkSession, data_dir: str, dataset: str | None = None, report_path: str | None = None) -> DataFrame:
@@ -136,12 +157,12 @@ def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(read_table(spark, data_dir, "run_requests"))
 
 
-def run_requests(spark: SparkSession, requests: DataFrame, mail: DataFrame, base_dir: str,
-                 max_requests: int = 100_000) -> DataFrame:
-    """Run every accepted request; write its report (when it names one) under ``base_dir``.
+def run_requests(spark: SparkSession, requests: DataFrame, mail: DataFrame, base_dir: str) -> DataFrame:
+    """Run every accepted request; write its report (when it names one) under ``base_dir/request_<id>``.
 
     Each finished run leaves a one-row completion record (its evaluation
-    figures) under ``base_dir/_done``.  On a restart, requests with a record
+    figures, or the error that stopped it) under ``base_dir/_done``.  A run that
+    fails does not keep the others from running.  On a restart, requests with a record
     are skipped, so finished runs are not redone; a run interrupted before
     its record is written is simply run again, and its report folder,
     which Spark commits only when a write succeeds, is replaced.  Requests
@@ -149,28 +170,29 @@ def run_requests(spark: SparkSession, requests: DataFrame, mail: DataFrame, base
     Returns one row per accepted request with its evaluation figures.
     """
     from fitloom.plans.report import _exists
-    from fitloom.sources.tables import collect_bounded
 
     checked = validate_requests(requests).join(
         requests.select("request_id", "dataset", "train_share", "evaluation_file"), "request_id"
     )
-    todo = collect_bounded(checked.where("accepted").orderBy("request_id"), max_requests, "run requests")
-    schema = "request_id bigint, algorithm string, holdout_rows bigint, auc double, rmse double"
+    schema = "request_id bigint, algorithm string, holdout_rows bigint, auc double, rmse double, error string"
     done_dir = os.path.join(base_dir, "_done")
-    for r in todo:
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(os.path.join(done_dir, "request_none"))
+    # One partition of requests at a time comes to the driver.
+    for r in checked.where("accepted").orderBy("request_id").toLocalIterator():
         record = os.path.join(done_dir, f"request_{r.request_id}")
         if _exists(spark, record):
             continue
-        report = os.path.join(base_dir, r.evaluation_file) if r.evaluation_file else None
-        res = run_experiment(
-            spark, mail, r.algorithm, dataset=r.dataset, seed=int(r.split_seed),
-            train_percent=int(round(float(r.train_share) * 100)), report_path=report, overwrite=True,
-        )
-        e = res.evaluation.first().asDict()
-        row = (int(r.request_id), r.algorithm, e.get("holdout_rows"), e.get("auc"), e.get("rmse"))
+        report = os.path.join(base_dir, f"request_{r.request_id}", r.evaluation_file) if r.evaluation_file else None
+        try:
+            res = run_experiment(
+                spark, mail, r.algorithm, dataset=r.dataset, seed=int(r.split_seed),
+                train_percent=int(round(float(r.train_share) * 100)), report_path=report, overwrite=True,
+            )
+            e, error = res.evaluation.first().asDict(), None
+        except Exception as problem:  # recorded with the request; the next one may well succeed
+            e, error = {}, f"{type(problem).__name__}: {problem}"[:1000]
+        row = (int(r.request_id), r.algorithm, e.get("holdout_rows"), e.get("auc"), e.get("rmse"), error)
         spark.createDataFrame([row], schema).write.mode("overwrite").parquet(record)
-    if not todo:
-        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(os.path.join(done_dir, "request_*"))
 
 

@@ -48,6 +48,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "fitloom", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this same run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared folder when not yet set."""
     if not spark.sparkContext.getCheckpointDir():

@@ -43,18 +43,21 @@ def test_histogram_auc_close_to_exact(spark, sf001):
 def test_requested_runs_resume_without_redoing(spark, sf0001, scratch):
     mail = read_table(spark, sf0001, "mail_rows")
     files = [r.source_file for r in mail.select("source_file").distinct().collect()]
-    # Made-up run requests: two ridge runs and one with an unknown algorithm.
+    # Made-up run requests: three ridge runs, an unknown algorithm and a file without rows.
     requests = spark.createDataFrame(
         [(1, None, files[0], "linear-ridge", "rep/one.txt", 7, 0.7),
          (2, None, files[0], "LINEAR-SGD ", None, None, 0.7),
-         (3, None, files[0], "svm", "rep/three.txt", 1, 0.7)],
+         (3, None, files[0], "svm", "rep/three.txt", 1, 0.7),
+         (4, None, "no/such/file.csv", "linear-ridge", "rep/one.txt", 1, 0.7),
+         (5, None, files[0], "linear-ridge", "rep/one.txt", 1, 0.7)],
         "request_id bigint, requested_at timestamp, dataset string, algorithm string, "
         "evaluation_file string, split_seed int, train_share double",
     )
     base = os.path.join(scratch, "runs")
     first = sorted(tuple(r) for r in run_requests(spark, requests, mail, base).collect())
-    assert [r[0] for r in first] == [1, 2]
-    assert os.path.isdir(os.path.join(base, "rep", "one.txt"))
+    assert [(r[0], r[5] is None) for r in first] == [(1, True), (2, True), (4, False), (5, True)]
+    assert os.path.isdir(os.path.join(base, "request_5", "rep", "one.txt"))
+    assert os.path.isdir(os.path.join(base, "request_1", "rep", "one.txt"))
     stamp = os.path.getmtime(os.path.join(base, "_done", "request_1"))
     again = sorted(tuple(r) for r in run_requests(spark, requests, mail, base).collect())
     assert again == first
