@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.llm.common import checkpointed
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr br".split())
@@ -152,5 +154,7 @@ def extract_text(pages: DataFrame, least: int = 10, share: float = 0.9) -> DataF
         return pd.Series([main_text(h, set() if t is None else set(t.tolist()))
                           for h, t in zip(html, template, strict=True)], dtype=object)
 
-    return (named.join(templates(named, least, share), "host", "left")
+    # Stored first, so that the join can split the pages of a large host among tasks.
+    shared = checkpointed(templates(named, least, share))
+    return (named.join(shared, "host", "left")
             .select("page_id", "url", text("html", "template").alias("text")))
