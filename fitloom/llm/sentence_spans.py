@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.common import replace_text, row_keys
+from fitloom.llm.common import checkpointed, replace_text, row_keys
 
 #: A sentence with the marks and the white space that follow it; pieces add up to the text.
 PIECE = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\s]+")
@@ -82,7 +82,9 @@ def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     every = all_spans(docs, min_words)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "kb", "start")
     known = every.groupBy("h").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    again = every.join(known.select("h", "first"), "h").where(place != F.col("first"))
+    # Stored first, so that the join can split a very common span among tasks.
+    known = checkpointed(known.select("h", "first"))
+    again = every.join(known, "h").where(place != F.col("first"))
     return again.select(F.xxhash64("doc_id").alias("ka"), "kb", "start", "stop")
 
 
