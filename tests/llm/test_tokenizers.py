@@ -43,14 +43,16 @@ def test_ids_match_the_library_and_decode_to_the_text(docs):
     assert docs.select(bpe_transducer.decode(F.lit(None).cast("array<int>")).alias("x")).first().x is None
 
 
-def test_small_state_budget_changes_nothing(monkeypatch):
+def test_small_tables_change_nothing(monkeypatch):
     ranks = bpe_transducer.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    words = [w for t in _texts()[6:60] for w in t.split()]
-    want = [bpe_transducer.Transducer(ranks)[w] for w in ["seed", *words][:40]]
-    monkeypatch.setattr(bpe_transducer, "STATES", 5)
-    monkeypatch.setattr(bpe_transducer, "MEMO", 3)
-    small = bpe_transducer.Transducer(ranks)
-    assert [small[w] for w in ["seed", *words][:40]] == want
+    rng = random.Random(5)
+    texts = [*_texts(), *("".join(rng.choice("abtheinrsao ") for _ in range(rng.randint(1, 300))) for _ in range(300))]
+    want = [x.tolist() for x in bpe_transducer.Transducer(ranks).encode(texts)]
+    for name, size in {"MEMO": 3, "MOVES": 5, "GROUP": 50, "SLOTS": 8, "LONG": 6}.items():
+        monkeypatch.setattr(bpe_transducer, name, size)
+    assert [x.tolist() for x in bpe_transducer.Transducer(ranks).encode(texts)] == want
+    library = tiktoken.Encoding("multi", pat_str=bpe_transducer.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    assert want == [library.encode_ordinary(t or "") for t in texts]
 
 
 def test_stream_decodes_bytes_cut_anywhere():
