@@ -7,10 +7,10 @@ generation of a wide plan (about a second), whatever the data size.  Here
 the rows are converted once: each Arrow batch of a partition becomes one
 row-major block (rows x features) plus its labels, and the blocks are
 persisted.  A pass is then a tiny ``mapInPandas`` plan: every task runs
-two matrix-vector products per block with NumPy and returns one O(d)
-partial sum for its partition, and the driver adds the partials.  The
-driver never sees rows; it receives ``(n, loss, gradient)`` per
-partition.  Blocks persist in memory and on disk, and a lost executor's
+two matrix-vector products per block with NumPy and returns one partial
+sum for its partition.  The partials are added up in a tree whose root is
+the driver: tasks combine them until at most ``FAN_IN`` are left, so what
+the driver receives does not grow with the data.  Blocks persist in memory and on disk, and a lost executor's
 blocks are rebuilt from their lineage (scan and projection).
 """
 
@@ -24,7 +24,29 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PARTIAL_SCHEMA = "n long, loss double, grad binary"
+#: Partial sums that one task, or the driver, adds up.
+FAN_IN = 64
+
+_PARTIAL_SCHEMA = "n long, sums binary"
+
+
+def _add_partials(partials: DataFrame, partitions: int) -> tuple[int, np.ndarray]:
+    """Row count and elementwise sum of one partial per partition."""
+
+    def add(batches):
+        n, total = 0, 0.0
+        for pdf in batches:
+            for rows, sums in zip(pdf["n"], pdf["sums"]):
+                n += int(rows)
+                total = total + np.frombuffer(sums, dtype=np.float64)
+        if np.ndim(total):
+            yield pd.DataFrame({"n": [n], "sums": [total.tobytes()]})
+
+    while partitions > FAN_IN:
+        partitions = -(-partitions // FAN_IN)
+        partials = partials.repartition(partitions).mapInPandas(add, _PARTIAL_SCHEMA)
+    rows = partials.collect()
+    return sum(int(r.n) for r in rows), np.sum([np.frombuffer(r.sums, dtype=np.float64) for r in rows], axis=0)
 
 
 class FeatureBlocks:
@@ -71,6 +93,7 @@ class FeatureBlocks:
             blocks.unpersist()
             blocks = narrow
         self.blocks = blocks
+        self.partitions = blocks.rdd.getNumPartitions()
 
     def loss_and_gradient(self, weights: Sequence[float], intercept: float = 0.0) -> tuple[int, float, np.ndarray]:
         """Summed logistic loss and gradient at ``weights`` over all rows."""
@@ -101,21 +124,16 @@ class FeatureBlocks:
                         loss += float(np.sum(softplus - y * m))
                         grad += x.T @ (sigmoid(m) - y)
                         n += int(nb)
-            yield pd.DataFrame({"n": [n], "loss": [loss], "grad": [grad.tobytes()]})
+            yield pd.DataFrame({"n": [n], "sums": [np.append(grad, loss).tobytes()]})
 
-        parts = self.blocks.mapInPandas(partial, _PARTIAL_SCHEMA).collect()
-        n = sum(int(r.n) for r in parts)
-        loss = float(sum(r.loss for r in parts))
-        grad = np.zeros(width)
-        for r in parts:
-            grad += np.frombuffer(r.grad, dtype=np.float64)
-        return n, loss, grad
+        n, sums = _add_partials(self.blocks.mapInPandas(partial, _PARTIAL_SCHEMA), self.partitions)
+        return n, float(sums[-1]), sums[:-1]
 
     def newton_terms(self, weights: Sequence[float]) -> tuple[int, float, np.ndarray, np.ndarray]:
         """Loss, gradient and Hessian ``X' diag(p (1 - p)) X`` at ``weights``.
 
-        Each partition returns a d x d partial, so the driver receives
-        O(partitions * d^2) numbers per pass, independent of the row count.
+        Each partition returns a d x d partial; the driver receives at most
+        ``FAN_IN`` of them, whatever the number of partitions.
         """
         w = np.asarray(weights, dtype=np.float64)
         width = self.width
@@ -137,17 +155,10 @@ class FeatureBlocks:
                         grad += x.T @ (p - y)
                         hess += (x * (p * (1.0 - p))[:, None]).T @ x
                         n += int(nb)
-            yield pd.DataFrame({"n": [n], "loss": [loss], "grad": [grad.tobytes()], "hess": [hess.tobytes()]})
-
-        parts = self.blocks.mapInPandas(partial, "n long, loss double, grad binary, hess binary").collect()
-        n = sum(int(r.n) for r in parts)
-        loss = float(sum(r.loss for r in parts))
-        grad = np.zeros(width)
-        hess = np.zeros((width, width))
-        for r in parts:
-            grad += np.frombuffer(r.grad, dtype=np.float64)
-            hess += np.frombuffer(r.hess, dtype=np.float64).reshape(width, width)
-        return n, loss, grad, hess
+            yield pd.DataFrame({"n": [n], "sums": [np.concatenate([hess.ravel(), grad, [loss]]).tobytes()]})
+
+        n, sums = _add_partials(self.blocks.mapInPandas(partial, _PARTIAL_SCHEMA), self.partitions)
+        return n, float(sums[-1]), sums[-1 - width:-1], sums[:-1 - width].reshape(width, width)
 
     def release(self) -> None:
         self.blocks.unpersist()

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from fitloom.models import blocks
 from fitloom.models.blocks import FeatureBlocks
 from fitloom.models.gradient import ADAGRAD, SGD, GradientSettings, fit_logistic
 from fitloom.models.lbfgs import fit_lbfgs
@@ -135,3 +136,22 @@ def test_ridge_matches_closed_form(spark):
     se = np.sqrt(np.diag(np.linalg.inv(a)) * rss / (n - 4))
     assert np.allclose(m.std_errors, se[:3], rtol=1e-8)
     assert math.isclose(m.r2_train, 1 - rss / np.sum((y - my) ** 2), rel_tol=1e-9)
+
+
+def test_partial_sums_are_combined_before_they_reach_the_caller(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(90, 2)), rng.integers(0, 2, 90)
+    rows = [(float(a), float(b), float(c)) for (a, b), c in zip(x, y)]
+    df = spark.createDataFrame(rows, "a double, b double, label double").repartition(9)
+    w = np.array([0.4, -0.2])
+    with FeatureBlocks(df, ["a", "b"], partition_bytes=1) as packed:
+        assert packed.partitions > 4
+        gradient, newton = packed.loss_and_gradient(w), packed.newton_terms(w)
+        monkeypatch.setattr(blocks, "FAN_IN", 2)  # several levels
+        for one, other in ((gradient, packed.loss_and_gradient(w)), (newton, packed.newton_terms(w))):
+            assert one[0] == other[0] == 90
+            for a, b in zip(one[1:], other[1:]):
+                np.testing.assert_allclose(a, b, rtol=1e-12)
+    p = 1 / (1 + np.exp(-x @ w))
+    np.testing.assert_allclose(gradient[2], x.T @ (p - y), rtol=1e-9)
+    np.testing.assert_allclose(newton[3], (x * (p * (1 - p))[:, None]).T @ x, rtol=1e-9)
