@@ -77,9 +77,9 @@ def recurring_lines(docs: DataFrame, depth: int = 4, least: int = 10, similarity
     A field is fixed in its place if at least ``least`` documents have it
     there, else variable; a line belongs to a template if ``similarity`` of
     its fields, the leading tokens counting as one, are fixed.  A template
-    recurs if at least ``least`` documents with different company have it, and
-    no less than a fifth of all that have it.  So groups of copies do not make their own text
-    boilerplate; they are left to near-duplicate removal.
+    recurs if at least ``least`` documents with different company have it.
+    Copies agree in company and count once, so they neither make their own text
+    boilerplate nor shield a line that unrelated documents share.
     """
     lines = checkpointed(parse_documents(docs, depth))
     leaves = (lines.select("leaf", "company").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
@@ -98,10 +98,9 @@ def recurring_lines(docs: DataFrame, depth: int = 4, least: int = 10, similarity
 
     found = known.join(shaped, ["leaf", "line"]).select("doc_id", "ka", "kb", "leaf", "line", "template", "company")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "ka", "kb")
-    recurring = (found.groupBy("leaf", "template", "company").agg(F.count("*").alias("n"), F.min(order).alias("first"))
-                 .groupBy("leaf", "template")
-                 .agg(F.count("*").alias("companies"), F.sum("n").alias("n"), F.min("first").alias("first"))
-                 .where((F.col("companies") >= least) & (5 * F.col("companies") >= F.col("n")))
+    recurring = (found.groupBy("leaf", "template", "company").agg(F.min(order).alias("first"))
+                 .groupBy("leaf", "template").agg(F.count("*").alias("companies"), F.min("first").alias("first"))
+                 .where(F.col("companies") >= least)
                  .select("leaf", "template", F.col("first.ka").alias("fa"), F.col("first.kb").alias("fb")))
     return found.join(recurring, ["leaf", "template"]).where("ka <> fa or kb <> fb").select("ka", "kb", "line")
 

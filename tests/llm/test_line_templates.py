@@ -41,6 +41,18 @@ def test_recurring_templates_go_and_prose_stays(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_copies_do_not_shield_a_recurring_line(spark):
+    rng = random.Random(3)
+    shared = "Read more stories in our town paper."
+    rows = [(i, "\n".join([_prose(rng, 12 + i), shared, _prose(rng, 9)])) for i in range(12)]
+    copied = [_prose(rng, 20), _prose(rng, 25)]
+    rows += [(100 + i, "\n".join([copied[0], shared, copied[1]])) for i in range(90)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(
+        spark.createDataFrame(rows, "doc_id long, text string"), least=10).collect()}
+    assert got[0] == rows[0][1]
+    assert all(got[i] == text.replace(f"{shared}\n", "") for i, text in rows[1:])
+
+
 def test_line_hash_is_that_of_the_filter(spark):
     docs = spark.createDataFrame([(1, "é one\n two 3 x\n\n é one")], "doc_id long, text string")
     got = {r.line for r in line_templates.parse_documents(docs, 4).select("line").collect()}
