@@ -45,30 +45,68 @@ def parse_line(line: str, depth: int) -> tuple[int, list[int]] | None:
     return leaf, [_hash(b" ".join(rest[len(rest) * i // n : len(rest) * (i + 1) // n])) for i in range(n)]
 
 
+def marks(line: str) -> list[int]:
+    """Two hashes that tell a line from others and of which a small edit leaves at least one.
+
+    Each is of the longest word in one half of the line, with its neighbours.
+    """
+    words, found = line.encode().split(), []
+    for part in (words[: (len(words) + 1) // 2], words[len(words) // 2 :]):
+        sizes = list(map(len, part))
+        at = sizes.index(max(sizes))
+        found.append(_hash(b" ".join(part[max(0, at - 1) : at + 2])))
+    return found
+
+
 def parse_documents(docs: DataFrame, depth: int) -> DataFrame:
-    """One row per distinct line of a document: ``doc_id, ka, kb, leaf, fields, line, company``.
+    """One row per distinct line of a document: ``doc_id, ka, kb, leaf, fields, line, marks, size``.
 
-    ``line`` is a hash of the whole line.  ``company`` is the leaf of the
-    longest other line: it differs between unrelated documents that share a
-    line and agrees between copies of one document.
+    ``line`` is a hash of the whole line, and ``size`` its length.
     """
 
-    @F.pandas_udf("leaf array<long>, fields array<array<long>>, line array<long>, company array<long>")
+    @F.pandas_udf("leaf array<long>, fields array<array<long>>, line array<long>, marks array<array<long>>, size array<int>")
     def parse(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             out = []
             for text in batch:
                 lines = [(x, p) for x in dict.fromkeys((text or "").split("\n")) if (p := parse_line(x, depth))]
-                longest = sorted(lines, key=lambda x: -len(x[0]))[:2]
-                company = [next((q[0] for y, q in longest if y != x), 0) for x, _ in lines]
-                out.append(([p[0] for _, p in lines], [p[1] for _, p in lines],
-                            [_hash(x.encode()) for x, _ in lines], company))
-            yield pd.DataFrame(out, columns=["leaf", "fields", "line", "company"])
+                out.append(([p[0] for _, p in lines], [p[1] for _, p in lines], [_hash(x.encode()) for x, _ in lines],
+                            [marks(x) for x, _ in lines], [len(x) for x, _ in lines]))
+            yield pd.DataFrame(out, columns=["leaf", "fields", "line", "marks", "size"])
 
     ka, kb = row_keys()
     parsed = docs.select("doc_id", ka.alias("ka"), kb.alias("kb"), parse("text").alias("p"))
-    return parsed.select("doc_id", "ka", "kb", F.explode(F.arrays_zip("p.leaf", "p.fields", "p.line", "p.company")).alias("x")
-                         ).select("doc_id", "ka", "kb", "x.*")
+    return parsed.select("doc_id", "ka", "kb", F.explode(F.arrays_zip(
+        "p.leaf", "p.fields", "p.line", "p.marks", "p.size")).alias("x")).select("doc_id", "ka", "kb", "x.*")
+
+
+def companies(lines: DataFrame) -> DataFrame:
+    """``ka, kb, own, first, second``: what tells each document from unrelated ones.
+
+    Lines are ranked by how many lines of the corpus have the same marks, in
+    powers of two.  The rarest that make up a tenth of the text, and all more
+    common ones, are candidates; the first two in order of rank and hash are
+    taken.  Lines shared with other documents are thus passed over for the
+    document's own, while copies, with some words or a short line changed,
+    agree.  ``first`` is the company of all lines but ``own``, whose company is ``second``.
+    """
+    each = lines.select("ka", "kb", "line", "size", F.explode("marks").alias("mark"))
+    often = each.groupBy("mark").agg(F.count("*").alias("n")).where("n > 3")
+    level = F.coalesce(F.floor(F.log2("n")), F.lit(1)).cast("int")  # a line has two marks, perhaps equal
+    ranked = (each.join(often, "mark", "left").groupBy("ka", "kb", "line")
+              .agg(F.max(F.struct(level.alias("level"), "mark")).alias("m"), F.first("size").alias("size")))
+    found = ranked.groupBy("ka", "kb").agg(
+        F.sort_array(F.collect_list(F.struct("m.level", "m.mark", "line"))).alias("all"), F.sum("size").alias("whole"),
+        F.sort_array(F.collect_list(F.struct("m.level", "size"))).alias("sizes"))
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("level"))
+    step = lambda acc, x: F.struct((acc["n"] + x["size"]).alias("n"), F.when(
+        10 * acc["n"] < F.col("whole"), x["level"]).otherwise(acc["level"]).alias("level"))
+    # Within an array of one element, the rank is worked out once and not for every line.
+    rank = F.array(F.aggregate("sizes", start, step, lambda acc: acc["level"]))
+    own = F.get(F.transform(rank, lambda at: F.slice(F.filter("all", lambda x: x["level"] >= at), 1, 2)), F.lit(0))
+    picked = found.select("ka", "kb", own.alias("own"))
+    return picked.select("ka", "kb", F.get("own.line", F.lit(0)).alias("own"), F.get("own.mark", F.lit(0)).alias("first"),
+                         F.coalesce(F.get("own.mark", F.lit(1)), F.lit(0)).alias("second"))
 
 
 def recurring_lines(docs: DataFrame, depth: int = 4, least: int = 10, similarity: float = 0.6) -> DataFrame:
@@ -78,13 +116,14 @@ def recurring_lines(docs: DataFrame, depth: int = 4, least: int = 10, similarity
     there, else variable; a line belongs to a template if ``similarity`` of
     its fields, the leading tokens counting as one, are fixed.  A template
     recurs if at least ``least`` documents with different company have it.
-    Copies agree in company and count once, so they neither make their own text
+    Copies agree in company (see ``companies``) and count once, so they neither make their own text
     boilerplate nor shield a line that unrelated documents share.
     """
     lines = checkpointed(parse_documents(docs, depth))
-    leaves = (lines.select("leaf", "company").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= least).select("leaf"))
-    known = checkpointed(lines.join(leaves, "leaf"))
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("leaf")
+    company = F.when(F.col("line") == F.col("own"), F.col("second")).otherwise(F.col("first")).alias("company")
+    known = checkpointed(lines.join(leaves, "leaf").join(companies(lines), ["ka", "kb"])
+                         .select("doc_id", "ka", "kb", "leaf", "fields", "line", company))
 
     texts = known.groupBy("leaf", "line", "fields").agg(F.count("*").alias("n"))
     fields = texts.select("leaf", "line", "n", F.posexplode_outer("fields").alias("place", "field"))

@@ -53,6 +53,22 @@ def test_copies_do_not_shield_a_recurring_line(spark):
     assert all(got[i] == text.replace(f"{shared}\n", "") for i, text in rows[1:])
 
 
+def test_pages_of_one_source_are_told_apart_by_their_own_lines(spark):
+    rng = random.Random(4)
+    shared = ["Home News Sport Weather", _prose(rng, 60), "Written and printed in our town", _prose(rng, 50)]
+    rows = [(i, "\n".join([*shared[:2], _prose(rng, 20), *shared[2:]])) for i in range(15)]
+    article = [_prose(rng, 30).split() for _ in range(12)]
+    for i in range(200):  # copies with one word changed
+        words = [list(line) for line in article]
+        words[i % 12][rng.randrange(30)] = _prose(rng, 1)
+        rows.append((100 + i, "\n".join(map(" ".join, words))))
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(
+        spark.createDataFrame(rows, "doc_id long, text string"), least=10).collect()}
+    assert got[0] == rows[0][1]
+    assert all(got[i] == rows[i][1].split("\n")[2] for i in range(1, 15))
+    assert all(got[i] == text for i, text in rows[15:])
+
+
 def test_line_hash_is_that_of_the_filter(spark):
     docs = spark.createDataFrame([(1, "é one\n two 3 x\n\n é one")], "doc_id long, text string")
     got = {r.line for r in line_templates.parse_documents(docs, 4).select("line").collect()}
