@@ -99,27 +99,34 @@ def _hash(text: str) -> int:
 def templates(pages: DataFrame, least: int = 10, share: float = 0.9) -> DataFrame:
     """``host`` and the hashes of its template's text tokens.
 
-    A host needs ``least`` pages.  Occurrence vectors are compared by a sum of
+    A host needs ``least`` pages of different content.  Pages that agree in all
+    text outside menus, notices and the like are copies and count as one page,
+    so copies cannot turn an article into template.  Occurrence vectors are compared by a sum of
     hashes over (page, count), so no vector is gathered.  A class counts if its
     tokens lie on ``share`` of the host's pages, and a token if its element
     belongs to the template too.
     """
 
-    @F.pandas_udf("array<struct<token long, parent long, n int>>")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("content long, tokens array<struct<token long, parent long, n int>>")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for html in batch:
                 page = parse(html)
                 texts = Counter((path, text) for path, _, text in page.blocks)
-                out.append([{"token": _hash(p), "parent": _hash(p.rpartition("/")[0]), "n": n} for p, n in page.paths.items()]
-                           + [{"token": _hash(f"{p}\n{t}"), "parent": _hash(p), "n": -n} for (p, t), n in texts.items()])
-            yield pd.Series(out)
-
-    seen = pages.select("host", F.xxhash64("url", "html").alias("page"), F.explode(tokens("html")).alias("t"))
+                content = _hash("\n".join(text for _, beside, text in page.blocks if not beside))
+                out.append((content, [
+                    {"token": _hash(p), "parent": _hash(p.rpartition("/")[0]), "n": n} for p, n in page.paths.items()]
+                    + [{"token": _hash(f"{p}\n{t}"), "parent": _hash(p), "n": -n} for (p, t), n in texts.items()]))
+            yield pd.DataFrame(out, columns=["content", "tokens"])
+
+    parsed = pages.select("host", F.xxhash64("url", "html").alias("page"), tokens("html").alias("p"))
+    contents = checkpointed(parsed.groupBy("host", F.col("p.content").alias("page"))
+                            .agg(F.min_by("p.tokens", "page").alias("tokens")))
+    seen = contents.select("host", "page", F.explode("tokens").alias("t"))
     vectors = seen.groupBy("host", "t.token", "t.parent").agg(
         F.count("*").alias("pages"), F.expr("bit_xor(xxhash64(page, abs(t.n)))").alias("vector"), F.min("t.n").alias("n"))
-    hosts = pages.groupBy("host").agg(F.count("*").alias("all")).where(F.col("all") >= least)
+    hosts = contents.groupBy("host").agg(F.count("*").alias("all")).where(F.col("all") >= least)
     common = vectors.join(hosts, "host").where(F.col("pages") >= share * F.col("all"))
     classes = (common.groupBy("host", "pages", "vector")
                .agg(F.collect_list(F.struct("token", "parent", "n")).alias("members")))
@@ -144,7 +151,7 @@ def extract_text(pages: DataFrame, least: int = 10, share: float = 0.9) -> DataF
     """``page_id, url, text`` of every page; null and empty pages give an empty text.
 
     Pages without a readable address belong to one nameless host.  Hosts of
-    fewer than ``least`` pages have no template; there only elements decide.
+    fewer than ``least`` different pages have no template; there only elements decide.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     named = pages.select("page_id", "url", "html", host.alias("host"))

@@ -34,3 +34,13 @@ def test_shared_text_is_template_and_the_rest_fills_slots(spark):
     assert all(got[i] == f"Story {i}\nTwice {i % 2}" for i in range(12))
     assert all(got[100 + i] == "Same words" for i in range(3)) and got[200] == "alone" and got[201] == ""
     assert html_template.extract_text(pages.limit(0)).count() == 0
+
+
+def test_copies_do_not_turn_an_article_into_template(spark):
+    body = "<article><p>Our town has a new bridge</p><p>It opens in May</p></article>"
+    rows = [(i, f"https://example.org/{i}", _page(i, body)) for i in range(40)]
+    rows += [(100 + i, f"https://example.org/b{i}", _page(i, f"<article><p>Read on</p><p>Story {i}</p></article>")) for i in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_template.extract_text(pages).collect()}
+    assert all(got[i] == "Our town has a new bridge\nIt opens in May" for i in range(40))
+    assert got[100] == "Read on\nStory 0"
