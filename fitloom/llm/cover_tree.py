@@ -1,7 +1,7 @@
 """Exact top-k inner products by dual-tree search over cover trees.
 
-Vectors are dealt to blocks; each block meets all queries in a task of its own.
-There, queries and vectors each form a cover tree: a node's points lie within its
+Vectors and queries are dealt to blocks of limited size; each pair of blocks meets
+in a group of its own, so no group grows with the table.  There, queries and vectors each form a cover tree: a node's points lie within its
 radius of its centre, and sibling centres lie further apart than that.  The best
 score possible between two nodes follows from their centres and radii, so node
 pairs that cannot reach the worst kth score of the query group are skipped.
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Vectors of a block, and the fewest points per child for which a node is divided.
 BLOCK, CHILD = 8192, 16
+#: Queries of a block, and how many of them are scored at once.
+ASKED, AT_ONCE = 4096, 256
 
 
 @dataclass
@@ -77,16 +79,31 @@ def dual_search(queries: np.ndarray, own: np.ndarray, x: np.ndarray, k: int) ->
             for child in q.children:
                 visit(child, r)
         else:
-            keys = (queries[q.rows] @ x[r.rows].T).astype(np.int64) * n - r.rows
-            keys[own[q.rows][:, None] == r.rows] = none
-            both = np.concatenate([best[q.rows], keys], axis=1)
-            best[q.rows] = -np.sort(-np.partition(both, both.shape[1] - k, axis=1)[:, -k:], axis=1)
+            for at in range(0, len(q.rows), AT_ONCE):
+                rows = q.rows[at : at + AT_ONCE]
+                keys = (queries[rows] @ x[r.rows].T).astype(np.int64) * n - r.rows
+                keys[own[rows][:, None] == r.rows] = none
+                both = np.concatenate([best[rows], keys], axis=1)
+                best[rows] = -np.sort(-np.partition(both, both.shape[1] - k, axis=1)[:, -k:], axis=1)
 
     if len(queries) and n:
         visit(cover_tree(queries, np.arange(len(queries))), cover_tree(x, np.arange(n)))
     return best
 
 
+def block_pairs(points: DataFrame, query_ids: str) -> tuple[DataFrame, DataFrame]:
+    """``points`` and the queries among them, each row once for every pair (``part``, ``block``) that it takes part in.
+
+    ``part`` counts the blocks of queries, ``block`` those of vectors.
+    """
+    asked = points.where(query_ids)
+    blocks, parts = (-(-rows.count() // most) or 1 for rows, most in ((points, BLOCK), (asked, ASKED)))
+    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n).cast("long"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    return (points.withColumn("block", dealt(blocks)).withColumn("part", every(parts)),
+            asked.withColumn("part", dealt(parts)).withColumn("block", every(blocks)))
+
+
 def top_inner_products(vectors: DataFrame, query_ids: str, k: int = 10, scale: int = 1024) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best other vectors of each query.
 
@@ -101,9 +118,7 @@ def top_inner_products(vectors: DataFrame, query_ids: str, k: int = 10, scale: i
     usable = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     points = (vectors.where(F.col("vec_id").isNotNull() & F.coalesce(usable, F.lit(False)))
               .groupBy("vec_id").agg(F.min(whole).alias("v")).withColumn("size", F.size("v")))
-    blocks = -(-vectors.count() // BLOCK) or 1
-    dealt = points.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    asked = points.where(query_ids).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    dealt, asked = block_pairs(points, query_ids)
 
     def search(own: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -118,7 +133,7 @@ def top_inner_products(vectors: DataFrame, query_ids: str, k: int = 10, scale: i
         a, b, c = found[0] if found else ([], [], [])
         return pd.DataFrame({"query_id": a, "vec_id": b, "score": c}, dtype="int64")
 
-    near = (dealt.groupBy("block", "size").cogroup(asked.groupBy("block", "size"))
+    near = (dealt.groupBy("part", "block", "size").cogroup(asked.groupBy("part", "block", "size"))
             .applyInPandas(search, "query_id long, vec_id long, score long"))
     return near.withColumn("rank", F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
                            ).where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")

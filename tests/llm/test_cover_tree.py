@@ -1,6 +1,7 @@
 """Dual-tree search against brute force, on made-up vectors."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from fitloom.llm import cover_tree
 @pytest.mark.parametrize("clusters", [0, 12])
 def test_exact_top_k(spark, monkeypatch, clusters):
     monkeypatch.setattr(cover_tree, "BLOCK", 300)
+    monkeypatch.setattr(cover_tree, "ASKED", 40)
     rng = np.random.default_rng(clusters)
     x = rng.normal(size=(900, 8))
     if clusters:
@@ -41,3 +43,22 @@ def test_tree_covers_its_points():
         return 1 + sum(map(check, node.children))
 
     assert check(cover_tree.cover_tree(x, np.arange(len(x)))) >= 5
+
+
+def test_groups_do_not_grow_with_the_queries(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "BLOCK", 500)
+    monkeypatch.setattr(cover_tree, "ASKED", 100)
+    points, asked = cover_tree.block_pairs(spark.range(2000).withColumnRenamed("id", "vec_id"), "vec_id % 2 = 0")
+    for rows, most, times in ((points, 500, 10), (asked, 100, 4)):
+        sizes = [r["count"] for r in rows.groupBy("part", "block").count().collect()]
+        assert len(sizes) == 40 and max(sizes) < 1.5 * most
+        assert rows.groupBy("vec_id").count().where(f"count <> {times}").count() == 0
+
+
+def test_memory_of_an_undivided_pair_is_limited():
+    x = np.floor(1024 * np.random.default_rng(5).normal(size=(4000, 64)))
+    tracemalloc.start()
+    cover_tree.dual_search(x, np.arange(len(x)), x, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # all scores at once are 128 MB
