@@ -20,7 +20,6 @@ from fitloom.llm import (
 from fitloom.sources.tables import read_table
 
 TOXIC_FROM = 0.7
-MAX_TRUSTED = 20_000
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +58,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base statistics and verdict of every document; documents labelled as good are the trusted ones.
-
-    Of these, at most about ``MAX_TRUSTED`` are used, chosen by a hash of their id.
-    """
-    good = read_table(spark, data_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    share = min(1.0, MAX_TRUSTED / max(1, good.count()))
-    trusted = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """Base statistics and verdict of every document; all documents labelled as good are the trusted ones."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     return quality.quality_rules(read_table(spark, data_dir, "documents"), trusted)
 
 
