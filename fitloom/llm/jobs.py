@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from fitloom.llm import (
     bpe_transducer,
+    collocations,
     cover_tree,
     html_template,
     line_templates,
+    multiprobe,
     packing,
     quality,
     sentence_spans,
     simhash,
+    source_divergence,
     token_counts,
     toxicity,
 )
@@ -89,3 +92,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page, and its length in characters."""
     texts = html_template.extract_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the ten nearest vectors, by Euclidean distance, of every hundredth vector id."""
+    return multiprobe.nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0", k=10)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's word use is from every other source of its language, and the terms it favours."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"), least=30, top=50)
+
+
+def phrase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most firmly."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), least=30, top=2000)
