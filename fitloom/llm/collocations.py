@@ -3,9 +3,9 @@
 A sample of the documents proposes phrases.  A pass over the whole corpus then
 counts them together with their negative border: every phrase that is not
 proposed although its parts are.  Where a border phrase turns out to be
-frequent, longer phrases may have been overlooked; it joins the proposed ones
-and a further pass counts what has become border, until nothing new is frequent.
-All frequent phrases are then known with exact counts.
+frequent, longer phrases around it may have been overlooked, and a further pass
+counts these, however long they grow.  That closes the search: any phrase left
+out has a part that was counted and is not frequent.
 """
 
 from __future__ import annotations
@@ -52,48 +52,75 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def tally(lang: str, words: list[bytes], proposed: np.ndarray | None, before: np.ndarray | None) -> Iterator[pd.DataFrame]:
+def _numbered(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each word (0 for ``END``), and by number its text and its hash."""
+    number: dict[bytes, int] = defaultdict(count().__next__)
+    number[END]  # the first
+    code = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+    return code, np.array([w.decode("utf-8", "replace") for w in number], object), _hashes(list(number))
+
+
+def tally(lang: str, words: list[bytes], proposed: np.ndarray | None) -> Iterator[pd.DataFrame]:
     """Phrases of up to ``LONGEST`` words whose parts are all ``proposed``, with their counts.
 
-    Without ``proposed`` all phrases count.  Those that an earlier pass has
-    counted, whose parts were proposed ``before``, are left out.  The empty
-    phrase comes with the number of all words.
+    Without ``proposed`` all phrases count.  The empty phrase comes with the
+    number of all words.
     """
-    number: dict[bytes, int] = defaultdict(count().__next__)
-    number[END]  # has number 0
-    code = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-    names = np.array([w.decode("utf-8", "replace") for w in number], object)
-    own = _hashes(list(number))
+    code, names, own = _numbered(words)
     text, hashes = names, _hashes([lang.encode()])[0] * _STEP + own
     counts = np.bincount(code, minlength=len(names))
-    if before is None:
-        yield pd.DataFrame({"lang": lang, "phrase": np.append(text[1:], ""), "f": np.append(counts[1:], len(code) - counts[0])})
+    yield pd.DataFrame({"lang": lang, "phrase": np.append(text[1:], ""), "f": np.append(counts[1:], len(code) - counts[0])})
     gram = code  # by place: number of the phrase that begins there
-    real = np.arange(len(names)) > 0
-    known = real if proposed is None else real & _marked(proposed, hashes)
-    old = np.zeros_like(known) if before is None else real & _marked(before, hashes)
+    known = np.arange(len(names)) > 0
+    if proposed is not None:
+        known &= _marked(proposed, hashes)
     for n in range(2, LONGEST + 1):
-        fine, was = np.append(known, False)[gram], np.append(old, False)[gram]
+        fine = np.append(known, False)[gram]
         at = np.flatnonzero(fine[:-1] & fine[1:])
         if not len(at):
             return
-        pair, first, back, counts = np.unique(gram[at] << 32 | code[at + n - 1], return_index=True, return_inverse=True, return_counts=True)
+        pair, back, counts = np.unique(gram[at] << 32 | code[at + n - 1], return_inverse=True, return_counts=True)
         head, tail = pair >> 32, pair & 0xFFFFFFFF
         text, hashes = text[head] + " " + names[tail], hashes[head] * _STEP + own[tail]
-        new = ~(was[at] & was[at + 1])[first]
-        if new.any():
-            yield pd.DataFrame({"lang": lang, "phrase": text[new], "f": counts[new]})
+        yield pd.DataFrame({"lang": lang, "phrase": text, "f": counts})
         gram = np.full(len(fine) - 1, -1, np.int64)
         gram[at] = back
         known = np.ones(len(pair), bool) if proposed is None else _marked(proposed, hashes)
-        old = np.zeros_like(known) if before is None else _marked(before, hashes)
 
 
-def phrase_counts(texts: DataFrame, proposed: Broadcast | None = None, before: Broadcast | None = None) -> DataFrame:
-    """``lang, phrase, f`` over all of ``texts`` (``lang, text``), for the phrases that :func:`tally` takes."""
+def tally_around(lang: str, words: list[bytes], proposed: np.ndarray, found: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Phrases that :func:`tally` left out although each of their parts may be frequent, with their counts.
+
+    A part may be if it is ``proposed``, was ``found`` frequent in the border,
+    or is itself counted here.
+    """
+    code, names, own = _numbered(words)
+    hashes = _hashes([lang.encode()])[0] * _STEP + own[code]
+    known = (code > 0) & _marked(proposed, hashes)
+    maybe = known | (code > 0) & _marked(found, hashes)
+    for n in range(2, LONGEST + 1):
+        counted, maybe = known[:-1] & known[1:], maybe[:-1] & maybe[1:]
+        new = maybe & ~counted
+        if len(at := np.flatnonzero(new)):
+            text = names[code[at]]
+            for i in range(1, n):
+                text = text + " " + names[code[at + i]]
+            number, text = pd.factorize(text)
+            yield pd.DataFrame({"lang": lang, "phrase": text, "f": np.bincount(number)})
+        hashes = hashes[:-1] * _STEP + own[code[n - 1 :]]
+        known = counted & _marked(proposed, hashes)
+        maybe &= new | known | _marked(found, hashes)
+
+
+def phrase_counts(texts: DataFrame, proposed: Broadcast | None = None, found: Broadcast | None = None) -> DataFrame:
+    """``lang, phrase, f`` over all of ``texts`` (``lang, text``), for the phrases that :func:`tally` takes.
+
+    With ``found``, for those of :func:`tally_around`.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bitmaps = [b.value if b else None for b in (proposed, before)]
+        bitmaps = [b.value for b in (proposed, found) if b] or [None]
+        count_words = tally_around if found else tally
         held: dict[str, list[bytes]] = defaultdict(list)
         size = 0
         for batch in batches:
@@ -104,10 +131,10 @@ def phrase_counts(texts: DataFrame, proposed: Broadcast | None = None, before: B
                 size += len(words) + 1
                 if size > CHUNK:
                     for key in list(held):
-                        yield from tally(key, held.pop(key), *bitmaps)
+                        yield from count_words(key, held.pop(key), *bitmaps)
                     size = 0
         for key in list(held):
-            yield from tally(key, held.pop(key), *bitmaps)
+            yield from count_words(key, held.pop(key), *bitmaps)
 
     return texts.mapInPandas(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
@@ -145,18 +172,11 @@ def frequent_phrases(docs: DataFrame, least: int = 30, share: int = 16) -> DataF
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     sample = texts.where(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(share)) == 0)
     proposed = _bitmap(phrase_counts(sample).where((F.col("f") >= max(2, least // share)) & (F.col("phrase") != "")))
-    before, found = None, []
-    while True:
-        now = sc.broadcast(proposed)
-        counted = checkpointed(phrase_counts(texts, now, before).where(F.col("f") >= least))
-        found.append(counted)
-        more = _bitmap(counted.where(f"phrase <> '' and size(split(phrase, ' ')) < {LONGEST}")) | proposed
-        if (more == proposed).all():
-            break
-        before, proposed = now, more
-    every = found[0]
-    for counted in found[1:]:
-        every = every.union(counted)
+    proposed_everywhere = sc.broadcast(proposed)
+    every = checkpointed(phrase_counts(texts, proposed_everywhere).where(F.col("f") >= least))
+    found = _bitmap(every.where(f"phrase <> '' and size(split(phrase, ' ')) < {LONGEST}")) & ~proposed
+    if found.any():
+        every = every.union(checkpointed(phrase_counts(texts, proposed_everywhere, sc.broadcast(found)).where(F.col("f") >= least)))
     return every
 
 
