@@ -21,7 +21,7 @@ from fitloom.llm.common import checkpointed
 
 #: Terms that a task holds before it passes their counts on; postings of a block of the index; rows of a block that a
 #: task compares with all peers; postings looked up at once.
-HELD, BLOCK, ROWS, AT_ONCE = 400_000, 2_000_000, 256, 4_000_000
+HELD, BLOCK, ROWS, AT_ONCE = 800_000, 2_000_000, 256, 4_000_000
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 _TERMS = bytes(b if b > 127 or b in _LOWER else 32 for b in bytes.maketrans(_UPPER, _LOWER))
 
@@ -58,7 +58,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
         yield from rows()
 
     counted = docs.mapInPandas(run, "lang string, source string, term string, n long, in_docs long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("in_docs").alias("in_docs"))
+    # Tasks have combined what they can; all that is asked of a term later finds its rows together.
+    return counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("in_docs").alias("in_docs"))
 
 
 def _away(p: np.ndarray, z: np.ndarray) -> np.ndarray:
@@ -123,7 +124,7 @@ def source_divergence(docs: DataFrame, least: int = 30, top: int = 50, block: in
     per_term = "over (partition by lang, term)"
     index = checkpointed(
         term_counts(docs).selectExpr("*", f"sum(in_docs) {per_term} as docs", f"sum(n) {per_term} as all",
-                                     "row_number() over (partition by lang, term order by source) = 1 as first")
+                                     f"source = min(source) {per_term} as first")
         .where(F.col("docs") >= least).drop("docs", "in_docs"))
     sizes = index.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     langs = index.groupBy("lang").agg(F.sum("n").alias("all_total"), F.count_if("first").alias("V"))
