@@ -52,16 +52,20 @@ def _add_partials(partials: DataFrame, partitions: int) -> tuple[int, np.ndarray
 class FeatureBlocks:
     """Cached blocks of ``features`` and ``label`` from a DataFrame.
 
+    With ``key``, rows also keep the text of that column (never null), which mini-batches are drawn by.
+
     Use as a context manager, or call :meth:`release`, to unpersist.
     """
 
     def __init__(self, df: DataFrame, features: Sequence[str], label: str = "label", min_partitions: int | None = None,
-                 partition_bytes: int = 8 << 20):
+                 partition_bytes: int = 8 << 20, key: str | None = None):
         self.features = list(features)
         self.width = len(self.features)
         spark = df.sparkSession
         cols = [F.col(f"`{c}`").cast("double").alias(f"x{j}") for j, c in enumerate(self.features)]
-        src = df.select(*cols, F.col(label).cast("double").alias("y"))
+        keyed = key is not None
+        keys = [F.col(key).cast("string").alias("k")] if keyed else []
+        src = df.select(*cols, F.col(label).cast("double").alias("y"), *keys)
         want = min_partitions or spark.sparkContext.defaultParallelism
         if src.rdd.getNumPartitions() < want:
             # Spread small inputs over the cores once; large inputs keep their scan partitions.
@@ -78,9 +82,10 @@ class FeatureBlocks:
                     part = pdf.iloc[start:start + rows_per_block]
                     x = np.ascontiguousarray(part[xcols].to_numpy(dtype=np.float64))
                     y = part["y"].to_numpy(dtype=np.float64)
-                    yield pd.DataFrame({"n": [len(y)], "xb": [x.tobytes()], "yb": [y.tobytes()]})
+                    block = {"n": [len(y)], "xb": [x.tobytes()], "yb": [y.tobytes()]}
+                    yield pd.DataFrame(block | ({"kb": ["\0".join(part["k"]).encode()]} if keyed else {}))
 
-        blocks = src.mapInPandas(pack, "n long, xb binary, yb binary").persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = src.mapInPandas(pack, "n long, xb binary, yb binary" + (", kb binary" if keyed else "")).persist(StorageLevel.MEMORY_AND_DISK)
         self.n_rows = int(blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
         # Every pass pays a fixed cost per task, and each task moves its blocks to a
         # Python worker, so keep at least ``partition_bytes`` of features per partition:
@@ -129,6 +134,40 @@ class FeatureBlocks:
         n, sums = _add_partials(self.blocks.mapInPandas(partial, _PARTIAL_SCHEMA), self.partitions)
         return n, float(sums[-1]), sums[:-1]
 
+    def sampled_gradient(self, weights: Sequence[float], draw: str, percent: float) -> tuple[int, float, np.ndarray]:
+        """Size, summed loss and gradient of a repeatable sample of the rows.
+
+        A row belongs to it if ``int(first 8 hex digits of md5(draw + key), 16) mod 100 < percent``.
+        """
+        w, width, prefix = np.asarray(weights, dtype=np.float64), self.width, draw.encode()
+
+        def partial(batches):
+            import hashlib
+
+            n, total = 0, np.zeros(width + 1)
+            start = hashlib.md5(prefix)
+
+            def drawn(key: bytes) -> bool:
+                digest = start.copy()
+                digest.update(key)
+                return int.from_bytes(digest.digest()[:4], "big") % 100 < percent
+
+            with np.errstate(over="ignore", invalid="ignore"):
+                for pdf in batches:
+                    for nb, xb, yb, kb in zip(pdf["n"], pdf["xb"], pdf["yb"], pdf["kb"]):
+                        own = np.fromiter(map(drawn, kb.split(b"\0")), bool, int(nb))
+                        x = np.frombuffer(xb, dtype=np.float64).reshape(int(nb), width)[own]
+                        y = np.frombuffer(yb, dtype=np.float64)[own]
+                        m = x @ w
+                        e = np.exp(-np.abs(m))
+                        total[:-1] += x.T @ (np.where(m >= 0, 1.0, e) / (1.0 + e) - y)
+                        total[-1] += float(np.sum(np.maximum(m, 0.0) + np.log1p(e) - y * m))
+                        n += len(y)
+            yield pd.DataFrame({"n": [n], "sums": [total.tobytes()]})
+
+        n, sums = _add_partials(self.blocks.mapInPandas(partial, _PARTIAL_SCHEMA), self.partitions)
+        return n, float(sums[-1]), sums[:-1]
+
     def newton_terms(self, weights: Sequence[float]) -> tuple[int, float, np.ndarray, np.ndarray]:
         """Loss, gradient and Hessian ``X' diag(p (1 - p)) X`` at ``weights``.
 

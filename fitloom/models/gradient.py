@@ -1,5 +1,8 @@
 """Logistic regression by full-batch gradient descent and by AdaGrad.
 
+With ``fraction`` below 1 every step sees a batch of its own, drawn by a hash of
+step and row key, so a repeated fit draws the same batches.
+
 Both start from zero weights without an intercept and share one loop: a
 distributed pass yields the summed loss and gradient at the current
 weights, and a per-coordinate update rule on the driver (O(d) state)
@@ -39,6 +42,9 @@ class GradientSettings:
     max_iter: int = 200
     tol: float = 1e-8
     delta: float = 1e-8
+    #: Share of the rows in each step's batch; below 1, every step draws its own.
+    fraction: float = 1.0
+    seed: int = 42
 
 
 # The classic settings.
@@ -56,8 +62,17 @@ def fit_logistic(
     method: str = SGD,
     settings: GradientSettings | None = None,
     label: str = "label",
+    key: str | None = None,
 ) -> LinearModel:
-    """Fit by ``method`` (``logit-sgd`` or ``logit-adagrad``) on ``train``."""
+    """Fit by ``method`` (``logit-sgd`` or ``logit-adagrad``) on ``train``; ``key`` identifies rows when batches are drawn."""
+    if settings and settings.fraction < 1 and not key:
+        raise ValueError("drawing batches takes a key column")
+    with FeatureBlocks(train, features, label, key=key) as blocks:
+        return descend(blocks, features, method, settings)
+
+
+def descend(rows, features: Sequence[str], method: str = SGD, settings: GradientSettings | None = None) -> LinearModel:
+    """Fit by ``method`` on ``rows``, which know their number and their loss and gradient at any weights."""
     if method == SGD:
         cfg = settings or SGD_SETTINGS
     elif method == ADAGRAD:
@@ -68,34 +83,39 @@ def fit_logistic(
     w = np.zeros(d)
     acc = np.zeros(d)
     history: list[float] = []
-    with FeatureBlocks(train, features, label) as blocks:
-        n = blocks.n_rows
-        if n == 0:
-            raise ValueError("no training rows")
-        for t in range(1, cfg.max_iter + 1):
-            _, loss, g = blocks.loss_and_gradient(w)
-            norm2 = float(w @ w)
-            if method == SGD:
-                history.append(loss / n + cfg.reg / 2.0 * norm2)
-                eta = cfg.step / np.sqrt(t)
-                w_new = (1.0 - eta * cfg.reg) * w - eta * g / n
-            else:
-                history.append(loss + cfg.reg / 2.0 * norm2)
-                acc = acc + g * g
-                s = cfg.delta + np.sqrt(acc)
-                w_new = (s * w - cfg.step * g) / (s + cfg.step * cfg.reg)
-            done = _converged(w, w_new, cfg.tol)
-            w = w_new
-            if done:
-                break
-        # Summed loss at the final weights (for the AIC), from the cached blocks.
-        _, final_loss, _ = blocks.loss_and_gradient(w)
+    n = rows.n_rows
+    if n == 0:
+        raise ValueError("no training rows")
+    for t in range(1, cfg.max_iter + 1):
+        if cfg.fraction < 1:
+            n, loss, g = rows.sampled_gradient(w, f"{cfg.seed}:{t}:", 100 * cfg.fraction)
+            if not n:  # an empty batch changes nothing
+                history.append(float("nan"))
+                continue
+        else:
+            _, loss, g = rows.loss_and_gradient(w)
+        norm2 = float(w @ w)
+        if method == SGD:
+            history.append(loss / n + cfg.reg / 2.0 * norm2)
+            eta = cfg.step / np.sqrt(t)
+            w_new = (1.0 - eta * cfg.reg) * w - eta * g / n
+        else:
+            history.append(loss + cfg.reg / 2.0 * norm2)
+            acc = acc + g * g
+            s = cfg.delta + np.sqrt(acc)
+            w_new = (s * w - cfg.step * g) / (s + cfg.step * cfg.reg)
+        done = _converged(w, w_new, cfg.tol)
+        w = w_new
+        if done:
+            break
+    # Summed loss at the final weights (for the AIC), from the cached rows.
+    _, final_loss, _ = rows.loss_and_gradient(w)
     return LinearModel(
         algorithm=method,
         features=list(features),
         weights=w.tolist(),
         intercept=None,
-        n_train=n,
+        n_train=rows.n_rows,
         loss_history=history,
         extra={"train_loss": final_loss},
     )

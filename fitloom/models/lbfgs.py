@@ -27,31 +27,31 @@ from fitloom.models.linear import LinearModel
 LBFGS = "logit-lbfgs"
 
 
-def _newton(train: DataFrame, features: Sequence[str], label: str, max_iter: int, tol: float) -> LinearModel:
+def newton(rows, features: Sequence[str], max_iter: int = 100, tol: float = 1e-10) -> LinearModel:
+    """Fit on ``rows``, which know their number and their loss, gradient and Hessian at any weights."""
     d = len(features)
     w = np.zeros(d)
     history: list[float] = []
-    with FeatureBlocks(train, features, label) as blocks:
-        if blocks.n_rows == 0:
-            raise ValueError("no training rows")
-        n, loss, g, h = blocks.newton_terms(w)
-        for _ in range(max_iter):
-            history.append(loss)
-            try:
-                step = np.linalg.solve(h, g)
-            except np.linalg.LinAlgError:
-                step = np.linalg.lstsq(h, g, rcond=None)[0]
-            t = 1.0
-            while True:
-                w_try = w - t * step
-                n, loss_try, g_try, h_try = blocks.newton_terms(w_try)
-                if loss_try <= loss + 1e-12 * abs(loss) or t < 1e-6:
-                    break
-                t /= 2.0
-            moved = float(np.linalg.norm(w_try - w))
-            w, loss, g, h = w_try, loss_try, g_try, h_try
-            if moved <= tol * max(float(np.linalg.norm(w)), 1.0):
+    if rows.n_rows == 0:
+        raise ValueError("no training rows")
+    n, loss, g, h = rows.newton_terms(w)
+    for _ in range(max_iter):
+        history.append(loss)
+        try:
+            step = np.linalg.solve(h, g)
+        except np.linalg.LinAlgError:
+            step = np.linalg.lstsq(h, g, rcond=None)[0]
+        t = 1.0
+        while True:
+            w_try = w - t * step
+            n, loss_try, g_try, h_try = rows.newton_terms(w_try)
+            if loss_try <= loss + 1e-12 * abs(loss) or t < 1e-6:
                 break
+            t /= 2.0
+        moved = float(np.linalg.norm(w_try - w))
+        w, loss, g, h = w_try, loss_try, g_try, h_try
+        if moved <= tol * max(float(np.linalg.norm(w)), 1.0):
+            break
     return LinearModel(algorithm=LBFGS, features=list(features), weights=w.tolist(), intercept=None,
                        n_train=n, loss_history=history)
 
@@ -84,7 +84,8 @@ def fit_lbfgs(
 ) -> LinearModel:
     """Fit ``label ~ features`` without intercept or penalty to the optimum."""
     if solver == "newton":
-        return _newton(train, features, label, max_iter or 100, tol if tol is not None else 1e-10)
+        with FeatureBlocks(train, features, label) as blocks:
+            return newton(blocks, features, max_iter or 100, tol if tol is not None else 1e-10)
     if solver == "spark-ml":
         return _spark_ml(train, features, label, max_iter or 100, tol if tol is not None else 1e-6)
     raise ValueError(f"unknown solver {solver!r}")

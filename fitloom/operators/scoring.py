@@ -108,12 +108,14 @@ def score_messages(
 
 
 def score_with_sets(
-    messages: DataFrame, sets: Sequence[WeightSet], columns: Sequence[str] = FEATURES, keep: Sequence[str] = ("msg_id",)
+    messages: DataFrame, sets: Sequence[WeightSet], columns: Sequence[str] = FEATURES, keep: Sequence[str] = ("msg_id",),
+    once: str | None = None,
 ) -> DataFrame:
     """One row per message and set: the set's probability.
 
     All sets are evaluated in the same projection and exploded afterwards,
-    so the messages are read once whatever the number of sets.
+    so the messages are read once whatever the number of sets.  With ``once``, copies that agree
+    in that column count once; they are dropped when only their scores are left.
     """
     per_set = F.array(
         *[
@@ -121,4 +123,7 @@ def score_with_sets(
             for ws in sets
         ]
     )
-    return messages.select(*keep, F.explode(per_set).alias("s")).select(*keep, "s.set_id", "s.probability")
+    scored = messages.select(*keep, per_set.alias("all"))
+    if once:
+        scored = scored.dropDuplicates([once])
+    return scored.select(*keep, F.explode("all").alias("s")).select(*keep, "s.set_id", "s.probability")

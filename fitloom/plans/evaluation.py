@@ -1,8 +1,8 @@
 """Scoring incoming messages and evaluating them against their verdicts.
 
 Evaluation rows are incoming messages (one per ``msg_id``) with a
-scorable vector and a known label (non-null latest verdict).  De-duplicating
-the messages and collapsing the verdicts are both keyed by ``msg_id``, so
+scorable vector and a known label (non-null latest verdict).  Messages are
+scored where they lie.  De-duplicating the scores and collapsing the verdicts are both keyed by ``msg_id``, so
 the join between them reuses that partitioning.
 """
 
@@ -42,8 +42,9 @@ def labeled_messages(inbox: DataFrame, verdicts: DataFrame, keep: Sequence[str]
 
 def scored_labeled(inbox: DataFrame, verdicts: DataFrame, ws: WeightSet, keep: Sequence[str] = MESSAGE_COLUMNS) -> DataFrame:
     """Evaluation rows: kept columns, ``label`` and ``probability`` under ``ws``."""
-    rows = labeled_messages(inbox, verdicts, keep)
-    return rows.select(*keep, "label", ws.probability(FEATURES).alias("probability"))
+    # Copies of a message are dropped when only its score is left, so no vector is shuffled.
+    scored = feature_columns(inbox, keep=list(keep)).where("scored").select(*keep, ws.probability(FEATURES).alias("probability"))
+    return scored.dropDuplicates(["msg_id"]).join(latest_labels(verdicts), "msg_id").select(*keep, "label", "probability")
 
 
 def binary_summary(scored: DataFrame, score: str = "probability", label: str = "label", threshold: float = 0.5) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.text import normalize_mailbox
+from fitloom.functions.time import utc_date, utc_month
 from fitloom.models.lbfgs import fit_lbfgs
 from fitloom.operators import verdicts as ops_verdicts
 from fitloom.operators.metrics import (
@@ -21,13 +22,14 @@ from fitloom.operators.split import split_bucket
 from fitloom.plans.evaluation import (
     binary_summary,
     labeled_messages,
+    latest_labels,
     message_features,
     scored_labeled,
 )
 from fitloom.plans.report import read_report, render_evaluation, write_report
 from fitloom.sources import inbox as inbox_src
 from fitloom.sources.mail import FEATURES, FINITE, labeled_rows
-from fitloom.sources.tables import checkpointed, new_work_dir, read_table
+from fitloom.sources.tables import checkpointed, collect_bounded, new_work_dir, read_table
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def inbox_vector_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_probability(spark: SparkSession, data_dir: str, set_id: int = 2) -> DataFrame:
     """Probability of every message under weight set ``set_id`` (null when unscorable)."""
     ws = load_weight_set(_weights(spark, data_dir), set_id)
-    return score_messages(message_features(_inbox(spark, data_dir)), ws)
+    return score_messages(inbox_src.feature_columns(_inbox(spark, data_dir), keep=["msg_id"]), ws).dropDuplicates(["msg_id"])
 
 
 def predict_class(spark: SparkSession, data_dir: str, set_id: int = 1, threshold: float = 0.5) -> DataFrame:
@@ -66,7 +68,7 @@ def predict_class(spark: SparkSession, data_dir: str, set_id: int = 1, threshold
 def score_all_weight_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every message under every logistic weight set."""
     sets = logistic_sets(_weights(spark, data_dir))
-    return score_with_sets(message_features(_inbox(spark, data_dir)), sets)
+    return score_with_sets(inbox_src.feature_columns(_inbox(spark, data_dir), keep=["msg_id"]), sets, once="msg_id")
 
 
 def batch_score_inbox(spark: SparkSession, data_dir: str, set_id: int = 2, out_dir: str | None = None) -> DataFrame:
@@ -94,6 +96,28 @@ def batch_score_inbox(spark: SparkSession, data_dir: str, set_id: int = 2, out_d
     return spark.read.parquet(os.path.join(out, "scores"))
 
 
+def explain_flagged_messages(spark: SparkSession, data_dir: str, set_id: int = 2, top: int = 3) -> DataFrame:
+    """For each message that weight set ``set_id`` flags as spam, the ``top`` features that spoke most for it.
+
+    A feature's contribution is its weight times its value; only positive ones
+    are listed, the largest first, ties by position.  They are ranked inside
+    the message's own row, so only the short lists are shuffled to drop copies.
+    """
+    ws = load_weight_set(_weights(spark, data_dir), set_id)
+    catalog = collect_bounded(read_table(spark, data_dir, "feature_catalog").select("position", "name"), 100_000, "feature catalog")
+    names = {r.position: r.name for r in catalog}
+    rows = inbox_src.feature_columns(_inbox(spark, data_dir), keep=["msg_id"]).where("scored")
+    flagged = rows.where(threshold_class(ws.probability(FEATURES)) == 1)
+    parts = F.array(*[
+        F.struct((-F.col(FEATURES[p]) * F.lit(w)).alias("less"), F.lit(p).alias("position"), F.lit(names.get(p)).cast("string").alias("feature"),
+                 F.col(FEATURES[p]).alias("value"))
+        for p, w in sorted(ws.weights.items())])
+    best = F.slice(F.sort_array(F.filter(parts, lambda x: x["less"] < 0)), 1, top)
+    lists = flagged.select("msg_id", best.alias("best")).dropDuplicates(["msg_id"])
+    return lists.select("msg_id", F.posexplode("best").alias("i", "x")).select(
+        "msg_id", (F.col("i") + 1).alias("rank"), "x.position", "x.feature", "x.value", (-F.col("x.less")).alias("contribution"))
+
+
 # ---------------------------------------------------------------------------
 # Evaluation against verdicts.
 
@@ -155,8 +179,8 @@ def compare_weight_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and hit rate of every logistic weight set on labeled messages, best first."""
     weights = _weights(spark, data_dir)
     sets = logistic_sets(weights)
-    labeled = labeled_messages(_inbox(spark, data_dir), _verdicts(spark, data_dir))
-    per_set = score_with_sets(labeled, sets, keep=["msg_id", "label"])
+    msgs = inbox_src.feature_columns(_inbox(spark, data_dir), keep=["msg_id"]).where("scored")
+    per_set = score_with_sets(msgs, sets, once="msg_id").join(latest_labels(_verdicts(spark, data_dir)), "msg_id")
     a = exact_auc(per_set, "probability", "label", by=["set_id"], threshold=0.5)
     names = spark.createDataFrame([(s.set_id, s.set_name) for s in sets], "set_id int, set_name string")
     n = F.col("n_pos") + F.col("n_neg")
@@ -181,7 +205,7 @@ def hit_rate_by_mailbox_day(spark: SparkSession, data_dir: str, set_id: int = 2)
     rows = scored_labeled(_inbox(spark, data_dir), _verdicts(spark, data_dir), ws)
     rows = rows.select(
         normalize_mailbox("mailbox").alias("mailbox"),
-        F.to_date("arrived_at").alias("day"),
+        utc_date("arrived_at").alias("day"),
         "label",
         threshold_class(F.col("probability")).alias("class"),
     )
@@ -206,9 +230,9 @@ def calibration_bins(spark: SparkSession, data_dir: str, set_id: int = 2) -> Dat
 def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logistic set and UTC arrival day: scored messages, mean score, flagged share."""
     sets = logistic_sets(_weights(spark, data_dir))
-    msgs = message_features(_inbox(spark, data_dir)).where(F.col("scored"))
-    per_set = score_with_sets(msgs, sets, keep=["msg_id", "arrived_at"])
-    return per_set.groupBy("set_id", F.to_date("arrived_at").alias("day")).agg(
+    msgs = inbox_src.feature_columns(_inbox(spark, data_dir), keep=["msg_id", "arrived_at"]).where("scored")
+    per_set = score_with_sets(msgs, sets, keep=["msg_id", "arrived_at"], once="msg_id")
+    return per_set.groupBy("set_id", utc_date("arrived_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.avg("probability").alias("mean_probability"),
         F.avg(F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)).alias("flagged_share"),
@@ -225,7 +249,7 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         base_aggs += [F.avg(F.col(c)).alias(f"{c}__bm"), F.stddev_pop(F.col(c)).alias(f"{c}__bs")]
     base_long = _stack(base.agg(*base_aggs), FEATURES, ["bm", "bs"])
     msgs = message_features(_inbox(spark, data_dir)).where(F.col("scored"))
-    month = F.trunc(F.to_date("arrived_at"), "month").alias("month")
+    month = utc_month("arrived_at").alias("month")
     monthly = msgs.groupBy(month).agg(*[F.avg(F.col(c)).alias(f"{c}__im") for c in FEATURES])
     inbox_long = _stack(monthly, FEATURES, ["im"], keep=["month"])
     # The baseline holds one row per feature (bounded by the width): broadcast it.
@@ -245,7 +269,7 @@ def approx_distinct_mailboxes(spark: SparkSession, data_dir: str, lg_size: int =
     One HyperLogLog sketch per day, merged map-side: exact for small days,
     within about 1% for large ones.
     """
-    inbox = _inbox(spark, data_dir).select(F.to_date("arrived_at").alias("day"), normalize_mailbox("mailbox").alias("m"))
+    inbox = _inbox(spark, data_dir).select(utc_date("arrived_at").alias("day"), normalize_mailbox("mailbox").alias("m"))
     return inbox.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.hll_sketch_estimate(F.hll_sketch_agg("m", F.lit(lg_size))).cast("double").alias("n_mailboxes"),
@@ -362,7 +386,7 @@ def merge_verdicts_by_day(spark: SparkSession, verdicts: DataFrame, inbox: DataF
 
     known = inbox.select("msg_id").distinct()
     relevant = verdicts.join(known, "msg_id", "left_semi")
-    per_day = relevant.groupBy(F.to_date("verdict_at").alias("day"), "msg_id").agg(
+    per_day = relevant.groupBy(utc_date("verdict_at").alias("day"), "msg_id").agg(
         F.max(F.struct("verdict_at", "verdict_id", "verdict")).alias(label_table.RECORD)
     )
     days_dir = os.path.join(table, "days")

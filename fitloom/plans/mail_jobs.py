@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.time import utc_date
 from fitloom.functions.text import normalize_mailbox
 from fitloom.operators import stats as ops_stats
 from fitloom.operators.metrics import rmse as rmse_metric
@@ -242,7 +243,7 @@ def late_rows_by_day(spark: SparkSession, data_dir: str, late_days: int = 3) ->
     """Per UTC send day: rows, rows landed more than ``late_days`` late, largest delay in hours."""
     m = _mail(spark, data_dir)
     delay_s = F.unix_micros("loaded_at") - F.unix_micros("sent_at")
-    return m.groupBy(F.to_date("sent_at").alias("day")).agg(
+    return m.groupBy(utc_date("sent_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(delay_s > F.lit(late_days * 86400 * 1_000_000)).alias("n_late"),
         (F.max(delay_s) / F.lit(3600.0 * 1_000_000)).alias("max_delay_hours"),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.models.gradient import ADAGRAD, SGD, fit_logistic
+from fitloom.models.gradient import ADAGRAD, SGD, SGD_SETTINGS, fit_logistic
 from fitloom.models.lbfgs import fit_lbfgs
 from fitloom.models.linear import LinearModel
 from fitloom.models.ridge import fit_ridge
@@ -39,6 +40,14 @@ def fit_logit_sgd(spark: SparkSession, data_dir: str, folder: str | None = None)
     return _weights_frame(spark, model)
 
 
+def fit_logit_minibatch(spark: SparkSession, data_dir: str, fraction: float = 0.1, folder: str | None = None) -> DataFrame:
+    """Weights of the gradient descent of :func:`fit_logit_sgd` on a fresh, repeatable batch of the rows in each step."""
+    settings = replace(SGD_SETTINGS, fraction=fraction)
+    model = fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, SGD, settings, key="row_id")
+    save_model(spark, model, folder or new_work_dir(spark, "fit"))
+    return _weights_frame(spark, model)
+
+
 def fit_logit_adagrad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of L2 logistic regression by AdaGrad (classic settings: step 0.01, penalty 2.3, 200 iterations)."""
     return _weights_frame(spark, fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, ADAGRAD))

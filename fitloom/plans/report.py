@@ -80,6 +80,27 @@ def render_evaluation(
     return header.unionByName(body)
 
 
+def evaluation_lines(names: str = "features") -> Column:
+    """Run report of an evaluation row as an array of lines, for tables that hold many runs.
+
+    Rows have the figures, ``dataset``, ``algorithm``, ``weights`` and, in the column ``names``,
+    the feature names.  Figures that the algorithm lacks are left out.
+    """
+    figures = ["n_correct", "n_incorrect", "hit_rate", "auc", "aic", "rmse", "r2_train"]
+    head = [
+        F.lit(TITLE),
+        F.concat(F.lit("Model: "), F.col("algorithm")),
+        F.concat(F.lit("Data set: "), F.col("dataset")),
+        F.concat(F.lit("evaluation set size:   "), fmt_count(F.col("holdout_rows"))),
+        F.concat(F.lit("number of variables:   "), fmt_count(F.col("n_variables"))),
+        *[F.when(F.col(m).isNotNull(), F.concat(F.lit(f"{m} -> "), fmt_number(F.col(m)))) for m in figures],
+        F.lit(COEFFICIENT_HEADER),
+    ]
+    line = lambda w, i: F.concat(F.rpad(F.get(names, i), NAME_WIDTH, " "), F.lit(" | "), fmt_number(w))
+    body = F.coalesce(F.transform("weights", line), F.array().cast("array<string>"))
+    return F.concat(F.filter(F.array(*head), lambda x: x.isNotNull()), body)
+
+
 def render_stats(stats: DataFrame) -> DataFrame:
     """Statistics report: observation count, then column means, then column variances.
 

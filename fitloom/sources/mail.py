@@ -74,6 +74,11 @@ def with_feature_array(df: DataFrame, features: Sequence[str] = FEATURES, name:
     return df.withColumn(name, F.array(*[F.col(f"`{c}`") for c in features]))
 
 
+def with_numbers(mail: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Every landed row with its features as an array ``x`` and its finite label, or null, as ``y``."""
+    return spread(mail).withColumn("x", F.array(*[finite_or_zero(f"`{c}`") for c in features])).withColumn("y", label_value())
+
+
 def label_quarantine(mail: DataFrame, domain: str = FINITE) -> DataFrame:
     """Rows a strict reader refuses, with the raw label and the reason.
 

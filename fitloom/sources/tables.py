@@ -48,6 +48,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "fitloom", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any file system that Spark reads, is a folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has written in this same run."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
