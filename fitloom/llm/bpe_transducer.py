@@ -14,6 +14,7 @@ import base64
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain, islice
 
 import numpy as np
@@ -317,6 +318,29 @@ def encode(text: Column | str, name: str = "byte_bpe_multi_50k.tiktoken", folder
     return ids(text)
 
 
+def round_trip(text: Column | str, name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None) -> Column:
+    """``n_tokens, ids_sha256, decoded_sha256`` of a whole text, as a struct; null counts as empty.
+
+    The digests are of the ids, written in decimal and joined by commas, and of
+    the text that they decode to.  No token leaves the task.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        transducer = _transducer(tokenizer_file(name, folder))
+        for batch in texts:
+            rows = []
+            for at in range(0, len(batch), 256):
+                for ids in transducer.encode(batch.iloc[at : at + 256]):
+                    decoded = sha256()
+                    for piece in decode_stream(ids.tolist(), transducer.tokens):
+                        decoded.update(piece.encode())
+                    rows.append((len(ids), sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(), decoded.hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(text)
+
+
 def decode(ids: Column | str, name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None) -> Column:
     """Text of token ids; bytes that are no UTF-8 become replacement characters, null stays null."""
 

@@ -61,7 +61,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base statistics and verdict of every document; all documents labelled as good are the trusted ones."""
+    """Base statistics and verdict of every document; documents labelled as good are the trusted ones."""
     trusted = read_table(spark, data_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     return quality.quality_rules(read_table(spark, data_dir, "documents"), trusted)
 
@@ -76,11 +76,7 @@ def word_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe_transducer.encode("text").alias("ids"))
-    both = ids.select("doc_id", "ids", bpe_transducer.decode("ids").alias("decoded"))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    return read_table(spark, data_dir, "documents").select("doc_id", bpe_transducer.round_trip("text").alias("x")).select("doc_id", "x.*")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

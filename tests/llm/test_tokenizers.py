@@ -1,6 +1,7 @@
 """Token counts and the BPE transducer against the tokenizer libraries, on made-up texts."""
 
 import base64
+import hashlib
 import os
 import random
 
@@ -67,3 +68,14 @@ def test_stream_decodes_bytes_cut_anywhere():
             out += stream.feed(bytes(data[at : at + n]))
             at += n
         assert out + stream.finish() == data.decode("utf-8", "replace")
+
+
+def test_digests_of_ids_and_decoded_text(spark):
+    texts = ["", None, "Hello, wörld! 😀", "a  b\n\n c" * 300, "\u3000 x\x00y " * 20]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = docs.select("doc_id", bpe_transducer.encode("text").alias("ids"), bpe_transducer.round_trip("text").alias("x")).select("doc_id", "ids", "x.*").collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r.n_tokens == len(r.ids)
+        assert r.ids_sha256 == hashlib.sha256(",".join(map(str, r.ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
