@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.common import checkpointed, replace_text, row_keys
+from fitloom.llm.common import checkpointed, replace_text
 
 DIGIT = re.compile(rb"\d")
 WILD = b"<*>"
@@ -28,6 +28,16 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data, 42) - (1 << 63)
 
 
+def _field(data: bytes) -> int:
+    """A short hash; fields are compared within one leaf and place only."""
+    return xxhash.xxh32_intdigest(data, 42) - (1 << 31)
+
+
+def _key() -> Column:
+    """Names a document in joins; rows that agree in id and text share every decision."""
+    return F.xxhash64("doc_id", "text")
+
+
 def parse_line(line: str, depth: int) -> tuple[int, list[int]] | None:
     """Leaf of a line in the tree, and hashes of its fields; None for a blank line.
 
@@ -42,7 +52,7 @@ def parse_line(line: str, depth: int) -> tuple[int, list[int]] | None:
     leaf = _hash(b"%d " % len(tokens) + b" ".join(tokens[:depth]))
     rest = tokens[depth:]
     n = min(FIELDS, len(rest))
-    return leaf, [_hash(b" ".join(rest[len(rest) * i // n : len(rest) * (i + 1) // n])) for i in range(n)]
+    return leaf, [_field(b" ".join(rest[len(rest) * i // n : len(rest) * (i + 1) // n])) for i in range(n)]
 
 
 def marks(line: str) -> list[int]:
@@ -59,12 +69,12 @@ def marks(line: str) -> list[int]:
 
 
 def parse_documents(docs: DataFrame, depth: int) -> DataFrame:
-    """One row per distinct line of a document: ``doc_id, ka, kb, leaf, fields, line, marks, size``.
+    """One row per distinct line of a document: ``doc_id, k, leaf, fields, line, marks, size``.
 
     ``line`` is a hash of the whole line, and ``size`` its length.
     """
 
-    @F.pandas_udf("leaf array<long>, fields array<array<long>>, line array<long>, marks array<array<long>>, size array<int>")
+    @F.pandas_udf("leaf array<long>, fields array<array<int>>, line array<long>, marks array<array<long>>, size array<int>")
     def parse(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             out = []
@@ -74,14 +84,13 @@ def parse_documents(docs: DataFrame, depth: int) -> DataFrame:
                             [marks(x) for x, _ in lines], [len(x) for x, _ in lines]))
             yield pd.DataFrame(out, columns=["leaf", "fields", "line", "marks", "size"])
 
-    ka, kb = row_keys()
-    parsed = docs.select("doc_id", ka.alias("ka"), kb.alias("kb"), parse("text").alias("p"))
-    return parsed.select("doc_id", "ka", "kb", F.explode(F.arrays_zip(
-        "p.leaf", "p.fields", "p.line", "p.marks", "p.size")).alias("x")).select("doc_id", "ka", "kb", "x.*")
+    parsed = docs.select("doc_id", _key().alias("k"), parse("text").alias("p"))
+    return parsed.select("doc_id", "k", F.explode(F.arrays_zip(
+        "p.leaf", "p.fields", "p.line", "p.marks", "p.size")).alias("x")).select("doc_id", "k", "x.*")
 
 
 def companies(lines: DataFrame) -> DataFrame:
-    """``ka, kb, own, first, second``: what tells each document from unrelated ones.
+    """``k, own, first, second``: what tells each document from unrelated ones.
 
     Lines are ranked by how many lines of the corpus have the same marks, in
     powers of two.  The rarest that make up a tenth of the text, and all more
@@ -90,12 +99,12 @@ def companies(lines: DataFrame) -> DataFrame:
     document's own, while copies, with some words or a short line changed,
     agree.  ``first`` is the company of all lines but ``own``, whose company is ``second``.
     """
-    each = lines.select("ka", "kb", "line", "size", F.explode("marks").alias("mark"))
+    each = lines.select("k", "line", "size", F.explode("marks").alias("mark"))
     often = each.groupBy("mark").agg(F.count("*").alias("n")).where("n > 3")
     level = F.coalesce(F.floor(F.log2("n")), F.lit(1)).cast("int")  # a line has two marks, perhaps equal
-    ranked = (each.join(often, "mark", "left").groupBy("ka", "kb", "line")
+    ranked = (each.join(often, "mark", "left").groupBy("k", "line")
               .agg(F.max(F.struct(level.alias("level"), "mark")).alias("m"), F.first("size").alias("size")))
-    found = ranked.groupBy("ka", "kb").agg(
+    found = ranked.groupBy("k").agg(
         F.sort_array(F.collect_list(F.struct("m.level", "m.mark", "line"))).alias("all"), F.sum("size").alias("whole"),
         F.sort_array(F.collect_list(F.struct("m.level", "size"))).alias("sizes"))
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("level"))
@@ -104,13 +113,13 @@ def companies(lines: DataFrame) -> DataFrame:
     # Within an array of one element, the rank is worked out once and not for every line.
     rank = F.array(F.aggregate("sizes", start, step, lambda acc: acc["level"]))
     own = F.get(F.transform(rank, lambda at: F.slice(F.filter("all", lambda x: x["level"] >= at), 1, 2)), F.lit(0))
-    picked = found.select("ka", "kb", own.alias("own"))
-    return picked.select("ka", "kb", F.get("own.line", F.lit(0)).alias("own"), F.get("own.mark", F.lit(0)).alias("first"),
+    picked = found.select("k", own.alias("own"))
+    return picked.select("k", F.get("own.line", F.lit(0)).alias("own"), F.get("own.mark", F.lit(0)).alias("first"),
                          F.coalesce(F.get("own.mark", F.lit(1)), F.lit(0)).alias("second"))
 
 
 def recurring_lines(docs: DataFrame, depth: int = 4, least: int = 10, similarity: float = 0.6) -> DataFrame:
-    """``ka, kb, line`` of each line to drop.
+    """``k, line`` of each line to drop.
 
     A field is fixed in its place if at least ``least`` documents have it
     there, else variable; a line belongs to a template if ``similarity`` of
@@ -122,8 +131,8 @@ def recurring_lines(docs: DataFrame, depth: int = 4, least: int = 10, similarity
     lines = checkpointed(parse_documents(docs, depth))
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("leaf")
     company = F.when(F.col("line") == F.col("own"), F.col("second")).otherwise(F.col("first")).alias("company")
-    known = checkpointed(lines.join(leaves, "leaf").join(companies(lines), ["ka", "kb"])
-                         .select("doc_id", "ka", "kb", "leaf", "fields", "line", company))
+    known = checkpointed(lines.join(leaves, "leaf").join(companies(lines), "k")
+                         .select("doc_id", "k", "leaf", "fields", "line", company))
 
     texts = known.groupBy("leaf", "line", "fields").agg(F.count("*").alias("n"))
     fields = texts.select("leaf", "line", "n", F.posexplode_outer("fields").alias("place", "field"))
@@ -135,13 +144,13 @@ def recurring_lines(docs: DataFrame, depth: int = 4, least: int = 10, similarity
               .where((F.col("same") + 1) >= similarity * (F.col("all") + 1))
               .select("leaf", "line", F.coalesce("template", F.lit(0)).alias("template")))
 
-    found = known.join(shaped, ["leaf", "line"]).select("doc_id", "ka", "kb", "leaf", "line", "template", "company")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "ka", "kb")
+    found = known.join(shaped, ["leaf", "line"]).select("doc_id", "k", "leaf", "line", "template", "company")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "k")
     recurring = (found.groupBy("leaf", "template", "company").agg(F.min(order).alias("first"))
                  .groupBy("leaf", "template").agg(F.count("*").alias("companies"), F.min("first").alias("first"))
                  .where(F.col("companies") >= least)
-                 .select("leaf", "template", F.col("first.ka").alias("fa"), F.col("first.kb").alias("fb")))
-    return found.join(recurring, ["leaf", "template"]).where("ka <> fa or kb <> fb").select("ka", "kb", "line")
+                 .select("leaf", "template", F.col("first.k").alias("fk")))
+    return found.join(recurring, ["leaf", "template"]).where("k <> fk").select("k", "line")
 
 
 def drop_recurring_lines(docs: DataFrame, depth: int = 4, least: int = 10, similarity: float = 0.6) -> DataFrame:
@@ -151,10 +160,9 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 4, least: int = 10, simil
     Other lines, blank ones included, stay as they are, and ``n_chars``, if
     there, follows the new text.  A text that loses all lines becomes empty; null stays null.
     """
-    dropped = (recurring_lines(docs, depth, least, similarity).groupBy("ka", "kb")
+    dropped = (recurring_lines(docs, depth, least, similarity).groupBy("k")
                .agg(F.collect_set("line").alias("drop")))
-    ka, kb = row_keys()
-    marked = docs.select(ka.alias("ka"), kb.alias("kb"), F.struct("*").alias("row")).join(dropped, ["ka", "kb"], "left")
+    marked = docs.select(_key().alias("k"), F.struct("*").alias("row")).join(dropped, "k", "left")
     text = F.col("row.text")
     # xxhash64 is signed; the parser shifts the unsigned hash by 2^63, which flips the top bit.
     kept = F.filter(F.split(text, "\n", -1), lambda x: ~F.array_contains(
