@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fitloom.llm.common import checkpointed, tokenizer_file
 
@@ -33,6 +35,23 @@ def byte_encoder(folder: str | None = None) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=GPT_SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def _patient_tokenizer(folder: str | None) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json", folder))
+
+
+def encode(text: str, encoder: tiktoken.Encoding, folder: str | None = None) -> list[int]:
+    """Token ids of a whole text.
+
+    The encoder gives up on runs of about a million blanks; a text that holds
+    one goes through a slower library with the same vocabulary.
+    """
+    try:
+        return encoder.encode(text, allowed_special="all")
+    except ValueError:
+        return _patient_tokenizer(folder).encode(text, add_special_tokens=False).ids
+
+
 def cuts(length: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of each piece; only the first one may be shorter than ``capacity``."""
     head = length % capacity
@@ -48,11 +67,11 @@ def token_pieces(docs: DataFrame, capacity: int, folder: str | None = None, end_
 
     @F.pandas_udf("array<struct<piece int, start long, length long, ids_crc32 long>>")
     def tokenize(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = byte_encoder(folder).encode
+        encoder = byte_encoder(folder)
         for batch in texts:
             out = []
             for text in batch:
-                ids = np.array([*encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text or "", encoder, folder), end_id], "<u4")
                 out.append([{"piece": i, "start": a, "length": n, "ids_crc32": zlib.crc32(ids[a : a + n].tobytes())}
                             for i, (a, n) in enumerate(cuts(len(ids), capacity))])
             yield pd.Series(out)

@@ -76,3 +76,10 @@ def test_blocks_keep_their_sequences_apart(spark):
     pieces = spark.range(900).selectExpr("id", "1 + id % 50 as length").drop("id")
     got = packing.pack(pieces, 64, block=200).groupBy("sequence_id").sum("length").collect()
     assert max(r[1] for r in got) <= 64
+
+
+def test_a_very_long_run_of_blanks_is_packed():
+    text = "x" + " " * 1_200_000 + "y"
+    want = packing._patient_tokenizer(None).encode(text, add_special_tokens=False).ids
+    assert packing.encode(text, packing.byte_encoder()) == want
+    assert packing.encode("a <|endoftext|> b", packing.byte_encoder()) == packing._patient_tokenizer(None).encode("a <|endoftext|> b", add_special_tokens=False).ids
