@@ -22,7 +22,7 @@ PIECE = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\s]+")
 
 
 def spans(text: str | None, min_words: int) -> dict[tuple[int, int], int]:
-    """Hash of each shortest run of sentences with ``min_words`` words, by its characters ``[start, end)``.
+    """Hash of each shortest run of two or more sentences with ``min_words`` words, by its characters ``[start, end)``.
 
     Runs are taken forwards from every sentence and backwards from every
     sentence, so that each sentence of a repeated passage lies under one that
@@ -45,14 +45,14 @@ def spans(text: str | None, min_words: int) -> dict[tuple[int, int], int]:
         first.append(total)
     runs, j = set(), 0
     for i in range(len(counts)):
-        while j < len(counts) and first[j] - first[i] < min_words:
+        while j < len(counts) and (j < i + 2 or first[j] - first[i] < min_words):
             j += 1
-        if first[j] - first[i] < min_words:
+        if j < i + 2 or first[j] - first[i] < min_words:
             break
         runs.add((i, j))
     i = 0
-    for j in range(1, len(counts) + 1):
-        while first[j] - first[i + 1] >= min_words:
+    for j in range(2, len(counts) + 1):
+        while i + 2 < j and first[j] - first[i + 1] >= min_words:
             i += 1
         if first[j] - first[i] >= min_words:
             runs.add((i, j))
@@ -89,7 +89,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
 
 def drop_repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """``docs`` without sentences covered by a repeated span of at least ``min_words`` words; every row stays.
+    """``docs`` without sentences covered by a repeated span of at least two sentences and ``min_words`` words; every row stays.
 
     The occurrence in the smallest ``doc_id`` is the first and stays whole.
     Case and white space do not matter for a repeat.  Rows equal in id and

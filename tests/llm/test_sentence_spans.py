@@ -20,9 +20,9 @@ def _slow(rows, least):
         words = [pieces[k].lower().split() for k in full]
         spans = set()
         for a in range(len(full)):
-            for b in range(a + 1, len(full) + 1):
+            for b in range(a + 2, len(full) + 1):
                 n = sum(map(len, words[a:b]))
-                if n >= least and (n - len(words[b - 1]) < least or n - len(words[a]) < least):
+                if n >= least and (b == a + 2 or n - len(words[b - 1]) < least or n - len(words[a]) < least):
                     spans.add((a, b))
         gone = set()
         for a, b in sorted(spans):
@@ -53,6 +53,12 @@ def test_matches_brute_force(spark):
     assert got == {r[0]: t for r, t in zip(rows, _slow(rows, 10), strict=True)}
 
 
+def test_a_single_shared_sentence_stays(spark):
+    shared = " ".join(f"w{i}" for i in range(25)) + "."
+    rows = [(i, f"Number {i} begins so. {shared} Number {i} ends.") for i in range(3)]
+    assert sorted(map(tuple, drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == rows
+
+
 def test_first_stays_and_copies_share_their_fate(spark):
     passage = " ".join(f"w{i}" for i in range(30)) + ". " + " ".join(f"v{i}" for i in range(25)) + "."
     rows = [(7, "Own start. " + passage, 9), (2, passage + " Own end.", 9), (7, "Own start. " + passage, 9), (None, passage, 9)]
