@@ -69,24 +69,25 @@ def marks(line: str) -> list[int]:
 
 
 def parse_documents(docs: DataFrame, depth: int) -> DataFrame:
-    """One row per distinct line of a document: ``doc_id, k, leaf, fields, line, marks, size``.
+    """One row per distinct line of a document: ``doc_id, k, leaf, fields, line, mark_a, mark_b, size``.
 
     ``line`` is a hash of the whole line, and ``size`` its length.
     """
 
-    @F.pandas_udf("leaf array<long>, fields array<array<int>>, line array<long>, marks array<array<long>>, size array<int>")
+    @F.pandas_udf("leaf array<long>, fields array<array<int>>, line array<long>, mark_a array<long>, mark_b array<long>, size array<int>")
     def parse(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             out = []
             for text in batch:
                 lines = [(x, p) for x in dict.fromkeys((text or "").split("\n")) if (p := parse_line(x, depth))]
+                found = [marks(x) for x, _ in lines]
                 out.append(([p[0] for _, p in lines], [p[1] for _, p in lines], [_hash(x.encode()) for x, _ in lines],
-                            [marks(x) for x, _ in lines], [len(x) for x, _ in lines]))
-            yield pd.DataFrame(out, columns=["leaf", "fields", "line", "marks", "size"])
+                            [a for a, _ in found], [b for _, b in found], [len(x) for x, _ in lines]))
+            yield pd.DataFrame(out, columns=["leaf", "fields", "line", "mark_a", "mark_b", "size"])
 
     parsed = docs.select("doc_id", _key().alias("k"), parse("text").alias("p"))
     return parsed.select("doc_id", "k", F.explode(F.arrays_zip(
-        "p.leaf", "p.fields", "p.line", "p.marks", "p.size")).alias("x")).select("doc_id", "k", "x.*")
+        "p.leaf", "p.fields", "p.line", "p.mark_a", "p.mark_b", "p.size")).alias("x")).select("doc_id", "k", "x.*")
 
 
 def companies(lines: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def companies(lines: DataFrame) -> DataFrame:
     document's own, while copies, with some words or a short line changed,
     agree.  ``first`` is the company of all lines but ``own``, whose company is ``second``.
     """
-    each = lines.select("k", "line", "size", F.explode("marks").alias("mark"))
+    each = lines.select("k", "line", "size", F.explode(F.array("mark_a", "mark_b")).alias("mark"))
     often = each.groupBy("mark").agg(F.count("*").alias("n")).where("n > 3")
     level = F.coalesce(F.floor(F.log2("n")), F.lit(1)).cast("int")  # a line has two marks, perhaps equal
     ranked = (each.join(often, "mark", "left").groupBy("k", "line")
