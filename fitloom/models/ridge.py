@@ -43,6 +43,8 @@ def fit_ridge(
     data = assembler.transform(train.select(*[F.col(f"`{c}`") for c in features], F.col(label).cast("double").alias("_label")))
     data = data.select("_features", "_label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if data.isEmpty():
+            raise ValueError("no training rows")
         lr = LinearRegression(
             featuresCol="_features",
             labelCol="_label",

@@ -34,7 +34,7 @@ from fitloom.operators.scoring import threshold_class
 from fitloom.operators.objectives import loss_and_gradient
 from fitloom.operators.split import split_bucket
 from fitloom.plans.evaluation import binary_summary
-from fitloom.plans.report import render_evaluation, write_report
+from fitloom.plans.report import refuse_existing, render_evaluation, write_report
 from fitloom.sources.mail import BINARY, FEATURES, FINITE, label_quarantine, labeled_rows
 
 ALIASES = {
@@ -147,6 +147,7 @@ def run_experiment(
     algo = canonical_algorithm(algorithm)
     if algo is None:
         raise ValueError(f"unknown algorithm {algorithm!r}")
+    refuse_existing(spark, report_path, overwrite)  # before anything is trained
     rows = mail if dataset is None else mail.where(F.col("source_file") == dataset)
     domain = FINITE if algo == RIDGE else BINARY
     quarantine = label_quarantine(rows, domain)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import warnings
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,24 +113,28 @@ def _experiment(spark: SparkSession, data_dir: str, algorithm: str, dataset: str
     return result.evaluation
 
 
-def experiment_logit_sgd(spark: SparkSession, data_dir: str, dataset: str | None = None, report_path: str | None = None) -> DataFrame:
+def experiment_logit_sgd(spark: SparkSession, data_dir: str, dataset: str | None = None, report_path: str | None = None,
+                          overwrite: bool = False) -> DataFrame:
     """End-to-end gradient-descent experiment over landed rows (all files unless ``dataset``)."""
-    return _experiment(spark, data_dir, "logit-sgd", dataset, report_path)
+    return _experiment(spark, data_dir, "logit-sgd", dataset, report_path, overwrite)
 
 
-def experiment_logit_lbfgs(spark: SparkSession, data_dir: str, dataset: str | None = None, report_path: str | None = None) -> DataFrame:
+def experiment_logit_lbfgs(spark: SparkSession, data_dir: str, dataset: str | None = None, report_path: str | None = None,
+                          overwrite: bool = False) -> DataFrame:
     """End-to-end unpenalized logistic experiment."""
-    return _experiment(spark, data_dir, "logit-lbfgs", dataset, report_path)
+    return _experiment(spark, data_dir, "logit-lbfgs", dataset, report_path, overwrite)
 
 
-def experiment_logit_adagrad(spark: SparkSession, data_dir: str, dataset: str | None = None, report_path: str | None = None) -> DataFrame:
+def experiment_logit_adagrad(spark: SparkSession, data_dir: str, dataset: str | None = None, report_path: str | None = None,
+                          overwrite: bool = False) -> DataFrame:
     """End-to-end AdaGrad experiment, with AIC."""
-    return _experiment(spark, data_dir, "logit-adagrad", dataset, report_path)
+    return _experiment(spark, data_dir, "logit-adagrad", dataset, report_path, overwrite)
 
 
-def experiment_linear_ridge(spark: SparkSession, data_dir: str, dataset: str | None = None, report_path: str | None = None) -> DataFrame:
+def experiment_linear_ridge(spark: SparkSession, data_dir: str, dataset: str | None = None, report_path: str | None = None,
+                          overwrite: bool = False) -> DataFrame:
     """End-to-end ridge experiment (the option named ``linear-sgd``)."""
-    return _experiment(spark, data_dir, "linear-sgd", dataset, report_path)
+    return _experiment(spark, data_dir, "linear-sgd", dataset, report_path, overwrite)
 
 
 # ---------------------------------------------------------------------------
@@ -170,7 +176,7 @@ def run_requests(spark: SparkSession, requests: DataFrame, mail: DataFrame, base
     """Run every accepted request; write its report (when it names one) under ``base_dir/request_<id>``.
 
     Each finished run leaves a one-row completion record (its evaluation
-    figures, or the error that stopped it) under ``base_dir/_done``.  A run that
+    figures, or what is wrong with the request) under ``base_dir/_done``.  A run that
     fails does not keep the others from running.  On a restart, requests with a record
     are skipped, so finished runs are not redone; a run interrupted before
     its record is written is simply run again, and its report folder,
@@ -198,8 +204,11 @@ def run_requests(spark: SparkSession, requests: DataFrame, mail: DataFrame, base
                 train_percent=int(round(float(r.train_share) * 100)), report_path=report, overwrite=True,
             )
             e, error = res.evaluation.first().asDict(), None
-        except Exception as problem:  # recorded with the request; the next one may well succeed
+        except (ValueError, AnalysisException, IllegalArgumentException) as problem:  # the request's own fault
             e, error = {}, f"{type(problem).__name__}: {problem}"[:1000]
+        except Exception as problem:  # perhaps a lost executor: no record, so that the next start tries again
+            warnings.warn(f"request {r.request_id} did not finish: {problem}"[:1000], stacklevel=2)
+            continue
         row = (int(r.request_id), r.algorithm, e.get("holdout_rows"), e.get("auc"), e.get("rmse"), error)
         spark.createDataFrame([row], schema).write.mode("overwrite").parquet(record)
     return spark.read.schema(schema).parquet(os.path.join(done_dir, "request_*"))

@@ -145,6 +145,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def refuse_existing(spark: SparkSession, path: str | None, overwrite: bool) -> None:
+    """Raise :class:`ReportExists` if ``path`` holds a report that may not be replaced."""
+    if path and not overwrite and _exists(spark, path):
+        raise ReportExists(f"report {path} exists; pass overwrite=True to replace it")
+
+
 def write_report(lines: DataFrame, path: str | None, overwrite: bool = False) -> bool:
     """Save report lines as text under ``path`` (a folder), in line order.
 
@@ -156,8 +162,7 @@ def write_report(lines: DataFrame, path: str | None, overwrite: bool = False) ->
     if not path:
         return False
     spark = lines.sparkSession
-    if _exists(spark, path) and not overwrite:
-        raise ReportExists(f"report {path} exists; pass overwrite=True to replace it")
+    refuse_existing(spark, path, overwrite)
     ordered = lines.orderBy("line_no").coalesce(1).select("line")
     ordered.write.mode("overwrite" if overwrite else "errorifexists").text(path)
     return True
