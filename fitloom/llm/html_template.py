@@ -2,16 +2,16 @@
 
 A page is a series of tokens: its elements by path, and its text blocks by path
 and wording.  Tokens that occur equally often on every page of a host have the
-same occurrence vector and form an equivalence class.  Classes that cover the
-host's pages and nest in each other make up its template.  What the template
-does not explain fills its slots; the slots outside menus, notices and the like
-hold the article.
+same occurrence vector and form an equivalence class.  Each class is judged by
+its own vector, so a host may have several layouts.  Valid classes nest along
+the element paths and make up the template.  What the template does not explain
+fills its slots; the slots outside menus, notices and the like hold the article.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,10 +27,11 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
              "strong sub sup time tt u var wbr br".split())
 ASIDE = set("head nav footer aside form script style noscript template menu button select textarea iframe svg "
             "dialog".split())
-#: Words in class, id or role that mark an element beside the article.
-ROLE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|"
-                  r"cookies?|consent|notice|popup|modal|newsletter|subscribe|social|share|related|comments?|disqus|"
-                  r"complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+_ROLES = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|cookies?|consent|notice|"
+          r"popup|modal|newsletter|subscribe|social|share|related|comments?|disqus|complementary|contentinfo|search)")
+#: A class, id or role that marks an element beside the article, as ``site-footer`` and ``comments-area`` do.
+#: ``no-sidebar`` or ``has-comments`` describe the page around it.
+ROLE = re.compile(rf"(?!(?:no|not|has|have|with|without|show|hide)[_-])(?:{_ROLES}(?:[_-].*)?|.*[_-]{_ROLES})", re.I)
 SPACE = re.compile(r"\s+")
 #: A tag that the end of the page cuts off.
 CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
@@ -66,7 +67,7 @@ class PageParser(HTMLParser):
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         inside = any(o[0] in ("article", "main") for o in self.open)
         beside = beside or tag in ASIDE or (tag == "header" and not inside) or (
-            tag not in ("html", "body", "article", "main") and bool(ROLE.search(marks)))
+            tag not in ("html", "body", "article", "main") and any(map(ROLE.fullmatch, marks.split())))
         path = f"{path}/{tag}.{marks}" if tag not in INLINE else path
         self.open.append((tag, path, beside))
         if tag not in INLINE:
@@ -96,61 +97,108 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def templates(pages: DataFrame, least: int = 10, share: float = 0.9) -> DataFrame:
-    """``host`` and the hashes of its template's text tokens.
+def page_tokens(page: PageParser) -> list[dict[str, int]]:
+    """Hashed tokens of a page with the element around each, their number and the length of their text.
 
-    A host needs ``least`` pages of different content.  Pages that agree in all
-    text outside menus, notices and the like are copies and count as one page,
-    so copies cannot turn an article into template.  Occurrence vectors are compared by a sum of
-    hashes over (page, count), so no vector is gathered.  A class counts if its
-    tokens lie on ``share`` of the host's pages, and a token if its element
-    belongs to the template too.
+    Text beside the article is left out, because it is not read anyway.
     """
+    texts = Counter((path, text) for path, beside, text in page.blocks if not beside)
+    return ([{"token": _hash(p), "parent": _hash(p.rpartition("/")[0]), "n": n, "size": 0} for p, n in page.paths.items()]
+            + [{"token": _hash(f"{p}\n{t}"), "parent": _hash(p), "n": n, "size": n * len(t)} for (p, t), n in texts.items()])
 
-    @F.pandas_udf("content long, tokens array<struct<token long, parent long, n int>>")
+
+def valid_text(tokens: pd.DataFrame, cover: float = 0.9, filled: float = 0.8) -> list[int]:
+    """Text tokens of a host that belong to its template.
+
+    ``tokens`` has one row per frequent token: ``token, parent, size`` (length
+    of text, 0 for an element), ``pages`` (how many have it), ``vector`` and
+    ``room`` (mean length of the text on those pages).
+
+    A class is valid if it holds markup: pages of one layout share elements as
+    well as wording, while a text quoted on some pages has a vector of its own.
+    A class of text alone nests in the class of the element around it if it
+    covers ``cover`` of that element's pages, so a few damaged pages do no harm.
+    A valid class leaves slots to fill: where its text makes up more than
+    ``filled`` of its pages, they are near copies of one article and keep it.
+    """
+    rows = list(tokens.itertuples(index=False))
+    elements = {t.token: t for t in rows if t.size == 0}
+    markup = {t.vector: t for t in elements.values()}
+    held = defaultdict(list)
+    for text in (t for t in rows if t.size > 0):
+        around = elements.get(text.parent)
+        if text.vector in markup:
+            held[text.vector].append(text)
+        elif around is not None and text.pages >= cover * around.pages:
+            held[around.vector].append(text)
+    return sorted(t.token for vector, texts in held.items()
+                  if sum(t.size for t in texts) <= filled * markup[vector].room for t in texts)
+
+
+def templates(pages: DataFrame, least: int = 10, share: float = 0.1) -> DataFrame:
+    """``host`` and the hashes of its template's text tokens; hosts without a template are left out.
+
+    A class counts from ``least`` pages of different content on, if these are
+    ``share`` of the host's.  Pages that agree in all text outside menus,
+    notices and the like are copies and count as one page.  Occurrence vectors
+    are compared by a sum of hashes over (page, count), so no vector is gathered.
+    A host has at most 1 / ``share`` times as many frequent tokens as an
+    average page, so its classes are judged together.
+    """
+
+    @F.pandas_udf("content long, chars long, tokens array<struct<token long, parent long, n int, size int>>")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for html in batch:
                 page = parse(html)
-                texts = Counter((path, text) for path, _, text in page.blocks)
-                content = _hash("\n".join(text for _, beside, text in page.blocks if not beside))
-                out.append((content, [
-                    {"token": _hash(p), "parent": _hash(p.rpartition("/")[0]), "n": n} for p, n in page.paths.items()]
-                    + [{"token": _hash(f"{p}\n{t}"), "parent": _hash(p), "n": -n} for (p, t), n in texts.items()]))
-            yield pd.DataFrame(out, columns=["content", "tokens"])
+                content = [text for _, beside, text in page.blocks if not beside]
+                out.append((_hash("\n".join(content)), sum(map(len, content)), page_tokens(page)))
+            yield pd.DataFrame(out, columns=["content", "chars", "tokens"])
+
+    def judge(key: tuple, frequent: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": [key[0]], "template": [valid_text(frequent)]})
 
     parsed = pages.select("host", F.xxhash64("url", "html").alias("page"), tokens("html").alias("p"))
     contents = checkpointed(parsed.groupBy("host", F.col("p.content").alias("page"))
-                            .agg(F.min_by("p.tokens", "page").alias("tokens")))
-    seen = contents.select("host", "page", F.explode("tokens").alias("t"))
-    vectors = seen.groupBy("host", "t.token", "t.parent").agg(
-        F.count("*").alias("pages"), F.expr("bit_xor(xxhash64(page, abs(t.n)))").alias("vector"), F.min("t.n").alias("n"))
-    hosts = contents.groupBy("host").agg(F.count("*").alias("all")).where(F.col("all") >= least)
-    common = vectors.join(hosts, "host").where(F.col("pages") >= share * F.col("all"))
-    classes = (common.groupBy("host", "pages", "vector")
-               .agg(F.collect_list(F.struct("token", "parent", "n")).alias("members")))
-    # At most as many tokens as a page has, over the share, can be common to a host.
-    found = classes.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("all"))
-    elements = F.transform(F.filter("all", lambda t: t["n"] > 0), lambda t: t["token"])
-    nested = F.filter("all", lambda t: (t["n"] < 0) & F.array_contains(F.col("elements"), t["parent"]))
-    return (found.withColumn("elements", elements)
-            .select("host", F.transform(nested, lambda t: t["token"]).alias("template")))
+                            .agg(F.min_by("p", "page").alias("p")).select("host", "page", "p.chars", "p.tokens"))
+    seen = contents.select("host", "page", "chars", F.explode("tokens").alias("t"))
+    vectors = seen.groupBy("host", "t.token").agg(
+        F.count("*").alias("pages"), F.expr("bit_xor(xxhash64(page, t.n))").alias("vector"), F.avg("chars").alias("room"),
+        F.first("t.parent").alias("parent"), F.max("t.size").alias("size")).where(F.col("pages") >= least)
+    # The tokens of a large host are dealt to several tasks until only its frequent ones are left.
+    parts = 16
+    hosts = (contents.groupBy("host").agg(F.count("*").alias("all")).where(F.col("all") >= least)
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    frequent = (vectors.withColumn("part", F.pmod("token", F.lit(parts)).cast("int")).join(hosts, ["host", "part"])
+                .where(F.col("pages") >= share * F.col("all")))
+    return (frequent.select("host", "token", "parent", "size", "pages", "vector", "room").groupBy("host")
+            .applyInPandas(judge, "host string, template array<long>").where(F.size("template") > 0))
 
 
 def main_text(html: str | None, template: set[int]) -> str:
-    """Blocks of the article, one per line: text beside it and text of the template left out."""
-    page = parse(html)
-    core = next((name for name in ("article", "main") if any(f"/{name}." in p for p in page.paths)), None)
-    return "\n".join(text for path, beside, text in page.blocks
-                     if not beside and (core is None or f"/{core}." in path)
-                     and not (template and _hash(f"{path}\n{text}") in template))
+    """Blocks of the article, one per line: text beside it and text of the template left out.
 
-
-def extract_text(pages: DataFrame, least: int = 10, share: float = 0.9) -> DataFrame:
+    Where ``article`` or ``main`` elements hold at least half of the text, the
+    rest is left out; an ``article`` with less is a teaser and is left out itself.
+    """
+    slots = [(path, text) for path, beside, text in parse(html).blocks
+             if not beside and not (template and _hash(f"{path}\n{text}") in template)]
+    for name in ("article", "main"):
+        inside = [(path, text) for path, text in slots if f"/{name}." in path]
+        outside = [(path, text) for path, text in slots if f"/{name}." not in path]
+        if inside and sum(len(text) for _, text in inside) >= sum(len(text) for _, text in outside):
+            slots = inside
+            break
+        if name == "article":
+            slots = outside
+    return "\n".join(text for _, text in slots)
+
+
+def extract_text(pages: DataFrame, least: int = 10, share: float = 0.1) -> DataFrame:
     """``page_id, url, text`` of every page; null and empty pages give an empty text.
 
-    Pages without a readable address belong to one nameless host.  Hosts of
+    Pages without a readable address belong to one nameless host.  Layouts of
     fewer than ``least`` different pages have no template; there only elements decide.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
