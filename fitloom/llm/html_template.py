@@ -33,6 +33,8 @@ _ROLES = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs
 #: ``no-sidebar`` or ``has-comments`` describe the page around it.
 ROLE = re.compile(rf"(?!(?:no|not|has|have|with|without|show|hide)[_-])(?:{_ROLES}(?:[_-].*)?|.*[_-]{_ROLES})", re.I)
 SPACE = re.compile(r"\s+")
+#: Templates of up to so many tokens in all (8 bytes each) are sent to every task, and pages stay where they lie.
+SENT = 1_000_000
 #: A tag that the end of the page cuts off.
 CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 
@@ -209,7 +211,9 @@ def extract_text(pages: DataFrame, least: int = 10, share: float = 0.1) -> DataF
         return pd.Series([main_text(h, set() if t is None else set(t.tolist()))
                           for h, t in zip(html, template, strict=True)], dtype=object)
 
-    # Stored first, so that the join can split the pages of a large host among tasks.
+    # Stored first, so that its size is known, and a join by host can split the pages of a large one among tasks.
     shared = checkpointed(templates(named, least, share))
+    if (shared.agg(F.sum(F.size("template") + 8)).first()[0] or 0) <= SENT:
+        shared = F.broadcast(shared)
     return (named.join(shared, "host", "left")
             .select("page_id", "url", text("html", "template").alias("text")))

@@ -66,7 +66,9 @@ def _two_layouts():
     return [*news, shop[0][:shop[0].index("Prices")], *shop[1:]]
 
 
-def test_each_layout_of_a_host_has_its_own_template(spark):
+@pytest.mark.parametrize("sent", [0, 1_000_000])
+def test_each_layout_of_a_host_has_its_own_template(spark, monkeypatch, sent):
+    monkeypatch.setattr(html_template, "SENT", sent)
     html = _two_layouts()
     pages = spark.createDataFrame([(i, f"https://example.org/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in html_template.extract_text(pages).collect()}
