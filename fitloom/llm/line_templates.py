@@ -103,8 +103,9 @@ def companies(lines: DataFrame) -> DataFrame:
     each = lines.select("k", "line", "size", F.explode(F.array("mark_a", "mark_b")).alias("mark"))
     often = each.groupBy("mark").agg(F.count("*").alias("n")).where("n > 3")
     level = F.coalesce(F.floor(F.log2("n")), F.lit(1)).cast("int")  # a line has two marks, perhaps equal
-    ranked = (each.join(often, "mark", "left").groupBy("k", "line")
-              .agg(F.max(F.struct(level.alias("level"), "mark")).alias("m"), F.first("size").alias("size")))
+    # Dealt out by document once, for both aggregations and the join that follows.
+    ranked = (each.join(often, "mark", "left").select("k", "line", "size", level.alias("level"), "mark").repartition("k")
+              .groupBy("k", "line").agg(F.max(F.struct("level", "mark")).alias("m"), F.first("size").alias("size")))
     found = ranked.groupBy("k").agg(
         F.sort_array(F.collect_list(F.struct("m.level", "m.mark", "line"))).alias("all"), F.sum("size").alias("whole"),
         F.sort_array(F.collect_list(F.struct("m.level", "size"))).alias("sizes"))
