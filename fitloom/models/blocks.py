@@ -16,7 +16,7 @@ blocks are rebuilt from their lineage (scan and projection).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -52,17 +52,21 @@ def _add_partials(partials: DataFrame, partitions: int) -> tuple[int, np.ndarray
 class FeatureBlocks:
     """Cached blocks of ``features`` and ``label`` from a DataFrame.
 
+    With ``array``, the features are the elements of that column, in order;
+    thousands of columns would take long to plan.  Each array must have an element per feature.
     With ``key``, rows also keep the text of that column (never null), which mini-batches are drawn by.
 
     Use as a context manager, or call :meth:`release`, to unpersist.
     """
 
     def __init__(self, df: DataFrame, features: Sequence[str], label: str = "label", min_partitions: int | None = None,
-                 partition_bytes: int = 8 << 20, key: str | None = None):
+                 partition_bytes: int = 8 << 20, key: str | None = None, array: str | None = None):
         self.features = list(features)
         self.width = len(self.features)
         spark = df.sparkSession
-        cols = [F.col(f"`{c}`").cast("double").alias(f"x{j}") for j, c in enumerate(self.features)]
+        whole = array is not None
+        cols = ([F.col(array).cast("array<double>").alias("x")] if whole
+                else [F.col(f"`{c}`").cast("double").alias(f"x{j}") for j, c in enumerate(self.features)])
         keyed = key is not None
         keys = [F.col(key).cast("string").alias("k")] if keyed else []
         src = df.select(*cols, F.col(label).cast("double").alias("y"), *keys)
@@ -80,7 +84,9 @@ class FeatureBlocks:
             for pdf in batches:
                 for start in range(0, len(pdf), rows_per_block):
                     part = pdf.iloc[start:start + rows_per_block]
-                    x = np.ascontiguousarray(part[xcols].to_numpy(dtype=np.float64))
+                    x = np.stack(part["x"]).astype(np.float64) if whole else np.ascontiguousarray(part[xcols].to_numpy(dtype=np.float64))
+                    if x.shape[1] != width:
+                        raise ValueError(f"{width} features expected, not {x.shape[1]}")
                     y = part["y"].to_numpy(dtype=np.float64)
                     block = {"n": [len(y)], "xb": [x.tobytes()], "yb": [y.tobytes()]}
                     yield pd.DataFrame(block | ({"kb": ["\0".join(part["k"]).encode()]} if keyed else {}))
@@ -100,6 +106,21 @@ class FeatureBlocks:
         self.blocks = blocks
         self.partitions = blocks.rdd.getNumPartitions()
 
+    def total(self, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Sum over all blocks of ``of(features, labels)``, a vector."""
+        width = self.width
+
+        def partial(batches):
+            n, sums = 0, 0.0
+            for pdf in batches:
+                for nb, xb, yb in zip(pdf["n"], pdf["xb"], pdf["yb"]):
+                    sums = sums + of(np.frombuffer(xb, dtype=np.float64).reshape(int(nb), width), np.frombuffer(yb, dtype=np.float64))
+                    n += int(nb)
+            if n:
+                yield pd.DataFrame({"n": [n], "sums": [sums.tobytes()]})
+
+        return _add_partials(self.blocks.mapInPandas(partial, _PARTIAL_SCHEMA), self.partitions)[1]
+
     def loss_and_gradient(self, weights: Sequence[float], intercept: float = 0.0) -> tuple[int, float, np.ndarray]:
         """Summed logistic loss and gradient at ``weights`` over all rows."""
         w = np.asarray(weights, dtype=np.float64)

@@ -6,8 +6,9 @@ gradient and d x d Hessian per partition, the driver solves one d x d
 system and backtracks when a step does not lower the loss.  Convergence is
 quadratic, so the exact optimum is reached in a few dozen passes even on
 badly scaled features, where first-order or quasi-Newton methods stall.
-``solver="spark-ml"`` uses Spark ML's L-BFGS instead, which scales to very
-wide feature sets.
+``solver="limited-memory"`` takes L-BFGS steps on the same blocks and holds no
+d x d matrix; it is the default above ``MAX_NEWTON`` features.
+``solver="spark-ml"`` uses Spark ML's L-BFGS.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 
 from fitloom.models.blocks import FeatureBlocks
 from fitloom.models.linear import LinearModel
+from fitloom.models.wide import limited_memory
 
 LBFGS = "logit-lbfgs"
+#: Features up to which a d x d matrix per task (8 MB) is cheaper than more passes.
+MAX_NEWTON = 1024
 
 
 def newton(rows, features: Sequence[str], max_iter: int = 100, tol: float = 1e-10) -> LinearModel:
@@ -78,14 +82,21 @@ def fit_lbfgs(
     train: DataFrame,
     features: Sequence[str],
     label: str = "label",
-    solver: str = "newton",
+    solver: str | None = None,
     max_iter: int | None = None,
     tol: float | None = None,
+    array: str | None = None,
 ) -> LinearModel:
-    """Fit ``label ~ features`` without intercept or penalty to the optimum."""
-    if solver == "newton":
-        with FeatureBlocks(train, features, label) as blocks:
-            return newton(blocks, features, max_iter or 100, tol if tol is not None else 1e-10)
+    """Fit ``label ~ features`` without intercept or penalty to the optimum.
+
+    ``array`` names a column that holds all features, for data too wide for a column each.
+    """
+    solver = solver or ("newton" if len(features) <= MAX_NEWTON else "limited-memory")
+    if solver in ("newton", "limited-memory"):
+        with FeatureBlocks(train, features, label, array=array) as blocks:
+            if solver == "newton":
+                return newton(blocks, features, max_iter or 100, tol if tol is not None else 1e-10)
+            return limited_memory(blocks, LBFGS, max_iter or 1000, tol if tol is not None else 1e-8)
     if solver == "spark-ml":
         return _spark_ml(train, features, label, max_iter or 100, tol if tol is not None else 1e-6)
     raise ValueError(f"unknown solver {solver!r}")

@@ -7,8 +7,9 @@ with standardisation and the normal-equation solver, which builds the
 Gram matrix in one distributed aggregation and solves the d x d system on
 the driver.  Coefficient standard errors, ``sqrt(diag(A^-1) * RSS /
 (n - d - 1))`` with ``A = Z'Z + n diag(D, 0)``, and training R squared
-come from the same fit's summary.  The normal equations hold a d x d matrix, so
-at most 4096 features can be fitted.
+come from the same fit's summary.  The normal equations hold a d x d matrix; above
+4096 features they are solved by conjugate gradients instead, which gives the
+same weights without standard errors.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.models.blocks import FeatureBlocks
 from fitloom.models.linear import LinearModel
+from fitloom.models.wide import conjugate_gradients
 
 RIDGE = "linear-ridge"
 MAX_FEATURES = 4096
@@ -35,10 +38,15 @@ def fit_ridge(
     reg: float = 0.4,
     max_iter: int = 100,
     tol: float = 1e-10,
+    array: str | None = None,
 ) -> LinearModel:
-    """Fit ridge regression with intercept; keeps standard errors and training R squared."""
-    if len(features) > MAX_FEATURES:
-        raise ValueError(f"ridge regression solves for at most {MAX_FEATURES} features, not {len(features)}")
+    """Fit ridge regression with intercept; keeps standard errors and training R squared.
+
+    ``array`` names a column that holds all features, for data too wide for a column each.
+    """
+    if array or len(features) > MAX_FEATURES:
+        with FeatureBlocks(train, features, label, array=array) as blocks:
+            return conjugate_gradients(blocks, RIDGE, reg, max(max_iter, 1000), tol)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
     data = assembler.transform(train.select(*[F.col(f"`{c}`") for c in features], F.col(label).cast("double").alias("_label")))
     data = data.select("_features", "_label").persist(StorageLevel.MEMORY_AND_DISK)

@@ -3,10 +3,8 @@
 import glob
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
-from fitloom.models.ridge import fit_ridge
 from fitloom.operators.metrics import compat_auc, exact_auc, threshold_table
 from fitloom.plans import inbox_jobs, model_jobs
 
@@ -42,11 +40,6 @@ def test_experiment_keeps_its_model_and_quarantine(spark, sf0001, scratch):
     assert spark.read.parquet(f"{folder}/quarantine").count() > 0
 
 
-def test_ridge_refuses_more_features_than_it_can_solve(spark):
-    with pytest.raises(ValueError, match="at most 4096 features"):
-        fit_ridge(spark.range(1), [f"f{i}" for i in range(4097)])
-
-
 def test_score_on_a_threshold_is_not_above_it(spark):
     df = spark.createDataFrame([(0.07, 1), (0.29, 0), (0.0, 0), (1.0, 1)], "probability double, label int")
     for r in threshold_table(df).collect():
