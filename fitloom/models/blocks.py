@@ -6,9 +6,12 @@ aggregate each time, every pass pays for analysis, optimisation and code
 generation of a wide plan (about a second), whatever the data size.  Here
 the rows are converted once: each Arrow batch of a partition becomes one
 row-major block (rows x features) plus its labels, and the blocks are
-persisted.  A pass is then a tiny ``mapInPandas`` plan: every task runs
+persisted.  Features of few different values are kept as one or two bytes
+each, with a table of the values, because every pass hands all blocks to
+Python.  A pass is then a tiny ``mapInArrow`` plan: every task runs
 two matrix-vector products per block with NumPy and returns one partial
-sum for its partition.  The partials are added up in a tree whose root is
+sum for its partition.  Spark may hand a task its whole partition at once, so
+partitions are kept small.  The partials are added up in a tree whose root is
 the driver: tasks combine them until at most ``FAN_IN`` are left, so what
 the driver receives does not grow with the data.  Blocks persist in memory and on disk, and a lost executor's
 blocks are rebuilt from their lineage (scan and projection).
@@ -16,20 +19,62 @@ blocks are rebuilt from their lineage (scan and projection).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.draws import key_numbers
+
 #: Partial sums that one task, or the driver, adds up.
 FAN_IN = 64
 
+#: Stored bytes of a partition at most, or of one block if that is larger.
+MOST_BYTES = 48 << 20
+
 _PARTIAL_SCHEMA = "n long, sums binary"
 
 
+def _encode(x: np.ndarray) -> tuple[bytes, bytes]:
+    """Features as places in a table of their values, and that table; as they are, with no table, if that is shorter."""
+    values, at = np.unique(np.ascontiguousarray(x).view(np.int64).ravel(), return_inverse=True)
+    if len(values) > 1 << 16 or 4 * len(values) > 3 * x.size:
+        return x.tobytes(), b""
+    return at.astype(np.uint8 if len(values) <= 256 else np.uint16).tobytes(), values.tobytes()
+
+
+class Block:
+    """Some rows: labels ``y``, and the features, which are decoded when asked for."""
+
+    def __init__(self, n: int, width: int, features: pa.Buffer, table: pa.Buffer, labels: pa.Buffer, keys: pa.Buffer | None):
+        self.table, self.y = np.frombuffer(table, np.float64), np.frombuffer(labels, np.float64)
+        kind = np.float64 if not len(self.table) else np.uint8 if len(self.table) <= 256 else np.uint16
+        self.codes = np.frombuffer(features, kind).reshape(n, width)
+        self.keys = None if keys is None else np.frombuffer(keys, f"S{keys.size // n}")
+
+    def features(self, rows: np.ndarray | None = None) -> np.ndarray:
+        codes = self.codes if rows is None else self.codes[rows]
+        return self.table.take(codes) if len(self.table) else codes
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
+    """The blocks of a partition, for functions that ``mapInArrow`` runs."""
+    for batch in batches:
+        n, *parts = (batch.column(name) for name in ("n", "xb", "tb", "yb", *(["kb"] if "kb" in batch.schema.names else [])))
+        for i in range(batch.num_rows):
+            features, table, labels, *keys = (part[i].as_buffer() for part in parts)
+            yield Block(n[i].as_py(), width, features, table, labels, keys[0] if keys else None)
+
+
+def partial_sums(n: int, sums: np.ndarray) -> pa.RecordBatch:
+    """One partition's number of rows and sums."""
+    return pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64()), "sums": pa.array([sums.tobytes()], pa.binary())})
+
+
 def _add_partials(partials: DataFrame, partitions: int) -> tuple[int, np.ndarray]:
     """Row count and elementwise sum of one partial per partition."""
 
@@ -49,6 +94,14 @@ def _add_partials(partials: DataFrame, partitions: int) -> tuple[int, np.ndarray
     return sum(int(r.n) for r in rows), np.sum([np.frombuffer(r.sums, dtype=np.float64) for r in rows], axis=0)
 
 
+def _loss_and_gradient(x: np.ndarray, y: np.ndarray, w: np.ndarray, b: float) -> np.ndarray:
+    """Summed logistic gradient of some rows, and last their summed loss."""
+    m = x @ w + b
+    e = np.exp(-np.abs(m))
+    loss = float(np.sum(np.maximum(m, 0.0) + np.log1p(e) - y * m))
+    return np.append(x.T @ (np.where(m >= 0, 1.0, e) / (1.0 + e) - y), loss)
+
+
 class FeatureBlocks:
     """Cached blocks of ``features`` and ``label`` from a DataFrame.
 
@@ -76,9 +129,9 @@ class FeatureBlocks:
             src = src.repartition(want)
         width = self.width
         xcols = [f"x{j}" for j in range(width)]
-        # About 1 MB of features per block, like Spark ML's default block size:
-        # small enough for any executor heap, large enough for efficient BLAS calls.
-        rows_per_block = max(1, (1 << 20) // (8 * width))
+        # About 4 MB of features per block: small enough for any executor heap,
+        # large enough for efficient BLAS calls and for values to recur.
+        rows_per_block = max(1, (4 << 20) // (8 * width))
 
         def pack(batches):
             for pdf in batches:
@@ -88,71 +141,64 @@ class FeatureBlocks:
                     if x.shape[1] != width:
                         raise ValueError(f"{width} features expected, not {x.shape[1]}")
                     y = part["y"].to_numpy(dtype=np.float64)
-                    block = {"n": [len(y)], "xb": [x.tobytes()], "yb": [y.tobytes()]}
-                    yield pd.DataFrame(block | ({"kb": ["\0".join(part["k"]).encode()]} if keyed else {}))
+                    features, table = _encode(x)
+                    block = {"n": [len(y)], "xb": [features], "tb": [table], "yb": [y.tobytes()]}
+                    yield pd.DataFrame(block | ({"kb": [np.array([k.encode() for k in part["k"]]).tobytes()]} if keyed else {}))
 
-        blocks = src.mapInPandas(pack, "n long, xb binary, yb binary" + (", kb binary" if keyed else "")).persist(StorageLevel.MEMORY_AND_DISK)
-        self.n_rows = int(blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+        blocks = src.mapInPandas(pack, "n long, xb binary, tb binary, yb binary" + (", kb binary" if keyed else "")).persist(StorageLevel.MEMORY_AND_DISK)
+        size = sum((F.length(c) for c in blocks.columns[1:]), F.lit(0)).cast("long")
+        self.n_rows, stored = map(int, blocks.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(size), F.lit(0))).first())
         # Every pass pays a fixed cost per task, and each task moves its blocks to a
         # Python worker, so keep at least ``partition_bytes`` of features per partition:
-        # fewer tasks for small training sets, while large ones keep their scan
-        # partitions.  Coalescing the cached blocks needs no shuffle.
-        target = max(1, -(-self.n_rows * 8 * (width + 1) // partition_bytes))
-        if target < blocks.rdd.getNumPartitions():
-            narrow = blocks.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
-            narrow.count()
+        # fewer tasks for small training sets.  Coalescing the cached blocks needs no
+        # shuffle.  Large sets are dealt out evenly, in partitions that fit a worker.
+        have = blocks.rdd.getNumPartitions()
+        few, many = max(1, -(-self.n_rows * 8 * (width + 1) // partition_bytes)), -(-stored // MOST_BYTES)
+        if few < have or many > have:
+            dealt = blocks.repartition(2 * many) if many > have else blocks.coalesce(max(few, many))
+            dealt = dealt.persist(StorageLevel.MEMORY_AND_DISK)
+            dealt.count()
             blocks.unpersist()
-            blocks = narrow
+            blocks = dealt
         self.blocks = blocks
         self.partitions = blocks.rdd.getNumPartitions()
 
+    def sums(self, partial: Callable[[Iterator[Block]], tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
+        """Number of rows and sums over all partitions; ``partial`` gives those of one partition's blocks."""
+        width = self.width
+
+        def run(batches):
+            with np.errstate(over="ignore", invalid="ignore"):
+                yield partial_sums(*partial(read_blocks(batches, width)))
+
+        return _add_partials(self.blocks.mapInArrow(run, _PARTIAL_SCHEMA), self.partitions)
+
     def total(self, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """Sum over all blocks of ``of(features, labels)``, a vector."""
         width = self.width
 
-        def partial(batches):
+        def run(batches):
             n, sums = 0, 0.0
-            for pdf in batches:
-                for nb, xb, yb in zip(pdf["n"], pdf["xb"], pdf["yb"]):
-                    sums = sums + of(np.frombuffer(xb, dtype=np.float64).reshape(int(nb), width), np.frombuffer(yb, dtype=np.float64))
-                    n += int(nb)
+            for block in read_blocks(batches, width):
+                sums = sums + of(block.features(), block.y)
+                n += len(block.y)
             if n:
-                yield pd.DataFrame({"n": [n], "sums": [sums.tobytes()]})
+                yield partial_sums(n, sums)
 
-        return _add_partials(self.blocks.mapInPandas(partial, _PARTIAL_SCHEMA), self.partitions)[1]
+        return _add_partials(self.blocks.mapInArrow(run, _PARTIAL_SCHEMA), self.partitions)[1]
 
     def loss_and_gradient(self, weights: Sequence[float], intercept: float = 0.0) -> tuple[int, float, np.ndarray]:
         """Summed logistic loss and gradient at ``weights`` over all rows."""
-        w = np.asarray(weights, dtype=np.float64)
-        b = float(intercept)
-        width = self.width
+        w, b = np.asarray(weights, dtype=np.float64), float(intercept)
 
-        # Self-contained task function: executors need only NumPy and pandas.
-        def partial(batches):
-            def sigmoid(m):
-                out = np.empty_like(m)
-                pos = m >= 0
-                out[pos] = 1.0 / (1.0 + np.exp(-m[pos]))
-                e = np.exp(m[~pos])
-                out[~pos] = e / (1.0 + e)
-                return out
+        def partial(blocks):
+            n, total = 0, np.zeros(len(w) + 1)
+            for block in blocks:
+                total += _loss_and_gradient(block.features(), block.y, w, b)
+                n += len(block.y)
+            return n, total
 
-            n = 0
-            loss = 0.0
-            grad = np.zeros(width)
-            with np.errstate(over="ignore", invalid="ignore"):
-                for pdf in batches:
-                    for nb, xb, yb in zip(pdf["n"], pdf["xb"], pdf["yb"]):
-                        x = np.frombuffer(xb, dtype=np.float64).reshape(int(nb), width)
-                        y = np.frombuffer(yb, dtype=np.float64)
-                        m = x @ w + b
-                        softplus = np.maximum(m, 0.0) + np.log1p(np.exp(-np.abs(m)))
-                        loss += float(np.sum(softplus - y * m))
-                        grad += x.T @ (sigmoid(m) - y)
-                        n += int(nb)
-            yield pd.DataFrame({"n": [n], "sums": [np.append(grad, loss).tobytes()]})
-
-        n, sums = _add_partials(self.blocks.mapInPandas(partial, _PARTIAL_SCHEMA), self.partitions)
+        n, sums = self.sums(partial)
         return n, float(sums[-1]), sums[:-1]
 
     def sampled_gradient(self, weights: Sequence[float], draw: str, percent: float) -> tuple[int, float, np.ndarray]:
@@ -160,33 +206,17 @@ class FeatureBlocks:
 
         A row belongs to it if ``int(first 8 hex digits of md5(draw + key), 16) mod 100 < percent``.
         """
-        w, width, prefix = np.asarray(weights, dtype=np.float64), self.width, draw.encode()
-
-        def partial(batches):
-            import hashlib
-
-            n, total = 0, np.zeros(width + 1)
-            start = hashlib.md5(prefix)
+        w, prefix = np.asarray(weights, dtype=np.float64), draw.encode()
 
-            def drawn(key: bytes) -> bool:
-                digest = start.copy()
-                digest.update(key)
-                return int.from_bytes(digest.digest()[:4], "big") % 100 < percent
+        def partial(blocks):
+            n, total = 0, np.zeros(len(w) + 1)
+            for block in blocks:
+                own = np.flatnonzero(key_numbers(prefix, block.keys) % 100 < percent)
+                total += _loss_and_gradient(block.features(own), block.y[own], w, 0.0)
+                n += len(own)
+            return n, total
 
-            with np.errstate(over="ignore", invalid="ignore"):
-                for pdf in batches:
-                    for nb, xb, yb, kb in zip(pdf["n"], pdf["xb"], pdf["yb"], pdf["kb"]):
-                        own = np.fromiter(map(drawn, kb.split(b"\0")), bool, int(nb))
-                        x = np.frombuffer(xb, dtype=np.float64).reshape(int(nb), width)[own]
-                        y = np.frombuffer(yb, dtype=np.float64)[own]
-                        m = x @ w
-                        e = np.exp(-np.abs(m))
-                        total[:-1] += x.T @ (np.where(m >= 0, 1.0, e) / (1.0 + e) - y)
-                        total[-1] += float(np.sum(np.maximum(m, 0.0) + np.log1p(e) - y * m))
-                        n += len(y)
-            yield pd.DataFrame({"n": [n], "sums": [total.tobytes()]})
-
-        n, sums = _add_partials(self.blocks.mapInPandas(partial, _PARTIAL_SCHEMA), self.partitions)
+        n, sums = self.sums(partial)
         return n, float(sums[-1]), sums[:-1]
 
     def newton_terms(self, weights: Sequence[float]) -> tuple[int, float, np.ndarray, np.ndarray]:
@@ -198,26 +228,23 @@ class FeatureBlocks:
         w = np.asarray(weights, dtype=np.float64)
         width = self.width
 
-        def partial(batches):
+        def partial(blocks):
             n = 0
             loss = 0.0
             grad = np.zeros(width)
             hess = np.zeros((width, width))
-            with np.errstate(over="ignore", invalid="ignore"):
-                for pdf in batches:
-                    for nb, xb, yb in zip(pdf["n"], pdf["xb"], pdf["yb"]):
-                        x = np.frombuffer(xb, dtype=np.float64).reshape(int(nb), width)
-                        y = np.frombuffer(yb, dtype=np.float64)
-                        m = x @ w
-                        e = np.exp(-np.abs(m))
-                        p = np.where(m >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
-                        loss += float(np.sum(np.maximum(m, 0.0) + np.log1p(e) - y * m))
-                        grad += x.T @ (p - y)
-                        hess += (x * (p * (1.0 - p))[:, None]).T @ x
-                        n += int(nb)
-            yield pd.DataFrame({"n": [n], "sums": [np.concatenate([hess.ravel(), grad, [loss]]).tobytes()]})
-
-        n, sums = _add_partials(self.blocks.mapInPandas(partial, _PARTIAL_SCHEMA), self.partitions)
+            for block in blocks:
+                x, y = block.features(), block.y
+                m = x @ w
+                e = np.exp(-np.abs(m))
+                p = np.where(m >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
+                loss += float(np.sum(np.maximum(m, 0.0) + np.log1p(e) - y * m))
+                grad += x.T @ (p - y)
+                hess += (x * (p * (1.0 - p))[:, None]).T @ x
+                n += len(y)
+            return n, np.concatenate([hess.ravel(), grad, [loss]])
+
+        n, sums = self.sums(partial)
         return n, float(sums[-1]), sums[-1 - width:-1], sums[:-1 - width].reshape(width, width)
 
     def release(self) -> None:

@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.models.blocks import FeatureBlocks, _add_partials
+from fitloom.models.blocks import FeatureBlocks, read_blocks
 from fitloom.models.moments import Moments
 
 
@@ -32,19 +32,16 @@ class JointRows:
 
     def _sums(self, per_block, size: int) -> np.ndarray:
         """Sum of ``per_block(x, y)`` over all blocks: ``x`` features, ``y`` one column per label, NaN for none."""
-        d, width = len(self.features), self.blocks.width
+        d = len(self.features)
 
-        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def partial(blocks):
             total = np.zeros(size)
-            for pdf in batches:
-                for n, xb in zip(pdf["n"], pdf["xb"], strict=True):
-                    rows = np.frombuffer(xb, dtype=np.float64).reshape(int(n), width)
-                    total += per_block(rows[:, :d], rows[:, d:])
-            yield pd.DataFrame({"n": [0], "sums": [total.tobytes()]})
+            for block in blocks:
+                rows = block.features()
+                total += per_block(rows[:, :d], rows[:, d:])
+            return 0, total
 
-        if not self.blocks.n_rows:
-            return np.zeros(size)
-        return _add_partials(self.blocks.blocks.mapInPandas(partial, "n long, sums binary"), self.blocks.partitions)[1]
+        return self.blocks.sums(partial)[1] if self.blocks.n_rows else np.zeros(size)
 
     def moments(self, labels: Sequence[str]) -> list[Moments]:
         """Moments of the rows that have each of the labels."""
@@ -131,13 +128,13 @@ class JointRows:
         at, offset = [self.labels.index(c) for c, _, _ in models], [float(b) for _, _, b in models]
         weights = np.array([w for _, w, _ in models], np.float64).reshape(len(models), d)
 
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for pdf in batches:
-                for n, xb in zip(pdf["n"], pdf["xb"], strict=True):
-                    rows = np.frombuffer(xb, dtype=np.float64).reshape(int(n), width)
-                    for j, c in enumerate(at):
-                        own = rows[~np.isnan(rows[:, d + c])]
-                        if len(own):
-                            yield pd.DataFrame({"model": j, "score": own[:, :d] @ weights[j] + offset[j], "label": own[:, d + c]})
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in read_blocks(batches, width):
+                rows = block.features()
+                for j, c in enumerate(at):
+                    own = rows[~np.isnan(rows[:, d + c])]
+                    if len(own):
+                        yield pa.RecordBatch.from_pydict({"model": np.full(len(own), j, np.int32), "score": own[:, :d] @ weights[j] + offset[j],
+                                                          "label": own[:, d + c].copy()})
 
-        return self.blocks.blocks.mapInPandas(score, "model int, score double, label double")
+        return self.blocks.blocks.mapInArrow(score, "model int, score double, label double")

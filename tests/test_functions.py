@@ -1,7 +1,10 @@
+import hashlib
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from fitloom.functions.draws import key_numbers
 from fitloom.functions.numeric import finite_or_zero, parse_finite, sigmoid, softplus
 from fitloom.sources.mail import BINARY, FINITE, label_quarantine, labeled_rows
 
@@ -40,3 +43,10 @@ def test_dirty_rows_reader(spark):
 def test_parse_finite_rejects_words(spark):
     df = spark.createDataFrame([("NaN",), ("Infinity",), ("12",)], "c string")
     assert [r[0] for r in df.select(parse_finite("c")).collect()] == [None, None, 12.0]
+
+
+def test_key_numbers_are_those_of_the_hash():
+    for prefix in (b"", b"42:199:", b"x" * 50):
+        keys = [str(7**i).encode() for i in range(0, 40, 3)]
+        want = [int(hashlib.md5(prefix + k).hexdigest()[:8], 16) for k in keys]
+        assert key_numbers(prefix, np.array(keys)).tolist() == want

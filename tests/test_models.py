@@ -155,3 +155,17 @@ def test_partial_sums_are_combined_before_they_reach_the_caller(spark, monkeypat
     p = 1 / (1 + np.exp(-x @ w))
     np.testing.assert_allclose(gradient[2], x.T @ (p - y), rtol=1e-9)
     np.testing.assert_allclose(newton[3], (x * (p * (1 - p))[:, None]).T @ x, rtol=1e-9)
+
+
+def test_cached_partitions_stay_small_and_exact(spark, monkeypatch):
+    """Spark may hand a task its whole partition at once, so large ones are dealt out; features come back as they were."""
+    monkeypatch.setattr(blocks, "MOST_BYTES", 100_000)
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("double(id % 700) / 100 as a", "double(xxhash64(id)) / 3 as b", "double(id % 2) as label")
+    with FeatureBlocks(rows, ["a", "b"]) as packed:
+        assert packed.partitions >= 10
+        total = packed.total(lambda x, y: np.array([x[:, 0].sum(), (x[:, 1] > 0).sum(), len(y)]))
+    want = rows.selectExpr("sum(a)", "sum(int(b > 0))", "count(*)").first()
+    np.testing.assert_allclose(total, [float(v) for v in want], rtol=1e-12)
+    few = np.tile([0.1, -0.0, np.nan, 7.0], (500, 1))
+    codes, table = blocks._encode(few)
+    assert len(codes) == few.size and np.frombuffer(table)[np.frombuffer(codes, np.uint8)].tobytes() == few.tobytes()
