@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,12 @@ def test_any_order_and_a_restart_give_the_same_report(spark, scratch):
         assert sorted(map(tuple, read_late_verdicts(spark, out).collect())) == want
 
 
+def test_messages_leave_no_state_behind(spark, sf0001, scratch):
+    """Work per message in the stream would take longer than all the rest, with hundreds of messages a second."""
+    stream_late_verdict_report(spark, sf0001, scratch)
+    assert os.path.isdir(f"{scratch}/_checkpoint/offsets") and not os.path.exists(f"{scratch}/_checkpoint/state")
+
+
 def test_stored_feed(spark, sf0001):
     rows = [tuple(r) for r in read_table(spark, sf0001, "verdict_feed").select(*[c.split()[0] for c in SCHEMA.split(", ")]).collect()]
     assert sorted(map(tuple, stream_late_verdict_report(spark, sf0001).collect())) == expected(rows)
