@@ -55,3 +55,10 @@ def test_trusted_documents_are_bounded(spark):
     again = quality.quality_rules(docs, docs.select("doc_id").repartition(3), most=50)
     ratios = lambda out: sorted((r.doc_id, r.log_ratio, r.kept) for r in out.collect())
     assert ratios(few) == ratios(again)
+
+
+def test_every_trusted_document_counts(spark, monkeypatch):
+    docs, used = spark.range(30_000).selectExpr("id as doc_id", "'some words' as text"), []
+    monkeypatch.setattr(quality, "log_ratios", lambda texts, trusted, buckets: used.append(trusted.count()) or [0.0] * buckets)
+    quality.quality_rules(docs, docs.select("doc_id"), buckets=8)
+    assert abs(used[0] - 15_000) < 1_000
