@@ -7,7 +7,7 @@ task is trained by distributed passes instead; both ways share the trainers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -58,11 +58,11 @@ def _fit(algorithm: str, rows, names: list[str]):
     return newton(rows, names) if algorithm == LBFGS else descend(rows, names, algorithm)
 
 
-def in_one_task(dataset: str, width: int, x: np.ndarray, y: np.ndarray, train: np.ndarray) -> list[tuple]:
+def in_one_task(dataset: str, width: int, x: np.ndarray, y: np.ndarray, train: np.ndarray, algorithms: Sequence[str] = ALGORITHMS) -> list[tuple]:
     """Result rows of one data set: features ``x``, finite labels ``y``, and which rows train."""
     out, names = [], [str(i) for i in range(width)]
     two = np.isin(y, (0.0, 1.0))
-    for algorithm in ALGORITHMS:
+    for algorithm in algorithms:
         own = np.ones_like(two) if algorithm == RIDGE else two
         test = own & ~train
         figures = {"holdout_rows": int(test.sum()), "n_variables": width}

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import os
 import warnings
 from dataclasses import replace
+from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.draws import key_numbers
 from fitloom.models.gradient import ADAGRAD, SGD, SGD_SETTINGS, fit_logistic
-from fitloom.models.lbfgs import fit_lbfgs
+from fitloom.models.lbfgs import LBFGS, fit_lbfgs
 from fitloom.models.linear import LinearModel
-from fitloom.models.ridge import fit_ridge
+from fitloom.models.ridge import RIDGE, fit_ridge
 from fitloom.operators.split import split_bucket
+from fitloom.plans.dataset_experiments import _NAMES, RESULT, TASK_CELLS, _row, in_one_task
 from fitloom.plans.experiment import aic, run_experiment
-from fitloom.sources.mail import BINARY, FEATURES, FINITE, labeled_rows
-from fitloom.sources.tables import new_work_dir, read_table
+from fitloom.plans.report import _exists, evaluation_lines, write_small
+from fitloom.sources.mail import BINARY, FEATURES, FINITE, labeled_rows, with_numbers
+from fitloom.sources.tables import checkpointed, new_work_dir, read_table
 
 
 def _training_rows(spark: SparkSession, data_dir: str, domain: str, seed: int = 42, train_percent: int = 70) -> DataFrame:
@@ -172,6 +179,38 @@ def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(read_table(spark, data_dir, "run_requests"))
 
 
+RUN = "request_id bigint, algorithm string, holdout_rows bigint, auc double, rmse double, error string"
+#: Requests whose runs are trained together; a stop loses no more than these.
+TOGETHER = 500
+_BINARY_FIGURES = ["n_correct", "n_incorrect", "hit_rate", "auc"]
+REPORTED = {SGD: _BINARY_FIGURES, LBFGS: _BINARY_FIGURES, ADAGRAD: [*_BINARY_FIGURES, "aic"], RIDGE: ["rmse", "r2_train"]}
+
+
+def train_requests(asked: DataFrame, mail: DataFrame) -> DataFrame:
+    """Evaluation and weights, or an ``error``, of each request in ``asked``, whose data sets each fit into a task.
+
+    A task receives a data set once and trains all runs that ask for it.
+    """
+    own = mail.join(F.broadcast(asked.select(F.col("dataset").alias("source_file")).distinct()), "source_file", "left_semi")
+    rows = with_numbers(own).where("y is not null").select(F.col("source_file").alias("dataset"), F.col("row_id").cast("string").alias("key"), "x", "y")
+
+    def run(key: tuple, data: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(data["x"]).astype(np.float64) if len(data) else np.zeros((0, len(FEATURES)))
+        y, keys, found = data["y"].to_numpy(np.float64), np.array([k.encode() for k in data["key"]], "S"), []
+        for r in runs.itertuples():
+            error = "ValueError: no training rows"
+            try:
+                train = key_numbers(f"{r.split_seed}:".encode(), keys) % 100 < r.train_percent if len(data) else np.zeros(0, bool)
+                (result,) = in_one_task(key[0], len(FEATURES), x, y, train, [r.algorithm])
+                error = error if result[_NAMES.index("weights")] is None else None
+            except ValueError as problem:  # the request's own fault
+                result, error = _row(key[0], r.algorithm), f"{type(problem).__name__}: {problem}"[:1000]
+            found.append((r.request_id, error, *result))
+        return pd.DataFrame(found, columns=["request_id", "error", *_NAMES]).astype(object)
+
+    return rows.groupBy("dataset").cogroup(asked.groupBy("dataset")).applyInPandas(run, f"request_id bigint, error string, {RESULT}")
+
+
 def run_requests(spark: SparkSession, requests: DataFrame, mail: DataFrame, base_dir: str) -> DataFrame:
     """Run every accepted request; write its report (when it names one) under ``base_dir/request_<id>``.
 
@@ -179,39 +218,53 @@ def run_requests(spark: SparkSession, requests: DataFrame, mail: DataFrame, base
     figures, or what is wrong with the request) under ``base_dir/_done``.  A run that
     fails does not keep the others from running.  On a restart, requests with a record
     are skipped, so finished runs are not redone; a run interrupted before
-    its record is written is simply run again, and its report folder,
-    which Spark commits only when a write succeeds, is replaced.  Requests
-    run one after another; each run is itself a set of distributed jobs.
+    its record is written is simply run again, and its report is replaced.
+    Runs on data sets that fit into a task are trained side by side, ``TOGETHER`` at
+    a time; those on larger ones follow one after another, each as distributed jobs.
     Returns one row per accepted request with its evaluation figures.
     """
-    from fitloom.plans.report import _exists
-
     checked = validate_requests(requests).join(
         requests.select("request_id", "dataset", "train_share", "evaluation_file"), "request_id"
     )
-    schema = "request_id bigint, algorithm string, holdout_rows bigint, auc double, rmse double, error string"
     done_dir = os.path.join(base_dir, "_done")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(os.path.join(done_dir, "request_none"))
+    write_small(spark, os.path.join(done_dir, "request_none"), "run.json", [])
+
+    def report_folder(r) -> str | None:
+        return os.path.join(base_dir, f"request_{r.request_id}", r.evaluation_file) if r.evaluation_file else None
+
+    def record(r, figures: dict, error: str | None) -> None:
+        known = {"request_id": r.request_id, "algorithm": r.algorithm, "error": error} | {k: figures.get(k) for k in ("holdout_rows", "auc", "rmse")}
+        write_small(spark, os.path.join(done_dir, f"request_{r.request_id}"), "run.json", [json.dumps(known)])
+
     # One partition of requests at a time comes to the driver.
-    for r in checked.where("accepted").orderBy("request_id").toLocalIterator():
-        record = os.path.join(done_dir, f"request_{r.request_id}")
-        if _exists(spark, record):
-            continue
-        report = os.path.join(base_dir, f"request_{r.request_id}", r.evaluation_file) if r.evaluation_file else None
-        try:
-            res = run_experiment(
-                spark, mail, r.algorithm, dataset=r.dataset, seed=int(r.split_seed),
-                train_percent=int(round(float(r.train_share) * 100)), report_path=report, overwrite=True,
-            )
-            e, error = res.evaluation.first().asDict(), None
-        except (ValueError, AnalysisException, IllegalArgumentException) as problem:  # the request's own fault
-            e, error = {}, f"{type(problem).__name__}: {problem}"[:1000]
-        except Exception as problem:  # perhaps a lost executor: no record, so that the next start tries again
-            warnings.warn(f"request {r.request_id} did not finish: {problem}"[:1000], stacklevel=2)
-            continue
-        row = (int(r.request_id), r.algorithm, e.get("holdout_rows"), e.get("auc"), e.get("rmse"), error)
-        spark.createDataFrame([row], schema).write.mode("overwrite").parquet(record)
-    return spark.read.schema(schema).parquet(os.path.join(done_dir, "request_*"))
+    waiting = (r for r in checked.where("accepted").orderBy("request_id").toLocalIterator()
+               if not _exists(spark, os.path.join(done_dir, f"request_{r.request_id}", "run.json")))
+    while some := list(islice(waiting, TOGETHER)):
+        asked = spark.createDataFrame(
+            [(r.request_id, r.algorithm, r.dataset, int(r.split_seed), int(round(float(r.train_share) * 100))) for r in some],
+            "request_id bigint, algorithm string, dataset string, split_seed int, train_percent int")
+        sizes = mail.groupBy(F.col("source_file").alias("dataset")).count().where(F.col("count") * len(FEATURES) > TASK_CELLS)
+        large = {r.dataset for r in sizes.join(F.broadcast(asked.select("dataset").distinct()), "dataset", "left_semi").collect()}
+        by_id = {r.request_id: r for r in some}
+        trained = train_requests(asked.where(~F.col("dataset").isin(*large)) if large else asked, mail)
+        lines = evaluation_lines("features", REPORTED)
+        for t in checkpointed(trained.withColumn("features", F.lit(FEATURES)).withColumn("lines", lines).drop("features", "weights", "loss_history")).toLocalIterator():
+            r = by_id[t.request_id]
+            if report_folder(r) and not t.error:
+                write_small(spark, report_folder(r), "part-00000.txt", t.lines)
+            record(r, {} if t.error else t.asDict(), t.error)
+        for r in (r for r in some if r.dataset in large):
+            try:
+                res = run_experiment(
+                    spark, mail, r.algorithm, dataset=r.dataset, seed=int(r.split_seed),
+                    train_percent=int(round(float(r.train_share) * 100)), report_path=report_folder(r), overwrite=True,
+                )
+                record(r, res.evaluation.first().asDict(), None)
+            except (ValueError, AnalysisException, IllegalArgumentException) as problem:  # the request's own fault
+                record(r, {}, f"{type(problem).__name__}: {problem}"[:1000])
+            except Exception as problem:  # perhaps a lost executor: no record, so that the next start tries again
+                warnings.warn(f"request {r.request_id} did not finish: {problem}"[:1000], stacklevel=2)
+    return spark.read.schema(RUN).json(os.path.join(done_dir, "request_*"))
 
 
 def run_requested_experiments(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:

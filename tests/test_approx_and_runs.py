@@ -3,8 +3,9 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from fitloom.plans import inbox_jobs, mail_jobs
+from fitloom.plans import inbox_jobs, mail_jobs, model_jobs
 from fitloom.plans.model_jobs import run_requests
+from fitloom.plans.report import read_report
 from fitloom.sources.mail import FEATURES, FINITE, labeled_rows
 from fitloom.sources.tables import read_table
 
@@ -62,3 +63,26 @@ def test_requested_runs_resume_without_redoing(spark, sf0001, scratch):
     again = sorted(tuple(r) for r in run_requests(spark, requests, mail, base).collect())
     assert again == first
     assert os.path.getmtime(os.path.join(base, "_done", "request_1")) == stamp
+
+
+def test_requested_runs_are_trained_together(spark, sf0001, scratch, monkeypatch):
+    """Side by side, runs give the figures and reports that they give one after another."""
+    mail = read_table(spark, sf0001, "mail_rows")
+    file = mail.first().source_file
+    # Made-up run requests.
+    requests = spark.createDataFrame([(i, file, a, "out.txt", 7, 0.7) for i, a in enumerate(["logit-lbfgs", "linear-ridge"])],
+                                     "request_id bigint, dataset string, algorithm string, evaluation_file string, split_seed int, train_share double")
+    found = []
+    for cells in (0, model_jobs.TASK_CELLS):
+        monkeypatch.setattr(model_jobs, "TASK_CELLS", cells)
+        if cells:
+            monkeypatch.setattr(model_jobs, "run_experiment", None)
+        runs = sorted(map(tuple, run_requests(spark, requests, mail, f"{scratch}/{cells}").collect()))
+        reports = [[x.line for x in read_report(spark, f"{scratch}/{cells}/request_{i}/out.txt").orderBy("line_no").collect()] for i in (0, 1)]
+        found.append((runs, reports))
+    (a, reports_a), (b, reports_b) = found
+    for x, y in zip(a, b, strict=True):
+        assert x[:3] == y[:3] and x[5] is y[5] is None
+        np.testing.assert_allclose([v or 0 for v in x[3:5]], [v or 0 for v in y[3:5]], rtol=1e-6)
+    for x, y in zip(reports_a, reports_b, strict=True):
+        assert [line[:20] for line in x] == [line[:20] for line in y] and len(x) > 57
