@@ -70,3 +70,11 @@ def test_auc_running_sums_are_partitioned(spark, sf001):
     per_score = [w for w in windows if "_s#" in w]
     # The running sum over distinct scores is partitioned by score bucket, never global.
     assert per_score and all("windowspecdefinition(_b#" in w for w in per_score)
+
+
+def test_repeated_rows_are_grouped_without_their_cells(spark, sf0001):
+    """Grouping sorts its input, so whole rows would take many times the memory."""
+    report = mail_jobs.duplicate_rows_report(spark, sf0001)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    (grouping,) = [line for line in plan.split("\n") if "Aggregate [" in line]
+    assert "fingerprint#" in grouping and "xxhash64" not in grouping and "w00#" not in grouping
