@@ -6,11 +6,13 @@ aggregate each time, every pass pays for analysis, optimisation and code
 generation of a wide plan (about a second), whatever the data size.  Here
 the rows are converted once: each Arrow batch of a partition becomes one
 row-major block (rows x features) plus its labels, and the blocks are
-persisted.  Features of few different values are kept as one or two bytes
-each, with a table of the values, because every pass hands all blocks to
-Python.  A pass is then a tiny ``mapInArrow`` plan: every task runs
-two matrix-vector products per block with NumPy and returns one partial
-sum for its partition.  Spark may hand a task its whole partition at once, so
+persisted.  Features that are short decimal numbers are kept as whole numbers
+of two bytes and their unit, without the zeros if there are many, and the few
+values that this does not suit as they are; other features of few different values are kept as places in a table of the values.  Every pass hands all
+blocks to Python, which takes longer than the arithmetic, so their size counts.
+All features come back exactly as they were.  A pass is then a tiny ``mapInArrow`` plan: every task decodes
+a piece that fits the processor's cache at a time, runs two matrix-vector
+products on it with NumPy and returns one partial sum for its partition.  Spark may hand a task its whole partition at once, so
 partitions are kept small.  The partials are added up in a tree whose root is
 the driver: tasks combine them until at most ``FAN_IN`` are left, so what
 the driver receives does not grow with the data.  Blocks persist in memory and on disk, and a lost executor's
@@ -34,7 +36,13 @@ from fitloom.functions.draws import key_numbers
 FAN_IN = 64
 
 #: Stored bytes of a partition at most, or of one block if that is larger.
-MOST_BYTES = 48 << 20
+MOST_BYTES = 24 << 20
+
+#: Features that are decoded at once: 512 KB, which stay in the cache while they are used.
+PIECE = 1 << 16
+
+#: Parts of 1 that features may be counted in.
+UNITS = (1.0, 10.0, 100.0, 1000.0, 10000.0)
 
 _PARTIAL_SCHEMA = "n long, sums binary"
 
@@ -47,27 +55,91 @@ def _encode(x: np.ndarray) -> tuple[bytes, bytes]:
     return at.astype(np.uint8 if len(values) <= 256 else np.uint16).tobytes(), values.tobytes()
 
 
+def _count_units(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features as whole numbers of two bytes, how many of them make 1 in each column, and which features that does not give back.
+
+    Columns for which those would be over a twentieth have 0 for the unit.
+    """
+    counts, units, missed = np.zeros(x.shape, np.int16), np.zeros(x.shape[1]), np.zeros(x.shape, bool)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for unit in UNITS:
+            left = np.flatnonzero(units == 0)
+            part = x[:, left]
+            whole = np.rint(part * unit)
+            # A negative zero would lose its sign.
+            fits = (np.abs(whole) < 1 << 15) & (whole / unit == part) & ((whole != 0) | ~np.signbit(part))
+            good = 20 * np.count_nonzero(~fits, axis=0) <= len(x)
+            found = left[good]
+            counts[:, found], units[found], missed[:, found] = np.where(fits, whole, 0)[:, good], unit, ~fits[:, good]
+            if good.all():
+                break
+    return counts, units, missed
+
+
+def _pack_features(x: np.ndarray) -> dict[str, list[bytes]]:
+    """The columns of a stored block that hold its features."""
+    counts, units, missed = _count_units(x)
+    if 2 * np.count_nonzero(units) < len(units):
+        counts, units, missed = counts[:, :0], np.zeros(len(units)), missed[:0]
+    rest, table = _encode(x[:, units == 0]) if not units.all() else (b"", b"")
+    there = counts != 0
+    sparse = 8 * np.count_nonzero(there) < 7 * there.size  # a bit for each feature saves two bytes for each zero
+    return {"zb": [np.packbits(there).tobytes() if sparse else b""], "cb": [(counts[there] if sparse else counts).tobytes()],
+            "ub": [units.tobytes()], "mb": [np.flatnonzero(missed).tobytes() + (x[missed] if missed.size else x[:0]).tobytes()],
+            "xb": [rest], "tb": [table]}
+
+
 class Block:
     """Some rows: labels ``y``, and the features, which are decoded when asked for."""
 
-    def __init__(self, n: int, width: int, features: pa.Buffer, table: pa.Buffer, labels: pa.Buffer, keys: pa.Buffer | None):
+    def __init__(self, n: int, width: int, there: pa.Buffer, counts: pa.Buffer, units: pa.Buffer, missed: pa.Buffer, rest: pa.Buffer,
+                 table: pa.Buffer, labels: pa.Buffer, keys: pa.Buffer | None):
         self.table, self.y = np.frombuffer(table, np.float64), np.frombuffer(labels, np.float64)
+        units = np.frombuffer(units, np.float64)
+        counts = np.frombuffer(counts, np.int16)
+        if there.size:
+            nonzero, counts = counts, np.zeros(n * width, np.int16)
+            counts[np.flatnonzero(np.unpackbits(np.frombuffer(there, np.uint8), count=n * width).view(bool))] = nonzero
+        self.counts = counts.reshape(n, width) if len(counts) else None
+        k = missed.size // 16
+        self.missed, self.as_given = np.divmod(np.frombuffer(missed, np.int64, k), width), np.frombuffer(missed, np.float64)[k:]
+        self.others, self.units = np.flatnonzero(units == 0), np.where(units == 0, 1.0, units)
         kind = np.float64 if not len(self.table) else np.uint8 if len(self.table) <= 256 else np.uint16
-        self.codes = np.frombuffer(features, kind).reshape(n, width)
+        self.codes = np.frombuffer(rest, kind).reshape(n, len(self.others))
         self.keys = None if keys is None else np.frombuffer(keys, f"S{keys.size // n}")
 
-    def features(self, rows: np.ndarray | None = None) -> np.ndarray:
-        codes = self.codes if rows is None else self.codes[rows]
-        return self.table.take(codes) if len(self.table) else codes
+    def features(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Features of all rows, or of those at the different places ``rows``."""
+        codes = self.codes[rows]
+        rest = self.table.take(codes) if len(self.table) else codes
+        if self.counts is None:
+            return rest
+        x = self.counts[rows].astype(np.float64)
+        x /= self.units
+        if len(self.others):
+            x[:, self.others] = rest
+        if len(self.as_given):
+            place = np.full(len(self.y), -1)
+            place[rows] = np.arange(len(x))
+            at = place[self.missed[0]]
+            x[at[at >= 0], self.missed[1][at >= 0]] = self.as_given[at >= 0]
+        return x
+
+    def pieces(self, rows: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Features and labels of all rows, or of those at the places ``rows``, a few at a time."""
+        step = max(1, PIECE // len(self.units))
+        for start in range(0, len(self.y if rows is None else rows), step):
+            some = slice(start, start + step) if rows is None else rows[start:start + step]
+            yield self.features(some), self.y[some]
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
     """The blocks of a partition, for functions that ``mapInArrow`` runs."""
     for batch in batches:
-        n, *parts = (batch.column(name) for name in ("n", "xb", "tb", "yb", *(["kb"] if "kb" in batch.schema.names else [])))
+        n, *parts = (batch.column(name) for name in ("n", "zb", "cb", "ub", "mb", "xb", "tb", "yb", *(["kb"] if "kb" in batch.schema.names else [])))
         for i in range(batch.num_rows):
-            features, table, labels, *keys = (part[i].as_buffer() for part in parts)
-            yield Block(n[i].as_py(), width, features, table, labels, keys[0] if keys else None)
+            *features, labels = (part[i].as_buffer() for part in parts[:7])
+            yield Block(n[i].as_py(), width, *features, labels, parts[7][i].as_buffer() if len(parts) > 7 else None)
 
 
 def partial_sums(n: int, sums: np.ndarray) -> pa.RecordBatch:
@@ -135,17 +207,17 @@ class FeatureBlocks:
 
         def pack(batches):
             for pdf in batches:
-                for start in range(0, len(pdf), rows_per_block):
-                    part = pdf.iloc[start:start + rows_per_block]
+                step = -(-len(pdf) // max(1, -(-len(pdf) // rows_per_block)))  # blocks of equal size
+                for start in range(0, len(pdf), max(1, step)):
+                    part = pdf.iloc[start:start + step]
                     x = np.stack(part["x"]).astype(np.float64) if whole else np.ascontiguousarray(part[xcols].to_numpy(dtype=np.float64))
                     if x.shape[1] != width:
                         raise ValueError(f"{width} features expected, not {x.shape[1]}")
                     y = part["y"].to_numpy(dtype=np.float64)
-                    features, table = _encode(x)
-                    block = {"n": [len(y)], "xb": [features], "tb": [table], "yb": [y.tobytes()]}
+                    block = {"n": [len(y)]} | _pack_features(x) | {"yb": [y.tobytes()]}
                     yield pd.DataFrame(block | ({"kb": [np.array([k.encode() for k in part["k"]]).tobytes()]} if keyed else {}))
 
-        blocks = src.mapInPandas(pack, "n long, xb binary, tb binary, yb binary" + (", kb binary" if keyed else "")).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = src.mapInPandas(pack, "n long, zb binary, cb binary, ub binary, mb binary, xb binary, tb binary, yb binary" + (", kb binary" if keyed else "")).persist(StorageLevel.MEMORY_AND_DISK)
         size = sum((F.length(c) for c in blocks.columns[1:]), F.lit(0)).cast("long")
         self.n_rows, stored = map(int, blocks.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(size), F.lit(0))).first())
         # Every pass pays a fixed cost per task, and each task moves its blocks to a
@@ -194,7 +266,8 @@ class FeatureBlocks:
         def partial(blocks):
             n, total = 0, np.zeros(len(w) + 1)
             for block in blocks:
-                total += _loss_and_gradient(block.features(), block.y, w, b)
+                for x, y in block.pieces():
+                    total += _loss_and_gradient(x, y, w, b)
                 n += len(block.y)
             return n, total
 
@@ -212,7 +285,8 @@ class FeatureBlocks:
             n, total = 0, np.zeros(len(w) + 1)
             for block in blocks:
                 own = np.flatnonzero(key_numbers(prefix, block.keys) % 100 < percent)
-                total += _loss_and_gradient(block.features(own), block.y[own], w, 0.0)
+                for x, y in block.pieces(own):
+                    total += _loss_and_gradient(x, y, w, 0.0)
                 n += len(own)
             return n, total
 
@@ -233,14 +307,14 @@ class FeatureBlocks:
             loss = 0.0
             grad = np.zeros(width)
             hess = np.zeros((width, width))
-            for block in blocks:
-                x, y = block.features(), block.y
+            for x, y in (piece for block in blocks for piece in block.pieces()):
                 m = x @ w
                 e = np.exp(-np.abs(m))
                 p = np.where(m >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
                 loss += float(np.sum(np.maximum(m, 0.0) + np.log1p(e) - y * m))
                 grad += x.T @ (p - y)
-                hess += (x * (p * (1.0 - p))[:, None]).T @ x
+                scaled = x * np.sqrt(p * (1.0 - p))[:, None]
+                hess += scaled.T @ scaled  # of one matrix with itself: half the work
                 n += len(y)
             return n, np.concatenate([hess.ravel(), grad, [loss]])
 

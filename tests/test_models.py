@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fitloom.models import blocks
@@ -169,3 +170,22 @@ def test_cached_partitions_stay_small_and_exact(spark, monkeypatch):
     few = np.tile([0.1, -0.0, np.nan, 7.0], (500, 1))
     codes, table = blocks._encode(few)
     assert len(codes) == few.size and np.frombuffer(table)[np.frombuffer(codes, np.uint8)].tobytes() == few.tobytes()
+
+
+def _block(x):
+    stored = {name: pa.py_buffer(value) for name, (value,) in blocks._pack_features(x).items()}
+    return blocks.Block(*x.shape, *(stored[c] for c in ("zb", "cb", "ub", "mb", "xb", "tb")), pa.py_buffer(np.zeros(len(x)).tobytes()), None), stored
+
+
+def test_short_decimals_are_stored_in_few_bytes_and_come_back_exactly():
+    rng = np.random.default_rng(8)
+    x = np.where(rng.random((3000, 20)) < 0.3, rng.integers(1, 900, (3000, 20)) / 100, 0.0)  # made-up word rates
+    x[:, 3], x[:, 4], x[:, 5] = rng.normal(size=3000), rng.integers(0, 40_000, 3000) / 1000, np.nan
+    x[7, 6], x[8, 7], x[9, 8] = -0.0, 1e300, -3.25
+    block, stored = _block(x)
+    assert sum(s.size for s in stored.values()) < 2 * x.size  # plain numbers take 8 bytes each
+    assert block.features().tobytes() == x.tobytes()
+    assert block.features(np.array([9, 7])).tobytes() == x[[9, 7]].tobytes()
+    assert np.concatenate([part for part, _ in block.pieces()]).tobytes() == x.tobytes()
+    for other in (rng.normal(size=(40, 3)), rng.integers(1, 9, (40, 3)) / 8, np.zeros((5, 2)), np.array([[np.inf, -np.inf]])):
+        assert _block(other)[0].features().tobytes() == other.tobytes()
