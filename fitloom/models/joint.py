@@ -68,11 +68,13 @@ class JointRows:
         found = self._sums(scatter, len(at) * k * k).reshape(len(at), k, k)
         return [Moments(int(t[0]), m, s) for t, m, s in zip(total, means, found, strict=True)]
 
-    def fit_logistic(self, models: Sequence[tuple[str, float]], max_iter: int = 200, tol: float = 1e-10) -> tuple[np.ndarray, np.ndarray]:
+    def fit_logistic(self, models: Sequence[tuple[str, float]], max_iter: int = 200, tol: float = 1e-10,
+                     start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Weights of each model, a pair of label column and penalty, and its number of rows.
 
         Weights minimise the summed logistic loss plus ``penalty / 2 * |w|^2``, without
-        intercept, by Newton steps that are halved while they do not help.
+        intercept, by Newton steps that are halved while they do not help.  ``start`` has
+        weights to begin with, one row per model; good ones save passes.
         """
         d, m = len(self.features), len(models)
         at, penalty = [self.labels.index(c) for c, _ in models], np.array([p for _, p in models])
@@ -87,7 +89,8 @@ class JointRows:
                         margin = xs @ weights[j]
                         e = np.exp(-np.abs(margin))
                         p = np.where(margin >= 0, 1, e) / (1 + e)
-                        out[j, : d * d] = ((xs * (p * (1 - p))[:, None]).T @ xs).ravel()
+                        scaled = xs * np.sqrt(p * (1 - p))[:, None]
+                        out[j, : d * d] = (scaled.T @ scaled).ravel()  # of one matrix with itself: half the work
                         out[j, d * d : -2] = xs.T @ (p - ys)
                         out[j, -2:] = np.sum(np.maximum(margin, 0) + np.log1p(e) - ys * margin), len(ys)
                 return out.ravel()
@@ -97,8 +100,9 @@ class JointRows:
             loss = total[:, -2] + penalty / 2 * (weights**2).sum(1)
             return loss, total[:, d * d : -2] + penalty[:, None] * weights, hessian, total[:, -1].astype(int)
 
-        w, live = np.zeros((m, d)), list(range(m))
+        w, live = np.zeros((m, d)) if start is None else np.array(start, np.float64), list(range(m))
         loss, gradient, hessian, n = terms(w, live)
+        w[n == 0] = 0
         live = [j for j in live if n[j]]
         step, size = np.zeros((m, d)), np.ones(m)
         for j in live:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,10 @@ def cross_validate(rows: DataFrame, features: list[str], fold: str, folds: int,
                    features, [*columns[0], *columns[1], "every"]) as joint:
         fits = [(c, k) for c in candidates for k in range(folds)]
         logit = [(f"outside_{k}", penalty) for (kind, penalty), k in fits if kind == LOGIT]
-        weights = iter(joint.fit_logistic(logit)[0]) if logit else iter(())
+        # Models of all rows come first: those that lack a fold lie near them.
+        penalties = sorted({penalty for _, penalty in logit})
+        whole = dict(zip(penalties, joint.fit_logistic([("every", p) for p in penalties])[0])) if logit else {}
+        weights = iter(joint.fit_logistic(logit, start=np.array([whole[p] for _, p in logit]))[0]) if logit else iter(())
         parts = joint.moments(columns[1])
         models = []
         for (kind, penalty), k in fits:
@@ -57,7 +61,7 @@ def cross_validate(rows: DataFrame, features: list[str], fold: str, folds: int,
         total = sum(parts[1:], parts[0])
         model = None
         if total.n:
-            w, b, r2 = (joint.fit_logistic([("every", penalty)])[0][0], None, None) if kind == LOGIT else solve_ridge(total, penalty)
+            w, b, r2 = (whole[penalty], None, None) if kind == LOGIT else solve_ridge(total, penalty)
             model = LinearModel(kind, list(features), [float(v) for v in w], b, n_train=total.n, r2_train=r2, extra={"penalty": penalty})
     result = [(*row, i == best) for i, row in enumerate(table)]
     return spark.createDataFrame(result, "algorithm string, penalty double, mean_auc double, chosen boolean"), model

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fitloom.models.joint import JointRows
 from fitloom.models.moments import Moments, solve_ridge
 from fitloom.models.ridge import fit_ridge
 from fitloom.plans import selection_jobs
@@ -56,6 +57,26 @@ def test_cross_validation_equals_separate_fits(spark):
     assert model.features == ["a.b", "b", "c"] and model.weights == pytest.approx(list(whole), rel=1e-6)
 
 
+def test_models_of_folds_start_from_those_of_all_rows(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(600, 3))
+    y = (x @ [3.0, -2.0, 1.0] + rng.normal(size=600) > 0).astype(float)
+    rows = spark.createDataFrame([(*map(float, a), float(b), float(b) if i % 5 else None, None) for i, (a, b) in enumerate(zip(x, y))],
+                                 "a double, b double, c double, every double, most double, none double")
+    passes, sums = [], JointRows._sums
+    monkeypatch.setattr(JointRows, "_sums", lambda self, *a: passes.append(1) or sums(self, *a))
+    with JointRows(rows, ["a", "b", "c"], ["every", "most", "none"]) as joint:
+        whole, _ = joint.fit_logistic([("every", 0.23)])
+        before = len(passes)
+        models = [("most", 0.23), ("none", 0.23)]
+        near, n = joint.fit_logistic(models, start=np.vstack([whole, whole]))
+        warm = len(passes) - before
+        cold, _ = joint.fit_logistic(models)
+    assert warm < len(passes) - before - warm and list(n) == [480, 0]
+    np.testing.assert_allclose(near, cold, rtol=1e-9)
+    assert near[0] == pytest.approx(newton(x[np.arange(600) % 5 > 0], y[np.arange(600) % 5 > 0], 0.23)) and not near[1].any()
+
+
 def test_moments_add_up_and_solve_ridge(spark):
     rng = np.random.default_rng(9)
     x, y = rng.normal(size=(90, 3)) + 50, rng.normal(size=90)
