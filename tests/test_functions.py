@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import key_numbers
-from fitloom.functions.numeric import finite_or_zero, parse_finite, sigmoid, softplus
+from fitloom.functions.numeric import finite_or_zero, finite_or_zero_array, parse_finite, sigmoid, softplus
 from fitloom.sources.mail import BINARY, FINITE, label_quarantine, labeled_rows
 
 
@@ -18,6 +18,18 @@ def test_cell_coercion(spark):
                    0.0, 0.0, 0.5, 7.0, 0.03, 0.0]
 
 
+def test_cells_of_a_row_are_parsed_together_as_each_alone(spark):
+    cells = [" 1.5 ", "1d", "2f", "0x1p3", "\t1.5", "1.5\n", "NaN", "-inf", "1e999", "9" * 400, "1e3", "-0", "1,5", "1 2", "abc", "", None]
+    df = spark.createDataFrame([(a, b) for a in cells for b in cells], "a string, `b c` string")
+    for r in df.select(finite_or_zero("a"), finite_or_zero("`b c`"), finite_or_zero_array(["a", "b c"])).collect():
+        assert repr(list(r[:2])) == repr(r[2])  # a negative zero keeps its sign
+    # One cast for a row instead of some for each column, which make code that Java does not compile.
+    names = [f"c{i}" for i in range(40)]
+    mail = spark.range(3).select(F.col("id").alias("row_id"), F.lit("1").alias("label"), *[F.col("id").cast("string").alias(c) for c in names])
+    plan = labeled_rows(mail, FINITE, features=names)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("try_cast") < len(names)
+
+
 def test_softplus_and_sigmoid_stay_finite(spark):
     df = spark.createDataFrame([(1000.0,), (-1000.0,), (0.0,), (30.0,)], "m double")
     rows = df.select(softplus(F.col("m")).alias("sp"), sigmoid(F.col("m")).alias("s")).collect()
