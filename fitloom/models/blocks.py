@@ -9,11 +9,11 @@ row-major block (rows x features) plus its labels, and the blocks are
 persisted.  Features that are short decimal numbers are kept as whole numbers
 of two bytes and their unit, without the zeros if there are many, and the few
 values that this does not suit as they are; other features of few different values are kept as places in a table of the values.  Every pass hands all
-blocks to Python, which takes longer than the arithmetic, so their size counts.
-All features come back exactly as they were.  A pass is then a tiny ``mapInArrow`` plan: every task decodes
+blocks to Python, so their size counts.
+All features come back exactly as they were.  The blocks are an RDD of byte strings, which Spark hands to Python as they are, one block
+after another; rows of a cached table are converted in every pass, which takes longer than the arithmetic.  Every task decodes
 a piece that fits the processor's cache at a time, runs two matrix-vector
-products on it with NumPy and returns one partial sum for its partition.  Spark may hand a task its whole partition at once, so
-partitions are kept small.  The partials are added up in a tree whose root is
+products on it with NumPy and returns one partial sum for its partition.  The partials are added up in a tree whose root is
 the driver: tasks combine them until at most ``FAN_IN`` are left, so what
 the driver receives does not grow with the data.  Blocks persist in memory and on disk, and a lost executor's
 blocks are rebuilt from their lineage (scan and projection).
@@ -21,12 +21,13 @@ blocks are rebuilt from their lineage (scan and projection).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from fitloom.functions.draws import key_numbers
 FAN_IN = 64
 
 #: Stored bytes of a partition at most, or of one block if that is larger.
-MOST_BYTES = 24 << 20
+MOST_BYTES = 32 << 20
 
 #: Features that are decoded at once: 512 KB, which stay in the cache while they are used.
 PIECE = 1 << 16
@@ -44,7 +45,8 @@ PIECE = 1 << 16
 #: Parts of 1 that features may be counted in.
 UNITS = (1.0, 10.0, 100.0, 1000.0, 10000.0)
 
-_PARTIAL_SCHEMA = "n long, sums binary"
+#: What a stored block consists of: number of rows, six parts of the features, labels and, if asked for, keys.
+_STORED = "n long, zb binary, cb binary, ub binary, mb binary, xb binary, tb binary, yb binary"
 
 
 def _encode(x: np.ndarray) -> tuple[bytes, bytes]:
@@ -96,11 +98,7 @@ class Block:
                  table: pa.Buffer, labels: pa.Buffer, keys: pa.Buffer | None):
         self.table, self.y = np.frombuffer(table, np.float64), np.frombuffer(labels, np.float64)
         units = np.frombuffer(units, np.float64)
-        counts = np.frombuffer(counts, np.int16)
-        if there.size:
-            nonzero, counts = counts, np.zeros(n * width, np.int16)
-            counts[np.flatnonzero(np.unpackbits(np.frombuffer(there, np.uint8), count=n * width).view(bool))] = nonzero
-        self.counts = counts.reshape(n, width) if len(counts) else None
+        self.there, self.stored = np.frombuffer(there, np.uint8), np.frombuffer(counts, np.int16)
         k = missed.size // 16
         self.missed, self.as_given = np.divmod(np.frombuffer(missed, np.int64, k), width), np.frombuffer(missed, np.float64)[k:]
         self.others, self.units = np.flatnonzero(units == 0), np.where(units == 0, 1.0, units)
@@ -108,16 +106,28 @@ class Block:
         self.codes = np.frombuffer(rest, kind).reshape(n, len(self.others))
         self.keys = None if keys is None else np.frombuffer(keys, f"S{keys.size // n}")
 
+    @cached_property
+    def counts(self) -> np.ndarray | None:
+        """Whole numbers of all rows, if features are stored so."""
+        counts, shape = self.stored, (len(self.y), len(self.units))
+        if len(self.there):
+            counts = np.zeros(shape[0] * shape[1], np.int16)
+            counts[np.flatnonzero(np.unpackbits(self.there, count=len(counts)).view(bool))] = self.stored
+        return counts.reshape(shape) if len(counts) else None
+
+    def _others(self, rows: np.ndarray | slice) -> np.ndarray:
+        """Features that are not stored as whole numbers."""
+        codes = self.codes[rows]
+        return self.table.take(codes) if len(self.table) else codes
+
     def features(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Features of all rows, or of those at the different places ``rows``."""
-        codes = self.codes[rows]
-        rest = self.table.take(codes) if len(self.table) else codes
         if self.counts is None:
-            return rest
+            return self._others(rows)
         x = self.counts[rows].astype(np.float64)
         x /= self.units
         if len(self.others):
-            x[:, self.others] = rest
+            x[:, self.others] = self._others(rows)
         if len(self.as_given):
             place = np.full(len(self.y), -1)
             place[rows] = np.arange(len(x))
@@ -127,43 +137,58 @@ class Block:
 
     def pieces(self, rows: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Features and labels of all rows, or of those at the places ``rows``, a few at a time."""
-        step = max(1, PIECE // len(self.units))
-        for start in range(0, len(self.y if rows is None else rows), step):
-            some = slice(start, start + step) if rows is None else rows[start:start + step]
-            yield self.features(some), self.y[some]
+        width = len(self.units)
+        step = max(8, PIECE // width // 8 * 8)  # the bits of eight rows fill whole bytes
+        if rows is not None or not len(self.there):
+            for start in range(0, len(self.y if rows is None else rows), step):
+                some = slice(start, start + step) if rows is None else rows[start:start + step]
+                yield self.features(some), self.y[some]
+            return
+        used = 0
+        for start in range(0, len(self.y), step):
+            some, y = slice(start, start + step), self.y[start:start + step]
+            x = np.zeros(len(y) * width)
+            at = np.flatnonzero(np.unpackbits(self.there[start * width // 8:], count=len(x)).view(bool))
+            x[at] = self.stored[used:used + len(at)]
+            used += len(at)
+            x = x.reshape(len(y), width)
+            x /= self.units
+            if len(self.others):
+                x[:, self.others] = self._others(some)
+            if len(self.as_given):
+                own = slice(*np.searchsorted(self.missed[0], (start, start + len(y))))
+                x[self.missed[0][own] - start, self.missed[1][own]] = self.as_given[own]
+            yield x, y
+
+
+def _open(stored: Sequence, width: int) -> Block:
+    n, *parts = stored
+    *features, labels, keys = map(pa.py_buffer, parts) if len(parts) > 7 else (*map(pa.py_buffer, parts), None)
+    return Block(n, width, *features, labels, keys)
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
-    """The blocks of a partition, for functions that ``mapInArrow`` runs."""
+    """The blocks of a partition of :meth:`FeatureBlocks.frame`, for functions that ``mapInArrow`` runs."""
     for batch in batches:
-        n, *parts = (batch.column(name) for name in ("n", "zb", "cb", "ub", "mb", "xb", "tb", "yb", *(["kb"] if "kb" in batch.schema.names else [])))
         for i in range(batch.num_rows):
-            *features, labels = (part[i].as_buffer() for part in parts[:7])
-            yield Block(n[i].as_py(), width, *features, labels, parts[7][i].as_buffer() if len(parts) > 7 else None)
-
+            n, *parts = (column[i] for column in batch.columns)
+            yield _open((n.as_py(), *(part.as_buffer() for part in parts)), width)
 
-def partial_sums(n: int, sums: np.ndarray) -> pa.RecordBatch:
-    """One partition's number of rows and sums."""
-    return pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64()), "sums": pa.array([sums.tobytes()], pa.binary())})
 
+def _add_partials(partials: RDD, partitions: int) -> tuple[int, np.ndarray]:
+    """Row count and elementwise sum of at most one partial per partition."""
 
-def _add_partials(partials: DataFrame, partitions: int) -> tuple[int, np.ndarray]:
-    """Row count and elementwise sum of one partial per partition."""
-
-    def add(batches):
-        n, total = 0, 0.0
-        for pdf in batches:
-            for rows, sums in zip(pdf["n"], pdf["sums"]):
-                n += int(rows)
-                total = total + np.frombuffer(sums, dtype=np.float64)
-        if np.ndim(total):
-            yield pd.DataFrame({"n": [n], "sums": [total.tobytes()]})
+    def add(some: Iterable[tuple[int, np.ndarray]]) -> list[tuple[int, np.ndarray]]:
+        n, total = 0, None
+        for rows, sums in some:
+            n, total = n + rows, sums if total is None else total + sums
+        return [] if total is None else [(n, total)]
 
     while partitions > FAN_IN:
         partitions = -(-partitions // FAN_IN)
-        partials = partials.repartition(partitions).mapInPandas(add, _PARTIAL_SCHEMA)
-    rows = partials.collect()
-    return sum(int(r.n) for r in rows), np.sum([np.frombuffer(r.sums, dtype=np.float64) for r in rows], axis=0)
+        partials = partials.repartition(partitions).mapPartitions(add)
+    found = partials.collect()
+    return sum(n for n, _ in found), np.sum([sums for _, sums in found], axis=0)
 
 
 def _loss_and_gradient(x: np.ndarray, y: np.ndarray, w: np.ndarray, b: float) -> np.ndarray:
@@ -217,47 +242,54 @@ class FeatureBlocks:
                     block = {"n": [len(y)]} | _pack_features(x) | {"yb": [y.tobytes()]}
                     yield pd.DataFrame(block | ({"kb": [np.array([k.encode() for k in part["k"]]).tobytes()]} if keyed else {}))
 
-        blocks = src.mapInPandas(pack, "n long, zb binary, cb binary, ub binary, mb binary, xb binary, tb binary, yb binary" + (", kb binary" if keyed else "")).persist(StorageLevel.MEMORY_AND_DISK)
-        size = sum((F.length(c) for c in blocks.columns[1:]), F.lit(0)).cast("long")
-        self.n_rows, stored = map(int, blocks.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(size), F.lit(0))).first())
-        # Every pass pays a fixed cost per task, and each task moves its blocks to a
-        # Python worker, so keep at least ``partition_bytes`` of features per partition:
-        # fewer tasks for small training sets.  Coalescing the cached blocks needs no
-        # shuffle.  Large sets are dealt out evenly, in partitions that fit a worker.
-        have = blocks.rdd.getNumPartitions()
+        self._schema = _STORED + (", kb binary" if keyed else "")
+        self._spark = spark
+
+        def stored_rows(packed: DataFrame) -> RDD:
+            return packed.rdd.map(lambda row: (row[0], *map(bytes, row[1:]))).persist(StorageLevel.MEMORY_AND_DISK)
+
+        blocks = self.blocks = stored_rows(src.mapInPandas(pack, self._schema))
+        sizes = blocks.mapPartitions(lambda some: [np.sum([(b[0], sum(map(len, b[1:]))) for b in some] or [(0, 0)], axis=0)])
+        self.n_rows, stored = map(int, sizes.treeReduce(np.add))
+        # Every pass pays a fixed cost per task, so keep at least ``partition_bytes``
+        # of features per partition: fewer tasks for small training sets.  Coalescing
+        # the cached blocks needs no shuffle.  Large sets are dealt out evenly.
+        have = blocks.getNumPartitions()
         few, many = max(1, -(-self.n_rows * 8 * (width + 1) // partition_bytes)), -(-stored // MOST_BYTES)
         if few < have or many > have:
-            dealt = blocks.repartition(2 * many) if many > have else blocks.coalesce(max(few, many))
-            dealt = dealt.persist(StorageLevel.MEMORY_AND_DISK)
-            dealt.count()
+            # Tables are dealt out row by row, RDDs in batches and so unevenly.
+            self.blocks = (stored_rows(self.frame().repartition(2 * many)) if many > have
+                           else blocks.coalesce(max(few, many)).map(tuple).persist(StorageLevel.MEMORY_AND_DISK))
+            self.blocks.count()
             blocks.unpersist()
-            blocks = dealt
-        self.blocks = blocks
-        self.partitions = blocks.rdd.getNumPartitions()
+        self.partitions = self.blocks.getNumPartitions()
+
+    def frame(self) -> DataFrame:
+        """The stored blocks as a table, a row for each, to be opened by :func:`read_blocks`."""
+        return self._spark.createDataFrame(self.blocks, self._schema)
 
     def sums(self, partial: Callable[[Iterator[Block]], tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
         """Number of rows and sums over all partitions; ``partial`` gives those of one partition's blocks."""
         width = self.width
 
-        def run(batches):
+        def run(stored):
             with np.errstate(over="ignore", invalid="ignore"):
-                yield partial_sums(*partial(read_blocks(batches, width)))
+                return [partial(_open(block, width) for block in stored)]
 
-        return _add_partials(self.blocks.mapInArrow(run, _PARTIAL_SCHEMA), self.partitions)
+        return _add_partials(self.blocks.mapPartitions(run), self.partitions)
 
     def total(self, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """Sum over all blocks of ``of(features, labels)``, a vector."""
         width = self.width
 
-        def run(batches):
+        def run(stored):
             n, sums = 0, 0.0
-            for block in read_blocks(batches, width):
+            for block in (_open(b, width) for b in stored):
                 sums = sums + of(block.features(), block.y)
                 n += len(block.y)
-            if n:
-                yield partial_sums(n, sums)
+            return [(n, sums)] if n else []
 
-        return _add_partials(self.blocks.mapInArrow(run, _PARTIAL_SCHEMA), self.partitions)[1]
+        return _add_partials(self.blocks.mapPartitions(run), self.partitions)[1]
 
     def loss_and_gradient(self, weights: Sequence[float], intercept: float = 0.0) -> tuple[int, float, np.ndarray]:
         """Summed logistic loss and gradient at ``weights`` over all rows."""

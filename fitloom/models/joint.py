@@ -141,4 +141,4 @@ class JointRows:
                         yield pa.RecordBatch.from_pydict({"model": np.full(len(own), j, np.int32), "score": own[:, :d] @ weights[j] + offset[j],
                                                           "label": own[:, d + c].copy()})
 
-        return self.blocks.blocks.mapInArrow(score, "model int, score double, label double")
+        return self.blocks.frame().mapInArrow(score, "model int, score double, label double")
