@@ -63,11 +63,15 @@ def fit_logistic(
     settings: GradientSettings | None = None,
     label: str = "label",
     key: str | None = None,
+    array: str | None = None,
 ) -> LinearModel:
-    """Fit by ``method`` (``logit-sgd`` or ``logit-adagrad``) on ``train``; ``key`` identifies rows when batches are drawn."""
+    """Fit by ``method`` (``logit-sgd`` or ``logit-adagrad``) on ``train``; ``key`` identifies rows when batches are drawn.
+
+    ``array`` names a column that holds all features, which is faster to fill than a column each.
+    """
     if settings and settings.fraction < 1 and not key:
         raise ValueError("drawing batches takes a key column")
-    with FeatureBlocks(train, features, label, key=key) as blocks:
+    with FeatureBlocks(train, features, label, key=key, array=array) as blocks:
         return descend(blocks, features, method, settings)
 
 

@@ -27,8 +27,8 @@ from fitloom.sources.mail import BINARY, FEATURES, FINITE, labeled_rows, with_nu
 from fitloom.sources.tables import checkpointed, new_work_dir, read_table
 
 
-def _training_rows(spark: SparkSession, data_dir: str, domain: str, seed: int = 42, train_percent: int = 70) -> DataFrame:
-    lab = labeled_rows(read_table(spark, data_dir, "mail_rows"), domain)
+def _training_rows(spark: SparkSession, data_dir: str, domain: str, seed: int = 42, train_percent: int = 70, array: str | None = None) -> DataFrame:
+    lab = labeled_rows(read_table(spark, data_dir, "mail_rows"), domain, array=array)
     return lab.where(split_bucket("row_id", seed) < train_percent)
 
 
@@ -44,7 +44,7 @@ def fit_logit_sgd(spark: SparkSession, data_dir: str, folder: str | None = None)
 
     Named weights and the loss history are kept as tables in ``folder`` (by default a new one under the shared folder).
     """
-    model = fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, SGD)
+    model = fit_logistic(_training_rows(spark, data_dir, BINARY, array="x"), FEATURES, SGD, array="x")
     save_model(spark, model, folder or new_work_dir(spark, "fit"))
     return _weights_frame(spark, model)
 
@@ -52,19 +52,19 @@ def fit_logit_sgd(spark: SparkSession, data_dir: str, folder: str | None = None)
 def fit_logit_minibatch(spark: SparkSession, data_dir: str, fraction: float = 0.1, folder: str | None = None) -> DataFrame:
     """Weights of the gradient descent of :func:`fit_logit_sgd` on a fresh, repeatable batch of the rows in each step."""
     settings = replace(SGD_SETTINGS, fraction=fraction)
-    model = fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, SGD, settings, key="row_id")
+    model = fit_logistic(_training_rows(spark, data_dir, BINARY, array="x"), FEATURES, SGD, settings, key="row_id", array="x")
     save_model(spark, model, folder or new_work_dir(spark, "fit"))
     return _weights_frame(spark, model)
 
 
 def fit_logit_adagrad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of L2 logistic regression by AdaGrad (classic settings: step 0.01, penalty 2.3, 200 iterations)."""
-    return _weights_frame(spark, fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, ADAGRAD))
+    return _weights_frame(spark, fit_logistic(_training_rows(spark, data_dir, BINARY, array="x"), FEATURES, ADAGRAD, array="x"))
 
 
 def fit_logit_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of unpenalized logistic regression without intercept, at the optimum."""
-    return _weights_frame(spark, fit_lbfgs(_training_rows(spark, data_dir, BINARY), FEATURES))
+    return _weights_frame(spark, fit_lbfgs(_training_rows(spark, data_dir, BINARY, array="x"), FEATURES, array="x"))
 
 
 def fit_linear_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +75,18 @@ def fit_linear_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sgd_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-iteration objective of the gradient-descent fit."""
-    return fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, SGD).history(spark)
+    return fit_logistic(_training_rows(spark, data_dir, BINARY, array="x"), FEATURES, SGD, array="x").history(spark)
 
 
 def adagrad_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-iteration objective of the AdaGrad fit."""
-    return fit_logistic(_training_rows(spark, data_dir, BINARY), FEATURES, ADAGRAD).history(spark)
+    return fit_logistic(_training_rows(spark, data_dir, BINARY, array="x"), FEATURES, ADAGRAD, array="x").history(spark)
 
 
 def model_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fit figure of each algorithm's model summary."""
-    binary = _training_rows(spark, data_dir, BINARY)
-    ada = fit_logistic(binary, FEATURES, ADAGRAD)
+    binary = _training_rows(spark, data_dir, BINARY, array="x")
+    ada = fit_logistic(binary, FEATURES, ADAGRAD, array="x")
     ridge = fit_ridge(_training_rows(spark, data_dir, FINITE), FEATURES)
     d = float(len(FEATURES))
     rows = [

@@ -11,6 +11,8 @@ from fitloom.models.lbfgs import fit_lbfgs
 from fitloom.models.ridge import fit_ridge
 from fitloom.operators.objectives import loss_and_gradient
 from fitloom.operators.stats import column_stats
+from fitloom.sources.mail import BINARY, FEATURES, labeled_rows
+from fitloom.sources.tables import read_table
 
 TINY = [(1.0, 2.0, 1.0), (2.0, 0.0, 0.0), (0.0, 1.0, 1.0), (3.0, 1.0, 0.0)]
 
@@ -189,3 +191,12 @@ def test_short_decimals_are_stored_in_few_bytes_and_come_back_exactly():
     assert np.concatenate([part for part, _ in block.pieces()]).tobytes() == x.tobytes()
     for other in (rng.normal(size=(40, 3)), rng.integers(1, 9, (40, 3)) / 8, np.zeros((5, 2)), np.array([[np.inf, -np.inf]])):
         assert _block(other)[0].features().tobytes() == other.tobytes()
+
+
+def test_landed_mail_is_fitted_alike_from_one_column_and_from_many(spark, sf0001):
+    mail = read_table(spark, sf0001, "mail_rows")
+    settings = GradientSettings(step=0.01, reg=2.3, max_iter=5)
+    many = fit_logistic(labeled_rows(mail, BINARY), FEATURES, ADAGRAD, settings)
+    one = fit_logistic(labeled_rows(mail, BINARY, array="x"), FEATURES, ADAGRAD, settings, array="x")
+    assert one.n_train == many.n_train > 0
+    np.testing.assert_allclose(one.weights, many.weights, rtol=1e-9)
