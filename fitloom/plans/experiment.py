@@ -101,11 +101,12 @@ def _compat_binary(holdout: DataFrame, model: LinearModel, algo: str) -> dict:
     }
 
 
-def fit_model(train: DataFrame, algorithm: str) -> LinearModel:
+def fit_model(train: DataFrame, algorithm: str, array: str | None = None) -> LinearModel:
+    """Fit ``algorithm``; ``array`` names a column with all features, for logistic regression."""
     if algorithm in (SGD, ADAGRAD):
-        return fit_logistic(train, FEATURES, algorithm)
+        return fit_logistic(train, FEATURES, algorithm, array=array)
     if algorithm == LBFGS:
-        return fit_lbfgs(train, FEATURES)
+        return fit_lbfgs(train, FEATURES, array=array)
     if algorithm == RIDGE:
         return fit_ridge(train, FEATURES)
     raise ValueError(f"unknown algorithm {algorithm!r}")
@@ -154,9 +155,10 @@ def run_experiment(
     if quarantine_path:
         quarantine.write.mode("overwrite").parquet(quarantine_path)
     labeled = labeled_rows(rows, domain).withColumn("_bucket", split_bucket("row_id", seed))
-    train = labeled.where(F.col("_bucket") < train_percent)
+    array = None if algo == RIDGE else "x"
+    train = labeled_rows(rows, domain, array=array).where(split_bucket("row_id", seed) < train_percent)
     holdout = labeled.where(F.col("_bucket") >= train_percent)
-    model = fit_model(train, algo)
+    model = fit_model(train, algo, array)
 
     if algo == RIDGE:
         pred = holdout.select(F.col("label").alias("observed"), model.margin().alias("predicted"))
